@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from polarity.functions import text
+from polarity.sources import files
 from polarity.sources.tables import read_table
 
 KINDS = ("tfidf", "ngram")
@@ -92,8 +93,8 @@ def save_model_pair(spark: SparkSession, models_df: DataFrame, terms_df: DataFra
         "token_pattern": text.TOKEN_PATTERN,
         "stemmer": "porter-1980 with the common extensions",
     }
-    _write_text(spark, os.path.join(target, SETTINGS_FILE), json.dumps(settings, sort_keys=True))
-    _write_text(spark, os.path.join(folder, COMMITS, save_id), save_id)
+    files.create_new(spark, os.path.join(target, SETTINGS_FILE), json.dumps(settings, sort_keys=True))
+    files.create_new(spark, os.path.join(folder, COMMITS, save_id), save_id)
     return target
 
 
@@ -102,48 +103,10 @@ def load_model_pair(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
 
     Raises ``FileNotFoundError`` when the folder holds no committed save.
     """
-    saves = _list_names(spark, os.path.join(folder, COMMITS))
+    saves = files.list_names(spark, os.path.join(folder, COMMITS))
     if not saves:
         raise FileNotFoundError(f"no saved model in {folder}")
     target = os.path.join(folder, max(saves))
-    settings = json.loads(_read_text(spark, os.path.join(target, SETTINGS_FILE)))
+    settings = json.loads(files.read_text(spark, os.path.join(target, SETTINGS_FILE)))
     return (spark.read.parquet(os.path.join(target, "models")),
             spark.read.parquet(os.path.join(target, "model_terms")), settings)
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, p
-
-
-def _write_text(spark: SparkSession, path: str, content: str) -> None:
-    """Write a small new file through the Hadoop file system (any shared store)."""
-    fs, p = _hadoop_path(spark, path)
-    out = fs.create(p, False)
-    out.write(bytearray(content.encode("utf-8")))
-    out.close()
-
-
-def _list_names(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _hadoop_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(p)]
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _hadoop_path(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(
-        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
