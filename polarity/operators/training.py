@@ -350,7 +350,7 @@ def _make_vector_udf(size: int):
 
 def lbfgs_fit(features: DataFrame, rows: DataFrame, vocab: DataFrame,
               settings: SoftmaxSettings = SoftmaxSettings(), max_iter: int = 1000,
-              tol: float = 1e-12) -> FitResult:
+              tol: float = 1e-9) -> FitResult:
     """Minimise the class-weighted, L2-penalised loss with MLlib (L-BFGS).
 
     ``vocab`` holds (term, idx).  Biases are unique only up to a common shift;
