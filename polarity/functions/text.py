@@ -54,9 +54,9 @@ SENTIMENT_KEEP_WORDS = (
     "less least quite rather really truly just only"
 ).split()
 
-# Words removed by cleaning.  Entries with an apostrophe can never match a
-# token, because normalisation deletes apostrophes first.
-STOP_WORDS = tuple(sorted(set(ENGLISH_STOP_WORDS) - set(SENTIMENT_KEEP_WORDS)))
+# Words removed by cleaning (143).  Entries with an apostrophe are left out:
+# they can never match a token, because normalisation deletes apostrophes.
+STOP_WORDS = tuple(sorted({w for w in ENGLISH_STOP_WORDS if w.isalpha()} - set(SENTIMENT_KEEP_WORDS)))
 
 
 def normalize(text: Column) -> Column:
