@@ -310,7 +310,9 @@ def minibatch_fit(features: DataFrame, rows: DataFrame, terms: DataFrame,
         if groups == 1:
             wg = weights.withColumn("group", F.lit(0).cast("long"))
         else:
-            wg = dg.select("group", "term").distinct().join(weights, "term")
+            present = dg.select(F.col("group").alias("_g"), F.col("term").alias("_t")).distinct()
+            wg = (present.join(weights, present["_t"] == weights["term"])
+                  .select(F.col("_g").alias("group"), "term", "weights"))
         fn = _make_local_sgd(k, settings.batch_size, settings.l2, [lrs[e] for e in epochs],
                              settings.seed + round_id, n_rows, all_weights=(groups == 1))
         out = cut_lineage(dg.groupBy("group").cogroup(wg.groupBy("group")).applyInPandas(fn, SGD_OUTPUT))
