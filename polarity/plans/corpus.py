@@ -187,3 +187,79 @@ def top_terms_per_document(spark: SparkSession, data_dir: str, k: int = TOP_TERM
     ranked = feats.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("doc_id", F.col("rank").cast("int"), "term", "value")
 
+
+
+# --- reference SQL (DuckDB) for the queries that need no stemmer ---------------------
+# Views: phrases.  Used by the tests to check the DataFrame jobs above.
+
+_LABEL_SQL = ("CASE WHEN sentiment IS NULL THEN NULL WHEN sentiment = 2 THEN 1 "
+              "WHEN sentiment IN (3, 4) THEN 2 ELSE 0 END")
+_NAME_SQL = "CASE label WHEN 0 THEN 'Negative' WHEN 1 THEN 'Neutral' WHEN 2 THEN 'Positive' END"
+_NORM_SQL = f"regexp_replace(lower(coalesce(phrase, '')), '{text.DELETE_PATTERN}', '', 'g')"
+_STOPS_SQL = "[" + ", ".join(f"'{w}'" for w in text.STOP_WORDS) + "]"
+
+NORMALIZED_TEXT_SQL = f"""
+SELECT phrase_id AS doc_id, {_NORM_SQL} AS norm
+FROM (SELECT DISTINCT phrase_id, phrase FROM phrases)
+"""
+
+TOKENS_SQL = f"""
+SELECT phrase_id AS doc_id, regexp_extract_all({_NORM_SQL}, '[a-z]+') AS tokens
+FROM (SELECT DISTINCT phrase_id, phrase FROM phrases)
+"""
+
+CONTENT_TOKENS_SQL = f"""
+SELECT phrase_id AS doc_id,
+       list_filter(regexp_extract_all({_NORM_SQL}, '[a-z]+'), lambda x: NOT list_contains({_STOPS_SQL}, x)) AS tokens
+FROM (SELECT DISTINCT phrase_id, phrase FROM phrases)
+"""
+
+HEAD_ROWS_SQL = """
+SELECT phrase_id AS doc_id, phrase AS text, sentiment AS rating
+FROM (SELECT DISTINCT phrase_id, phrase, sentiment FROM phrases)
+ORDER BY phrase_id LIMIT 30000
+"""
+
+COLLAPSED_LABELS_SQL = f"""
+WITH l AS (SELECT phrase_id AS doc_id, sentiment AS rating, {_LABEL_SQL} AS label
+           FROM (SELECT DISTINCT phrase_id, sentiment FROM phrases) WHERE sentiment IS NOT NULL)
+SELECT doc_id, rating, label, {_NAME_SQL} AS label_name FROM l
+"""
+
+CLASS_DISTRIBUTION_SQL = f"""
+WITH l AS (SELECT {_LABEL_SQL} AS label FROM (SELECT DISTINCT phrase_id, sentiment FROM phrases)
+           WHERE sentiment IS NOT NULL),
+     n AS (SELECT label, count(*) AS cnt FROM l GROUP BY label),
+     tot AS (SELECT count(*) AS total FROM l),
+     c AS (SELECT * FROM (VALUES (0), (1), (2)) t(label))
+SELECT c.label, {_NAME_SQL.replace('label', 'c.label')} AS label_name, coalesce(n.cnt, 0) AS count,
+       CASE WHEN tot.total = 0 THEN NULL ELSE round(100.0 * coalesce(n.cnt, 0) / tot.total, 1) END AS pct
+FROM c LEFT JOIN n ON n.label = c.label, tot
+"""
+
+CLASS_WEIGHTS_SQL = f"""
+WITH l AS (SELECT {_LABEL_SQL} AS label FROM (SELECT DISTINCT phrase_id, sentiment FROM phrases)
+           WHERE sentiment IS NOT NULL),
+     n AS (SELECT label, count(*) AS cnt FROM l GROUP BY label),
+     tot AS (SELECT count(*) AS total FROM l),
+     c AS (SELECT * FROM (VALUES (0), (1), (2)) t(label))
+SELECT c.label, coalesce(n.cnt, 0) AS count,
+       CASE WHEN coalesce(n.cnt, 0) = 0 THEN 0.0 ELSE tot.total / (3.0 * n.cnt) END AS weight
+FROM c LEFT JOIN n ON n.label = c.label, tot
+"""
+
+SPLIT_CLASS_BALANCE_SQL = f"""
+WITH l AS (SELECT {_LABEL_SQL} AS label FROM (SELECT DISTINCT phrase_id, sentiment FROM phrases)
+           WHERE sentiment IS NOT NULL),
+     n AS (SELECT label, count(*) AS cnt FROM l GROUP BY label),
+     c AS (SELECT c.label, coalesce(n.cnt, 0) AS cnt FROM (VALUES (0), (1), (2)) c(label)
+           LEFT JOIN n ON n.label = c.label),
+     t AS (SELECT sum(cnt) AS total, CAST(ceil(0.2 * sum(cnt)) AS BIGINT) AS t FROM c),
+     b AS (SELECT c.label, c.cnt, (t.t * c.cnt) // greatest(t.total, 1) AS base,
+                  (t.t * c.cnt) % greatest(t.total, 1) AS rem, t.t FROM c, t),
+     r AS (SELECT *, row_number() OVER (ORDER BY rem DESC, label) AS rk, t - sum(base) OVER () AS spare FROM b),
+     q AS (SELECT label, cnt, base + CASE WHEN rk <= spare THEN 1 ELSE 0 END AS test FROM r)
+SELECT 'test' AS split, label, test AS count FROM q
+UNION ALL
+SELECT 'train' AS split, label, cnt - test AS count FROM q
+"""

@@ -61,3 +61,18 @@ def token_stats_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     all_labels = phrases.distinct_phrases(raw.select("phrase_id", "sentiment")).select(
         F.col("phrase_id").alias("doc_id"), labels.collapse(F.col("sentiment")).alias("label"))
     return profiling.token_stats_by_label(cleaned_corpus(spark, data_dir), all_labels)
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+# Views: phrases.  Used by the tests to check the DataFrame job above.
+
+SENTENCE_LABEL_SPREAD_SQL = """
+WITH l AS (SELECT phrase_id, sentence_id,
+                  CASE WHEN sentiment IS NULL THEN NULL WHEN sentiment = 2 THEN 1
+                       WHEN sentiment IN (3, 4) THEN 2 ELSE 0 END AS label
+           FROM (SELECT DISTINCT phrase_id, sentence_id, sentiment FROM phrases))
+SELECT sentence_id, count(*) AS phrases, count(label) AS labelled,
+       count(*) FILTER (WHERE label = 0) AS n0, count(*) FILTER (WHERE label = 1) AS n1,
+       count(*) FILTER (WHERE label = 2) AS n2, arg_min_null(label, phrase_id) AS first_label
+FROM l GROUP BY sentence_id
+"""

@@ -171,3 +171,38 @@ def model_roundtrip(spark: SparkSession, data_dir: str, folder: str | None = Non
     saved_models, saved_terms, _ = model_source.load_model_pair(spark, folder)
     s = score_corpus(spark, data_dir, saved_models, saved_terms)
     return s.predictions.select("doc_id", "kind", "pred", "proba")
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+# Views: models, model_terms.  Used by the tests to check the DataFrame jobs above.
+
+TOP_MODEL_TERMS_SQL = """
+WITH t AS (SELECT DISTINCT model_id, term, weights FROM model_terms),
+     e AS (SELECT m.model_id, m.kind, m.version, CAST(c.class AS INTEGER) AS class, t.term,
+                  t.weights[c.class + 1] AS weight
+           FROM models m JOIN t ON t.model_id = m.model_id
+           JOIN range(0, 64) c(class) ON c.class < m.n_classes)
+SELECT model_id, kind, version, class, rank, term, weight
+FROM (SELECT *, row_number() OVER (PARTITION BY model_id, class ORDER BY weight DESC, term) AS rank FROM e)
+WHERE rank <= 20
+"""
+
+MODEL_VERSION_DIFF_SQL = """
+WITH t AS (SELECT DISTINCT model_id, term, weights FROM model_terms),
+     pairs AS (SELECT a.kind, a.version AS from_version, b.version AS to_version, a.model_id AS old_id,
+                      b.model_id AS new_id
+               FROM models a JOIN models b ON a.kind = b.kind AND b.version = a.version + 1),
+     o AS (SELECT p.kind, p.from_version, p.to_version, t.term, t.weights AS w_old
+           FROM pairs p JOIN t ON t.model_id = p.old_id),
+     n AS (SELECT p.kind, p.from_version, p.to_version, t.term, t.weights AS w_new
+           FROM pairs p JOIN t ON t.model_id = p.new_id),
+     j AS (SELECT coalesce(o.kind, n.kind) AS kind, coalesce(o.from_version, n.from_version) AS from_version,
+                  coalesce(o.to_version, n.to_version) AS to_version, coalesce(o.term, n.term) AS term, w_old, w_new
+           FROM o FULL JOIN n ON o.kind = n.kind AND o.from_version = n.from_version AND o.term = n.term)
+SELECT kind, from_version, to_version, term,
+       CASE WHEN w_old IS NULL THEN 'added' WHEN w_new IS NULL THEN 'removed' ELSE 'changed' END AS status,
+       CASE WHEN w_old IS NOT NULL AND w_new IS NOT NULL
+            THEN list_max(list_transform(range(1, len(w_new) + 1), lambda i: abs(w_new[i] - w_old[i]))) END
+            AS max_abs_delta
+FROM j WHERE w_old IS NULL OR w_new IS NULL OR w_old <> w_new
+"""

@@ -160,3 +160,27 @@ def unknown_word_report(spark: SparkSession, data_dir: str, k: int = UNKNOWN_WOR
     return (totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select(F.col("rank").cast("int"), "stem", F.col("occurrences").cast("long"),
                     F.col("requests").cast("long")))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+# Views: requests, models.  Used by the tests to check the DataFrame jobs above.
+
+FIRST_DELIVERIES_SQL = """
+SELECT request_id, arg_min_null(client_id, received_at) AS client_id,
+       arg_min_null(sent_at, received_at) AS sent_at, arg_min_null(body, received_at) AS body,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at, count(*) AS deliveries
+FROM requests GROUP BY request_id
+"""
+
+SERVING_MODELS_SQL = """
+WITH r AS (SELECT request_id, min(received_at) AS received_at FROM requests GROUP BY request_id),
+     c AS (SELECT r.request_id, m.kind, m.model_id, m.version,
+                  row_number() OVER (PARTITION BY r.request_id, m.kind
+                                     ORDER BY m.published_at DESC, m.version DESC) AS rk
+           FROM r JOIN models m ON m.published_at <= r.received_at)
+SELECT r.request_id, r.received_at, t.model_id AS tfidf_model_id, t.version AS tfidf_version,
+       n.model_id AS ngram_model_id, n.version AS ngram_version
+FROM r
+LEFT JOIN c t ON t.request_id = r.request_id AND t.kind = 'tfidf' AND t.rk = 1
+LEFT JOIN c n ON n.request_id = r.request_id AND n.kind = 'ngram' AND n.rk = 1
+"""

@@ -251,3 +251,32 @@ def train_request_runs(spark: SparkSession, data_dir: str, out_dir: str | None =
     for rep in reports[1:]:
         out = out.unionByName(rep)
     return out
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+# Views: train_requests, phrases.  Used by the tests to check the DataFrame jobs above.
+
+TRAIN_REQUEST_SETTINGS_SQL = """
+WITH s AS (SELECT run_id, requested_at, coalesce(n_samples, 30000) AS n_samples, coalesce(epoch, 20) AS epoch,
+                  coalesce(lr, 0.3) AS lr FROM train_requests)
+SELECT run_id, requested_at, n_samples, epoch, lr, reason IS NULL AS accepted, reason
+FROM (SELECT *, CASE WHEN n_samples < 1 THEN 'bad_n_samples' WHEN epoch < 1 THEN 'bad_epoch'
+                     WHEN NOT (isfinite(lr) AND lr > 0) THEN 'bad_lr' END AS reason FROM s)
+"""
+
+HEAD_CLASS_DISTRIBUTION_SQL = f"""
+WITH s AS ({TRAIN_REQUEST_SETTINGS_SQL}),
+     a AS (SELECT run_id, n_samples FROM s WHERE accepted),
+     p AS (SELECT phrase_id, sentiment, row_number() OVER (ORDER BY phrase_id) AS pos
+           FROM (SELECT DISTINCT phrase_id, sentiment FROM phrases)),
+     l AS (SELECT a.run_id, CASE WHEN p.sentiment = 2 THEN 1 WHEN p.sentiment IN (3, 4) THEN 2 ELSE 0 END AS label
+           FROM a JOIN p ON p.pos <= a.n_samples WHERE p.sentiment IS NOT NULL),
+     g AS (SELECT a.run_id, c.label FROM a, (VALUES (0), (1), (2)) c(label)),
+     n AS (SELECT run_id, label, count(*) AS cnt FROM l GROUP BY run_id, label),
+     j AS (SELECT g.run_id, g.label, coalesce(n.cnt, 0) AS count FROM g
+           LEFT JOIN n ON n.run_id = g.run_id AND n.label = g.label)
+SELECT run_id, label, count,
+       CASE WHEN sum(count) OVER (PARTITION BY run_id) = 0 THEN NULL
+            ELSE round(100.0 * count / sum(count) OVER (PARTITION BY run_id), 1) END AS pct
+FROM j
+"""
