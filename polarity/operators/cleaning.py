@@ -12,7 +12,8 @@
    document, which is bounded by that document's own size.
 
 Documents without a single content word keep their row with an empty array;
-they bypass steps 2-5 through a ``union``.
+they bypass steps 2-5 through a ``union``.  Step 1's output is checkpointed,
+so the regular expressions run once although three branches read it.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polarity.functions import porter, text
+from polarity.session import cut_lineage
 
 
 def content_tokens(docs: DataFrame, key: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -55,9 +57,11 @@ def clean_text(docs: DataFrame, key: str = "doc_id", text_col: str = "text") ->
     """(key, tokens): each document's ordered list of stems.
 
     Lower-case, delete all but a-z and white space, split, drop stop words,
-    stem.  Null, blank and punctuation-only texts give an empty array.
+    stem.  Null, blank and punctuation-only texts give an empty array.  The
+    pre-stemming tokens are checkpointed once, because the stem dictionary,
+    the token join and the empty documents all read them.
     """
-    return stem_tokens(content_tokens(docs, key, text_col), key)
+    return stem_tokens(cut_lineage(content_tokens(docs, key, text_col)), key)
 
 
 def gram_array(tokens: str, n: int) -> F.Column:

@@ -30,7 +30,8 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_id, tokens) for every distinct phrase, checkpointed for reuse."""
-    return cut_lineage(cleaning.clean_text(_docs(spark, data_dir)))
+    tokens = cut_lineage(phrases.content_tokens(phrases.raw_phrases(spark, data_dir)))
+    return cut_lineage(cleaning.stem_tokens(tokens))
 
 
 # --- ingestion and cleaning -------------------------------------------------
@@ -61,20 +62,20 @@ def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.content_tokens(_docs(spark, data_dir))
+    return phrases.content_tokens(phrases.raw_phrases(spark, data_dir))
 
 
 def stem_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.stem_dictionary(cleaning.content_tokens(_docs(spark, data_dir)))
+    return cleaning.stem_dictionary(phrases.content_tokens(phrases.raw_phrases(spark, data_dir)))
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_text(_docs(spark, data_dir))
+    tokens = cut_lineage(phrases.content_tokens(phrases.raw_phrases(spark, data_dir)))
+    return cleaning.stem_tokens(tokens)
 
 
 def ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = cleaning.clean_text(_docs(spark, data_dir))
-    return cleaning.ngrams(clean, NGRAM_SIZES)
+    return cleaning.ngrams(clean_text(spark, data_dir), NGRAM_SIZES)
 
 
 # --- labels and classes -----------------------------------------------------

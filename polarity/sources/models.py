@@ -35,8 +35,11 @@ def models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(model_id, term, idx, idf, weights), one row per model and term."""
-    return read_table(spark, data_dir, "model_terms").dropDuplicates(["model_id", "term"])
+    """(model_id, term, idx, idf, weights), one row per model and term.
+
+    Rows equal in (model_id, term) are copies, so a hash ``distinct`` drops them.
+    """
+    return read_table(spark, data_dir, "model_terms").select("model_id", "term", "idx", "idf", "weights").distinct()
 
 
 def latest_models(models_df: DataFrame) -> DataFrame:

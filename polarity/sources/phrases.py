@@ -22,15 +22,32 @@ def raw_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_phrases(raw: DataFrame) -> DataFrame:
-    """One row per phrase_id; repeated rows are identical, so any copy will do."""
-    return raw.dropDuplicates(["phrase_id"])
+    """One row per phrase_id.
+
+    Rows sharing a phrase_id are identical copies, so a hash ``distinct`` over
+    the projected columns removes them; its partial aggregation drops copies
+    inside each task before the shuffle.  Project first: only the columns a
+    job needs travel through the shuffle.
+    """
+    return raw.distinct()
 
 
 def documents(raw: DataFrame) -> DataFrame:
     """(doc_id, text): every distinct phrase, a null phrase read as empty text."""
-    return distinct_phrases(raw.select("phrase_id", "phrase")).select(
-        F.col("phrase_id").alias("doc_id"),
-        F.coalesce(F.col("phrase"), F.lit("")).alias("text"))
+    return raw.select(F.col("phrase_id").alias("doc_id"),
+                      F.coalesce(F.col("phrase"), F.lit("")).alias("text")).distinct()
+
+
+def content_tokens(raw: DataFrame) -> DataFrame:
+    """(doc_id, tokens) of every distinct phrase, before stemming.
+
+    Cleaning is narrow, so it runs before de-duplication: the shuffle that
+    drops repeated rows then moves short token arrays instead of raw text.
+    """
+    from polarity.functions import text
+
+    return raw.select(F.col("phrase_id").alias("doc_id"),
+                      text.content_words(F.col("phrase")).alias("tokens")).distinct()
 
 
 def corpus(raw: DataFrame) -> DataFrame:
@@ -86,8 +103,8 @@ def ingest_report(raw: DataFrame) -> DataFrame:
     """
     per_id = raw.groupBy("phrase_id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.first("phrase", ignorenulls=False).isNull().alias("null_text"),
-        F.first("sentiment").alias("rating"))
+        F.max(F.col("phrase").isNull().cast("int")).cast("boolean").alias("null_text"),
+        F.max("sentiment").alias("rating"))
     totals = per_id.agg(
         F.sum(F.col("copies") - 1).alias("repeated_rows"),
         F.count_if(F.col("null_text")).alias("null_text"),
