@@ -15,6 +15,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from polarity.session import cut_lineage
+
 # Rows per ranking bucket; one bucket is sorted by one task.
 ROWS_PER_BUCKET = 2_000_000
 
@@ -36,6 +38,8 @@ def consecutive_index(df: DataFrame, range_key: str, order: list[Column], out: s
     numbering to be reproducible.
     """
     full_order = ([F.col(leading)] if leading else []) + list(order)
+    # Counting and ranking both read the input: materialise it once.
+    df = cut_lineage(df)
     n = df.count()
     if n <= rows_per_bucket:
         part = [F.col(leading)] if (leading and per_leading) else [F.lit(0)]

@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from polarity.functions import arrays
 from polarity.operators.classes import class_weights
 from polarity.operators.joins import BROADCAST_ROWS
-from polarity.session import cut_lineage
+from polarity.session import bucketed_table, cut_lineage
 
 BIAS = ""
 EPSILON = 1e-15
@@ -87,15 +87,16 @@ def row_weights(rows: DataFrame, settings: SoftmaxSettings) -> DataFrame:
 def design(features: DataFrame, rows: DataFrame, settings: SoftmaxSettings) -> DataFrame:
     """(doc_id, term, value, label, cw): features of the training rows plus a bias feature.
 
-    Partitioned by doc_id and checkpointed, so per-document aggregations
-    during training need no shuffle.
+    Stored as a table bucketed by doc_id, so the per-document logits and the
+    join back to the residuals need no shuffle in any epoch: each training
+    step moves only the per-term partial sums.
     """
     cw = F.broadcast(row_weights(rows, settings))
     labelled = rows.select("doc_id", "label").join(cw, "label")
     feats = features.select("doc_id", "term", "value").join(labelled, "doc_id")
     bias = labelled.select("doc_id", F.lit(BIAS).alias("term"), F.lit(1.0).alias("value"), "label", "cw")
     d = feats.select("doc_id", "term", "value", "label", "cw").unionByName(bias)
-    return cut_lineage(d.repartition("doc_id"))
+    return bucketed_table(d, "doc_id", "design")
 
 
 def _normal(seed: int, term: F.Column, c: int) -> F.Column:

@@ -156,10 +156,11 @@ def unknown_word_report(spark: SparkSession, data_dir: str, k: int = UNKNOWN_WOR
                .groupBy(KEY, "stem").agg(F.count(F.lit(1)).alias("n")))
     unknown = per_req.join(known, "stem", "left_anti")
     totals = unknown.groupBy("stem").agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("requests"))
-    w = Window.orderBy(F.col("occurrences").desc(), F.col("stem"))
-    return (totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select(F.col("rank").cast("int"), "stem", F.col("occurrences").cast("long"),
-                    F.col("requests").cast("long")))
+    # A per-task top-k heap keeps the result bounded; only k rows are numbered.
+    top = totals.orderBy(F.col("occurrences").desc(), F.col("stem")).limit(k)
+    w = Window.partitionBy(F.lit(0)).orderBy(F.col("occurrences").desc(), F.col("stem"))
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "stem",
+                      F.col("occurrences").cast("long"), F.col("requests").cast("long"))
 
 
 # --- reference SQL (DuckDB) ------------------------------------------------------------

@@ -45,3 +45,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def bucketed_table(df: DataFrame, key: str, name: str, buckets: int | None = None) -> DataFrame:
+    """Write ``df`` as a table bucketed by ``key`` in the checkpoint folder.
+
+    Unlike a checkpoint, a bucketed table tells later plans how its rows are
+    partitioned, so joins and aggregations on ``key`` run without a shuffle.
+    """
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{name}_{uuid.uuid4().hex[:12]}"
+    (df.write.bucketBy(buckets, key).sortBy(key)
+     .option("path", work_dir(spark, table)).saveAsTable(table))
+    return spark.table(table)
