@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polarity.functions import porter, text
-from polarity.session import cut_lineage
+from polarity.session import bucketed_table, cut_lineage
 
 
 def content_tokens(docs: DataFrame, key: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -64,6 +64,15 @@ def clean_text(docs: DataFrame, key: str = "doc_id", text_col: str = "text") ->
     return stem_tokens(cut_lineage(content_tokens(docs, key, text_col)), key)
 
 
+def clean_text_table(docs: DataFrame, key: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``clean_text`` stored as a table bucketed by ``key``.
+
+    For corpora that several later steps read per document: their
+    aggregations and windows on ``key`` then need no shuffle.
+    """
+    return bucketed_table(stem_tokens(cut_lineage(content_tokens(docs, key, text_col)), key), key, "clean")
+
+
 def gram_array(tokens: str, n: int) -> F.Column:
     """All contiguous grams of size ``n`` joined by '_' (empty when too short)."""
     return F.expr(

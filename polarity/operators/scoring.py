@@ -35,15 +35,22 @@ def _model_terms_expr() -> Column:
     return F.when(F.col("kind") == "tfidf", F.col("tokens")).otherwise(grams)
 
 
-def model_features(clean: DataFrame, assignment: DataFrame, models_df: DataFrame, terms_df: DataFrame,
-                   key: str = "doc_id") -> DataFrame:
+def model_features(clean: DataFrame, assignment: DataFrame | None, models_df: DataFrame, terms_df: DataFrame,
+                   key: str = "doc_id", model_ids: list[int] | None = None) -> DataFrame:
     """(key, model_id, kind, term, count, length, idf, weights, raw, value).
 
     ``raw`` is the un-normalised feature (TF-IDF or count), ``value`` the
-    L2-normalised one.  Only terms known to the model appear.
+    L2-normalised one.  Only terms known to the model appear.  With
+    ``model_ids`` every document is scored by each of those models and no
+    assignment table is needed: the pairing is a narrow explode, which keeps
+    the documents' partitioning.
     """
     meta = F.broadcast(models_df.select("model_id", "kind", "ngram_sizes", "binary"))
-    docs = clean.join(assignment.select(key, "model_id"), key).join(meta, "model_id")
+    if model_ids is not None:
+        ids = F.array(*[F.lit(int(m)).cast("long") for m in model_ids])
+        docs = clean.select(key, "tokens", F.explode(ids).alias("model_id")).join(meta, "model_id")
+    else:
+        docs = clean.join(assignment.select(key, "model_id"), key).join(meta, "model_id")
     exploded = docs.select(key, "model_id", "kind", F.coalesce("binary", F.lit(False)).alias("binary"),
                            F.size("tokens").alias("length"), F.explode(_model_terms_expr()).alias("term"))
     counts = exploded.groupBy(key, "model_id", "term").agg(

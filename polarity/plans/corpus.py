@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from polarity.functions import text
 from polarity.operators import cleaning, classes, features, splitting, vocabulary
 from polarity.operators.joins import sized_lookup
-from polarity.session import cut_lineage, work_dir
+from polarity.session import bucketed_table, cut_lineage, work_dir
 from polarity.sources import phrases
 
 TFIDF_MIN_FREQ = 3
@@ -29,9 +29,14 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(doc_id, tokens) for every distinct phrase, checkpointed for reuse."""
+    """(doc_id, tokens) for every distinct phrase, stored for reuse.
+
+    The table is bucketed by doc_id, so the per-document steps after it (term
+    counts, row norms, per-document rankings and logits) run without a
+    shuffle.
+    """
     tokens = cut_lineage(phrases.content_tokens(phrases.raw_phrases(spark, data_dir)))
-    return cut_lineage(cleaning.stem_tokens(tokens))
+    return bucketed_table(cleaning.stem_tokens(tokens), "doc_id", "clean")
 
 
 # --- ingestion and cleaning -------------------------------------------------

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from polarity.operators import evaluation, explain, scoring
 from polarity.plans.corpus import cleaned_corpus
-from polarity.session import cut_lineage, work_dir
+from polarity.session import bucketed_table, cut_lineage, work_dir
 from polarity.sources import models as model_source
 from polarity.sources import phrases
 
@@ -48,7 +48,8 @@ def score_corpus(spark: SparkSession, data_dir: str, models_df: DataFrame | None
     ids = [r.model_id for r in models_df.select("model_id").collect()]
     assignment = scoring.all_docs_assignment(clean, ids)
     terms_df = cut_lineage(terms_df)
-    feats = cut_lineage(scoring.model_features(clean, assignment, models_df, terms_df))
+    feats = bucketed_table(scoring.model_features(clean, None, models_df, terms_df, model_ids=ids),
+                           "doc_id", "features")
     scores = scoring.linear_scores(clean, assignment, models_df, terms_df, n_classes, feats=feats)
     return Scored(clean, models_df, terms_df, n_classes, feats, scoring.predictions(scores))
 

@@ -45,7 +45,7 @@ class LabelledFeatures:
 def labelled_tfidf(spark: SparkSession, data_dir: str, min_freq: int = TFIDF_MIN_FREQ) -> LabelledFeatures:
     """Normalised TF-IDF of the labelled phrases, vocabulary fitted on them."""
     docs = cut_lineage(phrases.labelled_documents(phrases.raw_phrases(spark, data_dir)))
-    clean = cut_lineage(cleaning.clean_text(docs.select("doc_id", "text")))
+    clean = cleaning.clean_text_table(docs.select("doc_id", "text"))
     vocab = cut_lineage(vocabulary.tfidf_vocabulary(clean, min_freq))
     feats = cut_lineage(features.tfidf_features(clean, sized_lookup(vocab)))
     return LabelledFeatures(docs.select("doc_id", "label"), clean, vocab, feats)
@@ -97,7 +97,7 @@ def gradient_step(spark: SparkSession, data_dir: str, lr: float = 0.3, l2: float
                                                                      "model_id"))
     n_classes = model_source.n_classes(latest)
     docs = cut_lineage(phrases.labelled_documents(phrases.raw_phrases(spark, data_dir)))
-    clean = cut_lineage(cleaning.clean_text(docs.select("doc_id", "text")))
+    clean = cleaning.clean_text_table(docs.select("doc_id", "text"))
     model_id = latest.first()["model_id"]
     assignment = scoring.all_docs_assignment(clean, [model_id])
     feats = scoring.model_features(clean, assignment, latest, terms).select("doc_id", "term", "value")
@@ -144,7 +144,7 @@ def run_training(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     rows = selected.select("doc_id", "label")
     classes.class_distribution(rows).coalesce(1).write.parquet(os.path.join(out_dir, "class_distribution"))
 
-    clean = cut_lineage(cleaning.clean_text(selected.select("doc_id", "text")))
+    clean = cleaning.clean_text_table(selected.select("doc_id", "text"))
     tf_vocab = cut_lineage(vocabulary.tfidf_vocabulary(clean, TFIDF_MIN_FREQ))
     ng_vocab = cut_lineage(vocabulary.ngram_vocabulary(clean, NGRAM_SIZES, NGRAM_MIN_FREQ))
     if tf_vocab.count() == 0 or ng_vocab.count() == 0:
