@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from polarity.functions import request_body
 from polarity.operators import explain
 from polarity.operators.request_scoring import KEY, RESULT_COLUMNS, score_requests
-from polarity.session import cut_lineage
+from polarity.session import cut_lineage, work_dir
 from polarity.sources import models as model_source
 from polarity.sources import requests as request_source
+from polarity.sources import versioned
 
 LATE_AFTER = "INTERVAL 30 MINUTES"
 UNKNOWN_WORDS = 100
@@ -41,10 +42,16 @@ def dedupe_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                         "deliveries")
 
 
-def quarantine_bad_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_requests(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Requests whose body cannot be scored, with the reason and the raw body.
+
+    The quarantine is its own table at ``table_path`` (a fresh folder when
+    not given); each run appends only request_ids not quarantined before.
+    """
     parsed = parsed_requests(spark, data_dir)
-    return (parsed.where(F.col("reason").isNotNull())
-            .select("request_id", "client_id", "received_at", "reason", "body"))
+    bad = (parsed.where(F.col("reason").isNotNull())
+           .select("request_id", "client_id", "received_at", "reason", "body"))
+    return versioned.append_new(bad, table_path or work_dir(spark, "quarantine"), "request_id")
 
 
 def request_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,9 +110,16 @@ def scored_request_log(spark: SparkSession, data_dir: str):
     return score_requests(parsed_requests(spark, data_dir), models_df, terms_df, n_classes)
 
 
-def score_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored request scored with the pair serving at its receipt."""
-    return scored_request_log(spark, data_dir).results.select(*RESULT_COLUMNS)
+def score_request_log(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Every stored request scored with the pair serving at its receipt.
+
+    With ``table_path`` the results are upserted into that table: rows of the
+    same request_ids from earlier runs are replaced, others kept.
+    """
+    results = scored_request_log(spark, data_dir).results.select(*RESULT_COLUMNS)
+    if table_path is None:
+        return results
+    return versioned.upsert(results, table_path, "request_id").select(*RESULT_COLUMNS)
 
 
 def explain_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,3 +151,19 @@ def test_rate_stream_independent_of_batches(spark, data_root, scratch):
     assert streamed.exceptAll(whole).count() == 0 and whole.exceptAll(streamed).count() == 0
     raw = spark.read.parquet(os.path.join(data, "requests.parquet"))
     assert streamed.agg(F.sum("deliveries")).first()[0] == raw.count()
+
+
+def test_quarantine_appends_without_duplicates(spark, sf001, scratch):
+    path = os.path.join(scratch, "quarantine")
+    first = request_plans.quarantine_bad_requests(spark, sf001, path).count()
+    again = request_plans.quarantine_bad_requests(spark, sf001, path)
+    assert again.count() == first
+    assert again.select("request_id").distinct().count() == first
+
+
+def test_request_log_upsert_replaces_rows(spark, data_root, scratch):
+    data = os.path.join(data_root, "sf0.001")
+    path = os.path.join(scratch, "results")
+    a = request_plans.score_request_log(spark, data, path)
+    b = request_plans.score_request_log(spark, data, path)
+    assert b.count() == a.count() == b.select("request_id").distinct().count()
