@@ -145,9 +145,19 @@ def score_pairs(s: Scored) -> DataFrame:
                     F.coalesce("word_scores", empty).alias("word_scores")))
 
 
-def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both latest models' predictions and the 15 most influential stems per phrase."""
-    return score_pairs(score_corpus(spark, data_dir))
+def score_documents(spark: SparkSession, data_dir: str, skip_blank: bool = False) -> DataFrame:
+    """Both latest models' predictions and the 15 most influential stems per phrase.
+
+    With ``skip_blank``, phrases that are empty or only white space are left
+    out, as the interactive result view does.
+    """
+    scored = score_pairs(score_corpus(spark, data_dir))
+    if not skip_blank:
+        return scored
+    from polarity.functions.request_body import is_blank
+
+    blank = phrases.documents(phrases.raw_phrases(spark, data_dir)).where(is_blank(F.col("text")))
+    return scored.join(blank.select("doc_id"), "doc_id", "left_anti")
 
 
 def top_model_terms(spark: SparkSession, data_dir: str) -> DataFrame:

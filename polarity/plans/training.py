@@ -120,16 +120,18 @@ class TrainRun:
 def train_and_compare(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       n_samples: int = phrases.DEFAULT_N_SAMPLES, epochs: int = DEFAULT_EPOCHS,
                       lr: float = DEFAULT_LR, model_ids: tuple[int, int] = (1, 2), version: int = 1,
-                      published_at=None, raw: DataFrame | None = None) -> DataFrame:
+                      published_at=None, raw: DataFrame | None = None, fit_on: str = "all") -> DataFrame:
     """Train TF-IDF and n-gram models on one split; report accuracy per model and split."""
     return run_training(spark, data_dir, out_dir, n_samples, epochs, lr, model_ids, version,
-                        published_at, raw).report
+                        published_at, raw, fit_on).report
 
 
 def run_training(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                  n_samples: int = phrases.DEFAULT_N_SAMPLES, epochs: int = DEFAULT_EPOCHS,
                  lr: float = DEFAULT_LR, model_ids: tuple[int, int] = (1, 2), version: int = 1,
-                 published_at=None, raw: DataFrame | None = None) -> TrainRun:
+                 published_at=None, raw: DataFrame | None = None, fit_on: str = "all") -> TrainRun:
+    if fit_on not in ("all", "train"):
+        raise ValueError(f"fit_on must be 'all' or 'train', got {fit_on!r}")
     settings = SoftmaxSettings(epochs=epochs, lr=lr).validate()
     out_dir = out_dir or work_dir(spark, "train")
     raw = raw if raw is not None else phrases.raw_phrases(spark, data_dir)
@@ -145,8 +147,14 @@ def run_training(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     classes.class_distribution(rows).coalesce(1).write.parquet(os.path.join(out_dir, "class_distribution"))
 
     clean = cleaning.clean_text_table(selected.select("doc_id", "text"))
-    tf_vocab = cut_lineage(vocabulary.tfidf_vocabulary(clean, TFIDF_MIN_FREQ))
-    ng_vocab = cut_lineage(vocabulary.ngram_vocabulary(clean, NGRAM_SIZES, NGRAM_MIN_FREQ))
+    split = cut_lineage(splitting.stratified_split(rows))
+    train_rows = split.where(F.col("split") == "train").select("doc_id", "label")
+    # Vocabularies and IDF are fitted on every selected row by default, as the
+    # original pipeline does (test text then shapes the features); "train"
+    # fits them on the training rows only.
+    fit_docs = clean if fit_on == "all" else clean.join(train_rows.select("doc_id"), "doc_id", "left_semi")
+    tf_vocab = cut_lineage(vocabulary.tfidf_vocabulary(fit_docs, TFIDF_MIN_FREQ))
+    ng_vocab = cut_lineage(vocabulary.ngram_vocabulary(fit_docs, NGRAM_SIZES, NGRAM_MIN_FREQ))
     if tf_vocab.count() == 0 or ng_vocab.count() == 0:
         raise ValueError("no vocabulary term reaches the frequency threshold")
     tf_feats = cut_lineage(features.tfidf_features(clean, sized_lookup(tf_vocab)))
@@ -156,9 +164,6 @@ def run_training(spark: SparkSession, data_dir: str, out_dir: str | None = None,
      .unionByName(features.feature_stats("ngram", n_docs, ng_vocab, ng_feats))
      .coalesce(1).write.parquet(os.path.join(out_dir, "feature_stats")))
 
-    split = cut_lineage(splitting.stratified_split(rows))
-    train_rows = split.where(F.col("split") == "train").select("doc_id", "label")
-
     published_at = published_at if published_at is not None else F.current_timestamp()
     model_rows, term_rows, loss_rows, reports = [], [], [], []
     for kind, model_id, vocab, feats in (("tfidf", model_ids[0], tf_vocab, tf_feats),

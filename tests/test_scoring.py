@@ -148,3 +148,9 @@ def test_top_words_caps_at_fifteen(spark):
     contrib = spark.createDataFrame(rows, "doc_id long, model_id long, word string, scores array<double>")
     top = explain.top_words(contrib).orderBy("rank").collect()
     assert [r.word for r in top] == [f"w{i:02d}" for i in range(19, 4, -1)]
+
+
+def test_skip_blank_texts(spark, model_dir):
+    all_docs = {r.doc_id for r in published.score_documents(spark, model_dir).collect()}
+    kept = {r.doc_id for r in published.score_documents(spark, model_dir, skip_blank=True).collect()}
+    assert all_docs - kept == {7}

@@ -110,3 +110,13 @@ def test_train_and_compare_report(spark, data_root, scratch):
     assert sorted(r.kind for r in models.collect()) == ["ngram", "tfidf"]
     loss = spark.read.parquet(os.path.join(scratch, "loss_history"))
     assert loss.count() == 40 and loss.where(F.col("epoch") == 1).select("lr").first()[0] == pytest.approx(0.294)
+
+
+def test_train_and_compare_fit_on_train(spark, data_root, scratch):
+    import os
+
+    report = training_plans.train_and_compare(spark, os.path.join(data_root, "sf0.001"), out_dir=scratch,
+                                              epochs=2, fit_on="train")
+    assert report.count() == 4
+    with pytest.raises(ValueError):
+        training_plans.train_and_compare(spark, os.path.join(data_root, "sf0.001"), fit_on="test")
