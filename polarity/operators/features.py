@@ -44,7 +44,9 @@ def l2_rows(df: DataFrame, raw: str, out: str = "value", key: str = "doc_id",
 
     A zero norm divides by 1, so an all-zero row stays all zero.
     """
-    norm = F.sqrt(F.sum(F.col(raw) * F.col(raw)).over(Window.partitionBy(key)))
+    # Summing in term order makes the norm independent of partitioning.
+    rows = Window.partitionBy(key).orderBy("term").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    norm = F.sqrt(F.sum(F.col(raw) * F.col(raw)).over(rows))
     out_df = df.withColumn("_norm", norm)
     out_df = out_df.withColumn(out, F.col(raw) / F.when(F.col("_norm") == 0, F.lit(1.0))
                                .otherwise(F.col("_norm")))
@@ -86,7 +88,7 @@ def document_norms(docs: DataFrame, tfidf: DataFrame, key: str = "doc_id") -> Da
     ``norm`` is the Euclidean norm of the raw TF-IDF row; ``norm_after`` the
     norm once divided (by 1 when the norm is 0), so 1 or 0.
     """
-    scaled = l2_rows(tfidf.select(key, "tfidf"), "tfidf", "value", key, norm_col="norm")
+    scaled = l2_rows(tfidf.select(key, "term", "tfidf"), "tfidf", "value", key, norm_col="norm")
     per_doc = scaled.groupBy(key).agg(
         F.max("norm").alias("norm"),
         F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm_after"))

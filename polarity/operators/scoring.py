@@ -63,18 +63,30 @@ def model_features(clean: DataFrame, assignment: DataFrame | None, models_df: Da
            .when(F.col("binary"), F.lit(1.0))
            .otherwise(F.col("count").cast("double")))
     known = known.withColumn("raw", raw)
-    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key, "model_id")))
+    # Summing in term order makes the result independent of partitioning.
+    rows = (Window.partitionBy(key, "model_id").orderBy("term")
+            .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(rows))
     value = F.col("raw") / F.when(norm == 0, F.lit(1.0)).otherwise(norm)
     return known.withColumn("value", value).drop("binary")
 
 
+def _class_term(c: int):
+    """Fold step adding one feature's contribution to class ``c``."""
+    return lambda acc, x: acc + x["value"] * F.get(x["weights"], c)
+
+
 def linear_scores(clean: DataFrame, assignment: DataFrame, models_df: DataFrame, terms_df: DataFrame,
                   n_classes: int, key: str = "doc_id", feats: DataFrame | None = None) -> DataFrame:
     """(key, model_id, kind, z) for every assignment row, known terms or not."""
     if feats is None:
         feats = model_features(clean, assignment, models_df, terms_df, key)
-    sums = feats.groupBy(key, "model_id").agg(
-        F.array(*[F.sum(F.col("value") * F.get(F.col("weights"), c)) for c in range(n_classes)]).alias("s"))
+    # Each document's terms are summed in term order, so logits are
+    # bit-for-bit the same however the rows were partitioned.
+    per_doc = feats.groupBy(key, "model_id").agg(
+        F.array_sort(F.collect_list(F.struct("term", "value", "weights"))).alias("f"))
+    sums = per_doc.select(key, "model_id", F.array(*[
+        F.aggregate("f", F.lit(0.0), _class_term(c)) for c in range(n_classes)]).alias("s"))
     meta = F.broadcast(models_df.select("model_id", "kind", "bias"))
     base = assignment.select(key, "model_id").join(meta, "model_id")
     return (base.join(sums, [key, "model_id"], "left")
