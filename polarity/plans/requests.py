@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from polarity.functions import request_body
 from polarity.operators import explain
+from polarity.operators.joins import sized_lookup
 from polarity.operators.request_scoring import KEY, RESULT_COLUMNS, score_requests
 from polarity.session import cut_lineage, work_dir
 from polarity.sources import models as model_source
@@ -141,8 +142,10 @@ def oov_rate_by_client_day(spark: SparkSession, data_dir: str) -> DataFrame:
     s = scored_request_log(spark, data_dir)
     ok = s.results.where(F.col("status") == "ok").select(KEY, "client_id", "received_at", "tfidf_model_id")
     tokens = s.clean.select(KEY, F.explode("tokens").alias("term"))
-    terms = model_source.model_terms(spark, data_dir).select(
-        F.col("model_id").alias("tfidf_model_id"), "term", F.lit(1).alias("_known"))
+    tfidf_ids = model_source.models(spark, data_dir).where(F.col("kind") == "tfidf").select("model_id")
+    terms = sized_lookup(cut_lineage(
+        model_source.model_terms(spark, data_dir).join(F.broadcast(tfidf_ids), "model_id")
+        .select(F.col("model_id").alias("tfidf_model_id"), "term", F.lit(1).alias("_known"))))
     per_token = (tokens.join(ok.select(KEY, "tfidf_model_id"), KEY)
                  .join(terms, ["tfidf_model_id", "term"], "left"))
     per_req = per_token.groupBy(KEY).agg(F.count(F.lit(1)).alias("tokens"),
@@ -164,8 +167,9 @@ def unknown_word_report(spark: SparkSession, data_dir: str, k: int = UNKNOWN_WOR
     parsed = parsed_requests(spark, data_dir).where(F.col("reason").isNull()).select(KEY, "text")
     clean = cleaning.clean_text(parsed, key=KEY)
     latest = model_source.latest_models(model_source.models(spark, data_dir)).where(F.col("kind") == "tfidf")
-    known = (model_source.model_terms(spark, data_dir).join(F.broadcast(latest.select("model_id")), "model_id")
-             .select(F.col("term").alias("stem")))
+    known = sized_lookup(cut_lineage(
+        model_source.model_terms(spark, data_dir).join(F.broadcast(latest.select("model_id")), "model_id")
+        .select(F.col("term").alias("stem"))))
     per_req = (clean.select(KEY, F.explode("tokens").alias("stem"))
                .groupBy(KEY, "stem").agg(F.count(F.lit(1)).alias("n")))
     unknown = per_req.join(known, "stem", "left_anti")
