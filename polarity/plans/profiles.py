@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polarity.functions import labels
+from polarity.functions import labels, text
 from polarity.operators import cleaning, profiling
 from polarity.plans.corpus import cleaned_corpus
 from polarity.session import cut_lineage
@@ -76,3 +76,33 @@ SELECT sentence_id, count(*) AS phrases, count(label) AS labelled,
        count(*) FILTER (WHERE label = 2) AS n2, arg_min_null(label, phrase_id) AS first_label
 FROM l GROUP BY sentence_id
 """
+
+
+_WS = f"[{text.WHITESPACE_CLASS}]"
+_STOPS = "[" + ", ".join(f"'{w}'" for w in text.STOP_WORDS) + "]"
+
+PHRASE_QUALITY_SQL = f"""
+WITH d AS (SELECT DISTINCT phrase_id, sentence_id, phrase, sentiment FROM phrases),
+     f AS (SELECT *,
+                  len(list_filter(regexp_extract_all(
+                      regexp_replace(lower(coalesce(phrase, '')), '{text.DELETE_PATTERN}', '', 'g'), '[a-z]+'),
+                      lambda x: NOT list_contains({_STOPS}, x))) AS n_tokens
+           FROM d),
+     m AS (SELECT (SELECT count(*) FROM phrases) AS rows, count(*) AS phrases,
+                  count(*) FILTER (WHERE phrase IS NULL) AS null_phrase,
+                  count(*) FILTER (WHERE lower(regexp_replace(phrase, '^{_WS}+|{_WS}+$', '', 'g'))
+                                         IN ('na', 'n/a', 'none', 'null', 'nan')) AS placeholder_phrase,
+                  count(*) FILTER (WHERE regexp_full_match(phrase, '{_WS}*')) AS blank_phrase,
+                  count(*) FILTER (WHERE phrase IS NOT NULL AND n_tokens = 0) AS token_free,
+                  count(*) FILTER (WHERE contains(phrase, chr(10)) OR contains(phrase, chr(13))) AS multi_line,
+                  count(*) FILTER (WHERE sentiment IS NULL) AS null_sentiment,
+                  count(*) FILTER (WHERE sentiment NOT BETWEEN 0 AND 4) AS out_of_range_sentiment
+           FROM f)
+SELECT metric, value FROM (
+  SELECT 'rows' AS metric, rows AS value FROM m UNION ALL SELECT 'phrases', phrases FROM m
+  UNION ALL SELECT 'repeated_rows', rows - phrases FROM m UNION ALL SELECT 'null_phrase', null_phrase FROM m
+  UNION ALL SELECT 'placeholder_phrase', placeholder_phrase FROM m UNION ALL SELECT 'blank_phrase', blank_phrase FROM m
+  UNION ALL SELECT 'token_free', token_free FROM m UNION ALL SELECT 'multi_line', multi_line FROM m
+  UNION ALL SELECT 'null_sentiment', null_sentiment FROM m
+  UNION ALL SELECT 'out_of_range_sentiment', out_of_range_sentiment FROM m)
+"""
