@@ -16,7 +16,7 @@ from polarity.functions import text
 from polarity.operators import cleaning, classes, features, splitting, vocabulary
 from polarity.operators.joins import sized_lookup
 from polarity.session import bucketed_table, cut_lineage, work_dir
-from polarity.sources import phrases
+from polarity.sources import phrases, versioned
 
 TFIDF_MIN_FREQ = 3
 NGRAM_SIZES = (1, 2)
@@ -46,14 +46,14 @@ def ingest_phrases(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     The table has one row per phrase_id with null-safe text, rating, label and
     label name; the report (next to it, in ``report``) counts repeated rows
-    dropped, null texts, null ratings and ratings outside 0-4.
+    dropped, null texts, null ratings and ratings outside 0-4.  Both are
+    written as new committed versions (``sources.versioned``), so a rerun
+    replaces them whole and readers never see a half-written table.
     """
     raw = phrases.raw_phrases(spark, data_dir)
     out_dir = out_dir or work_dir(spark, "corpus")
-    table_path = os.path.join(out_dir, "corpus")
-    phrases.corpus(raw).write.mode("overwrite").parquet(table_path)
-    phrases.ingest_report(raw).coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "report"))
-    return spark.read.parquet(table_path)
+    versioned.replace(phrases.ingest_report(raw).coalesce(1), os.path.join(out_dir, "report"))
+    return versioned.replace(phrases.corpus(raw), os.path.join(out_dir, "corpus"))
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:

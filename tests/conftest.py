@@ -56,5 +56,5 @@ def write_phrases(spark, folder, rows):
     """Write a ``phrases`` table of (phrase_id, sentence_id, phrase, sentiment) rows."""
     os.makedirs(folder, exist_ok=True)
     df = spark.createDataFrame(rows, "phrase_id long, sentence_id long, phrase string, sentiment int")
-    df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, "phrases.parquet"))
+    df.coalesce(1).write.parquet(os.path.join(folder, "phrases.parquet"))
     return folder

@@ -43,7 +43,9 @@ def test_ingest_writes_table_and_report(spark, scratch):
     got = {r.doc_id: (r.text, r.rating, r.label, r.label_name) for r in table.collect()}
     assert got == {1: ("good", 4, 2, "Positive"), 2: ("", 2, 1, "Neutral"), 3: ("bad", None, None, None),
                    4: ("odd", 9, 0, "Negative")}
-    report = {r.metric: r.value for r in spark.read.parquet(os.path.join(scratch, "out", "report")).collect()}
+    from polarity.sources import versioned
+
+    report = {r.metric: r.value for r in versioned.current(spark, os.path.join(scratch, "out", "report")).collect()}
     assert report == {"repeated_rows": 1, "null_text": 1, "null_rating": 1, "rating_out_of_range": 1}
 
 
