@@ -6,7 +6,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from polarity.operators import cleaning, features, training, vocabulary
 from polarity.plans import corpus
