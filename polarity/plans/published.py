@@ -71,16 +71,23 @@ def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_corpus(spark, data_dir).predictions.select("doc_id", "kind", "pred")
 
 
+def _every_kind(s: Scored, report: DataFrame) -> DataFrame:
+    """One row per scored kind, also when no labelled row exists."""
+    return F.broadcast(s.models.select("kind")).join(report, "kind", "left")
+
+
 def weighted_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     s = score_corpus(spark, data_dir)
     pred = _labelled_predictions(spark, data_dir, s)
-    return evaluation.weighted_loss(pred, s.models, s.terms, s.n_classes)
+    loss = _every_kind(s, evaluation.weighted_loss(pred, s.models, s.terms, s.n_classes))
+    return loss.select("kind", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "loss")
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     s = score_corpus(spark, data_dir)
-    return evaluation.accuracy(_labelled_predictions(spark, data_dir, s)).select(
-        "kind", "rows", "correct", "accuracy")
+    acc = _every_kind(s, evaluation.accuracy(_labelled_predictions(spark, data_dir, s)))
+    return acc.select("kind", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+                      F.coalesce("correct", F.lit(0)).cast("long").alias("correct"), "accuracy")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -154,3 +154,16 @@ def test_skip_blank_texts(spark, model_dir):
     all_docs = {r.doc_id for r in published.score_documents(spark, model_dir).collect()}
     kept = {r.doc_id for r in published.score_documents(spark, model_dir, skip_blank=True).collect()}
     assert all_docs - kept == {7}
+
+
+def test_reports_without_labelled_rows(spark, scratch, model_dir):
+    import shutil
+
+    # Made-up phrases without any rating.
+    folder = write_phrases(spark, os.path.join(scratch, "unlabelled"), [(1, 1, "good film", None)])
+    for name in ("models.parquet", "model_terms.parquet"):
+        shutil.copytree(os.path.join(model_dir, name), os.path.join(folder, name))
+    acc = {r.kind: (r.rows, r.correct, r.accuracy) for r in published.accuracy(spark, folder).collect()}
+    assert acc == {"tfidf": (0, 0, None), "ngram": (0, 0, None)}
+    loss = {r.kind: (r.rows, r.loss) for r in published.weighted_loss(spark, folder).collect()}
+    assert loss == {"tfidf": (0, None), "ngram": (0, None)}
