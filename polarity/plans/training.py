@@ -22,7 +22,7 @@ from polarity.operators.joins import sized_lookup
 from polarity.operators.training import BIAS, SoftmaxSettings
 from polarity.session import cut_lineage, work_dir
 from polarity.sources import models as model_source
-from polarity.sources import phrases
+from polarity.sources import phrases, versioned
 from polarity.sources.tables import read_table
 
 TFIDF_MIN_FREQ = 3
@@ -255,7 +255,34 @@ def train_request_runs(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = reports[0]
     for rep in reports[1:]:
         out = out.unionByName(rep)
-    return out
+    runs = [os.path.join(out_dir, "runs", str(r["run_id"])) for r in reqs]
+    versioned.replace(spark.read.parquet(*[os.path.join(p, "models") for p in runs]).coalesce(1),
+                      os.path.join(out_dir, "models"))
+    versioned.replace(spark.read.parquet(*[os.path.join(p, "model_terms") for p in runs]),
+                      os.path.join(out_dir, "model_terms"))
+    return versioned.replace(out.coalesce(1), os.path.join(out_dir, "metrics"))
+
+
+def retrain_and_rescore(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train a fresh model pair on the corpus and score every stored request with it.
+
+    The train-then-serve workflow in one job: the training pipeline's TF-IDF
+    and n-gram models score all requests, whatever their receipt time, with
+    the same status rules, features and softmax as the published models.
+    """
+    from polarity.operators.request_scoring import KEY, RESULT_COLUMNS, score_requests
+    from polarity.plans.requests import parsed_requests
+
+    run = run_training(spark, data_dir, out_dir)
+    models_df = cut_lineage(spark.read.parquet(os.path.join(run.out_dir, "models")))
+    terms_df = cut_lineage(spark.read.parquet(os.path.join(run.out_dir, "model_terms")))
+    pair = F.array(*[F.struct(F.lit(m.kind).alias("kind"), F.lit(m.model_id).cast("long").alias("model_id"),
+                              F.lit(m.version).alias("version"))
+                     for m in models_df.select("kind", "model_id", "version").collect()])
+    parsed = parsed_requests(spark, data_dir)
+    serving = parsed.select(KEY, F.explode(pair).alias("m")).select(KEY, "m.kind", "m.model_id", "m.version")
+    scored = score_requests(parsed, models_df, terms_df, model_source.n_classes(models_df), serving=serving)
+    return scored.results.select(*RESULT_COLUMNS)
 
 
 # --- reference SQL (DuckDB) ------------------------------------------------------------

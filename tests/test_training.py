@@ -120,3 +120,30 @@ def test_train_and_compare_fit_on_train(spark, data_root, scratch):
     assert report.count() == 4
     with pytest.raises(ValueError):
         training_plans.train_and_compare(spark, os.path.join(data_root, "sf0.001"), fit_on="test")
+
+
+def test_retrain_and_rescore(spark, data_root, scratch):
+    import os
+
+    data = os.path.join(data_root, "sf0.001")
+    out = training_plans.retrain_and_rescore(spark, data, os.path.join(scratch, "run"))
+    reqs = spark.read.parquet(os.path.join(data, "requests.parquet"))
+    assert out.count() == reqs.select("request_id").distinct().count()
+    statuses = {r.status for r in out.select("status").distinct().collect()}
+    assert statuses <= {"ok", "invalid"}
+    ok = out.where(F.col("status") == "ok")
+    assert ok.where(F.col("tfidf_pred").isNull() | F.col("ngram_pred").isNull()).count() == 0
+
+
+def test_train_request_runs_publish_every_pair(spark, data_root, scratch):
+    import os
+
+    from polarity.sources import versioned
+
+    data = os.path.join(data_root, "sf0.001")
+    accepted = training_plans.train_request_settings(spark, data).where("accepted").count()
+    report = training_plans.train_request_runs(spark, data, scratch)
+    assert report.select("run_id").distinct().count() == accepted
+    models = versioned.current(spark, os.path.join(scratch, "models"))
+    assert models.count() == 2 * accepted
+    assert sorted({r.version for r in models.collect()}) == list(range(1, accepted + 1))
