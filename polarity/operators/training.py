@@ -288,7 +288,7 @@ SGD_OUTPUT = ("term string, delta array<double>, epoch int, loss double, penalty
 def minibatch_fit(features: DataFrame, rows: DataFrame, terms: DataFrame,
                   settings: SoftmaxSettings = SoftmaxSettings(),
                   rows_per_group: int = ROWS_PER_GROUP) -> FitResult:
-    """Mini-batch gradient descent with the reference schedule (see module notes)."""
+    """Mini-batch gradient descent with the schedule described in the module notes."""
     settings.validate()
     d = design(features, rows, settings)
     n_rows = rows.count()

@@ -195,7 +195,7 @@ def top_terms_per_document(spark: SparkSession, data_dir: str, k: int = TOP_TERM
 
 
 
-# --- reference SQL (DuckDB) for the queries that need no stemmer ---------------------
+# --- the same results in SQL (DuckDB), for the queries that need no stemmer ----------
 # Views: phrases.  Used by the tests to check the DataFrame jobs above.
 
 _LABEL_SQL = ("CASE WHEN sentiment IS NULL THEN NULL WHEN sentiment = 2 THEN 1 "

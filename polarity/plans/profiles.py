@@ -63,7 +63,7 @@ def token_stats_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.token_stats_by_label(cleaned_corpus(spark, data_dir), all_labels)
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results in SQL (DuckDB) --------------------------------------------------
 # Views: phrases.  Used by the tests to check the DataFrame job above.
 
 SENTENCE_LABEL_SPREAD_SQL = """

@@ -191,7 +191,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, folder: str | None = Non
     return s.predictions.select("doc_id", "kind", "pred", "proba")
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results in SQL (DuckDB) --------------------------------------------------
 # Views: models, model_terms.  Used by the tests to check the DataFrame jobs above.
 
 TOP_MODEL_TERMS_SQL = """

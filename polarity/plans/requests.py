@@ -181,7 +181,7 @@ def unknown_word_report(spark: SparkSession, data_dir: str, k: int = UNKNOWN_WOR
                       F.col("occurrences").cast("long"), F.col("requests").cast("long"))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results in SQL (DuckDB) --------------------------------------------------
 # Views: requests, models.  Used by the tests to check the DataFrame jobs above.
 
 FIRST_DELIVERIES_SQL = """

@@ -149,9 +149,8 @@ def run_training(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     clean = cleaning.clean_text_table(selected.select("doc_id", "text"))
     split = cut_lineage(splitting.stratified_split(rows))
     train_rows = split.where(F.col("split") == "train").select("doc_id", "label")
-    # Vocabularies and IDF are fitted on every selected row by default, as the
-    # original pipeline does (test text then shapes the features); "train"
-    # fits them on the training rows only.
+    # Vocabularies and IDF are fitted on every selected row by default (test
+    # text then shapes the features); "train" fits them on training rows only.
     fit_docs = clean if fit_on == "all" else clean.join(train_rows.select("doc_id"), "doc_id", "left_semi")
     tf_vocab = cut_lineage(vocabulary.tfidf_vocabulary(fit_docs, TFIDF_MIN_FREQ))
     ng_vocab = cut_lineage(vocabulary.ngram_vocabulary(fit_docs, NGRAM_SIZES, NGRAM_MIN_FREQ))
@@ -285,7 +284,7 @@ def retrain_and_rescore(spark: SparkSession, data_dir: str, out_dir: str | None
     return scored.results.select(*RESULT_COLUMNS)
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- the same results in SQL (DuckDB) --------------------------------------------------
 # Views: train_requests, phrases.  Used by the tests to check the DataFrame jobs above.
 
 TRAIN_REQUEST_SETTINGS_SQL = """
