@@ -167,3 +167,27 @@ def test_request_log_upsert_replaces_rows(spark, data_root, scratch):
     a = request_plans.score_request_log(spark, data, path)
     b = request_plans.score_request_log(spark, data, path)
     assert b.count() == a.count() == b.select("request_id").distinct().count()
+
+
+def test_new_model_versions_serve_without_restart(spark, data_root, scratch):
+    data = os.path.join(data_root, "sf0.001")
+    models = spark.read.parquet(os.path.join(data, "models.parquet"))
+    shutil.copy(os.path.join(data, "model_terms.parquet"), os.path.join(scratch, "model_terms.parquet"))
+    models_dir = os.path.join(scratch, "models.parquet")
+    models.where("version = 1").coalesce(1).write.parquet(models_dir)
+    latest_publication = models.agg(F.max("published_at")).first()[0]
+    late = request_source.first_deliveries(spark.read.parquet(os.path.join(data, "requests.parquet"))) \
+        .where(F.col("received_at") > F.lit(latest_publication)) \
+        .select("request_id", "client_id", "sent_at", "received_at", "body")
+    job = requests_stream.RequestScoringStream(spark, scratch, os.path.join(scratch, "out"))
+    job._score_batch(late, 0)
+    models.where("version > 1").coalesce(1).write.mode("append").parquet(models_dir)
+    job._score_batch(late, 1)
+    rows = job.results.read(job.result_schema()).where(F.col("status") == "ok")
+    v1 = {r.model_id for r in models.where("version = 1").collect()}
+    v3 = {r.model_id for r in models.where("version = 3").collect()}
+    first = {r.tfidf_model_id for r in job.results.read(job.result_schema(), before=1)
+             .where(F.col("status") == "ok").collect()}
+    assert first <= v1 and first
+    assert {r.tfidf_model_id for r in rows.collect()} - first <= v3
+    assert {r.tfidf_model_id for r in rows.collect()} & v3
