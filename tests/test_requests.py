@@ -191,3 +191,28 @@ def test_new_model_versions_serve_without_restart(spark, data_root, scratch):
     assert first <= v1 and first
     assert {r.tfidf_model_id for r in rows.collect()} - first <= v3
     assert {r.tfidf_model_id for r in rows.collect()} & v3
+
+
+def test_quality_report_matches_python(spark, sf001):
+    import re as _re
+
+    raw = spark.read.parquet(os.path.join(sf001, "requests.parquet")).collect()
+    first = {}
+    for r in raw:
+        cur = first.get(r.request_id)
+        if cur is None or r.received_at < cur.received_at:
+            first[r.request_id] = r
+    # Python's own white space: the characters for which str.isspace() holds.
+    ws = _re.escape("".join(chr(c) for c in range(0x110000) if chr(c).isspace()))
+    expected = {"rows": len(raw), "requests": len(first), "repeat_rows": len(raw) - len(first),
+                "invalid_body": 0, "blank_text": 0, "null_sent_at": 0, "late": 0, "clock_ahead": 0}
+    for r in first.values():
+        reason, txt = request_body.classify(r.body)
+        expected["invalid_body"] += reason is not None
+        expected["blank_text"] += reason is None and _re.fullmatch(f"[{ws}]*", txt) is not None
+        expected["null_sent_at"] += r.sent_at is None
+        if r.sent_at is not None:
+            expected["late"] += (r.received_at - r.sent_at) > dt.timedelta(minutes=30)
+            expected["clock_ahead"] += r.sent_at > r.received_at
+    got = {r.metric: r.value for r in request_plans.request_quality_report(spark, sf001).collect()}
+    assert got == expected
