@@ -73,3 +73,22 @@ def test_ngram_vocabulary_matches(spark, sf001, python_tokens):
     vocab = sorted((g for g, c in counts.items() if c >= 5), key=lambda g: first[g])
     got = {r.term: (r.idx, r.n, r.term_count) for r in corpus.ngram_vocabulary(spark, sf001).collect()}
     assert got == {g: (i, g.count("_") + 1, counts[g]) for i, g in enumerate(vocab)}
+
+
+def test_ngram_counts_match(spark, sf001, python_tokens):
+    counts = Counter()
+    for toks in python_tokens.values():
+        for size in (1, 2):
+            counts.update("_".join(toks[p:p + size]) for p in range(len(toks) - size + 1))
+    known = {g for g, c in counts.items() if c >= 5}
+    expected = {}
+    for doc, toks in python_tokens.items():
+        grams = Counter(g for size in (1, 2) for g in ("_".join(toks[p:p + size])
+                                                       for p in range(len(toks) - size + 1)) if g in known)
+        norm = math.sqrt(sum(v * v for v in grams.values())) or 1.0
+        for g, v in grams.items():
+            expected[(doc, g)] = (v, v / norm)
+    got = {(r.doc_id, r.term): (r["count"], r.value) for r in corpus.ngram_counts(spark, sf001).collect()}
+    assert set(got) == set(expected)
+    for k, (c, v) in expected.items():
+        assert got[k][0] == c and got[k][1] == pytest.approx(v, abs=1e-12)
