@@ -92,3 +92,27 @@ def test_ngram_counts_match(spark, sf001, python_tokens):
     assert set(got) == set(expected)
     for k, (c, v) in expected.items():
         assert got[k][0] == c and got[k][1] == pytest.approx(v, abs=1e-12)
+
+
+def test_top_terms_match(spark, sf001, python_tokens):
+    counts, df = Counter(), Counter()
+    for toks in python_tokens.values():
+        counts.update(toks)
+        df.update(set(toks))
+    n = len(python_tokens)
+    known = {t for t, c in counts.items() if c >= 3}
+    expected = {}
+    for doc, toks in python_tokens.items():
+        c = Counter(t for t in toks if t in known)
+        raw = {t: k / max(len(toks), 1) * math.log(n / (df[t] + 1)) for t, k in c.items()}
+        norm = math.sqrt(sum(v * v for v in raw.values())) or 1.0
+        ranked = sorted(((-(v / norm), t) for t, v in raw.items()))[:5]
+        for rank, (neg, t) in enumerate(ranked, start=1):
+            expected[(doc, rank)] = (t, -neg)
+    got = {(r.doc_id, r["rank"]): (r.term, r.value) for r in corpus.top_terms_per_document(spark, sf001).collect()}
+    assert set(got) == set(expected)
+    for k, (t, v) in expected.items():
+        assert got[k][1] == pytest.approx(v, abs=1e-12)
+        if got[k][0] != t:
+            # Only a tie within floating-point noise may reorder two terms.
+            assert abs(got[k][1] - v) < 1e-12
