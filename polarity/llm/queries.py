@@ -17,6 +17,7 @@ from polarity.llm import (
     html_text,
     license_scan,
     line_dedup,
+    ngram_join,
     packing,
     top_k,
     warc,
@@ -53,6 +54,11 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return byte_bpe.token_digests(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document: four-word shingles, 85 per cent alike."""
+    return ngram_join.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return (html_text.main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
