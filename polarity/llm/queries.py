@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polarity.llm import (
@@ -20,6 +20,7 @@ from polarity.llm import (
     ngram_join,
     packing,
     top_k,
+    toxicity,
     warc,
 )
 from polarity.session import work_dir
@@ -54,6 +55,25 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return byte_bpe.token_digests(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
+def held_out(doc_id: Column) -> Column:
+    """Whether a document's labels are kept from training, to measure accuracy on."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model fitted on the labels that are not held out."""
+    documents = read_table(spark, data_dir, "documents")
+    scores = toxicity.score(documents.select("doc_id", "text"), toxicity_model(documents, data_dir))
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def toxicity_model(documents: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """Fit on the labelled ``documents`` that are not held out."""
+    labels = documents.sparkSession.read.parquet(os.path.join(data_dir, "labels.parquet"))
+    return toxicity.fit(*toxicity.labelled_sample(documents, labels.filter(~held_out(F.col("doc_id")))))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document: four-word shingles, 85 per cent alike."""
     return ngram_join.near_duplicates(read_table(spark, data_dir, "documents"))
