@@ -68,7 +68,8 @@ def parity_bitmap(grams: np.ndarray) -> bytes:
 
 
 def bitmap_bits(n: int) -> int:
-    return 1 << max(6, (n - 1).bit_length())
+    """Half to one bit per n-gram: unrelated sets then differ in a quarter of their size or more."""
+    return 1 << max(6, (n - 1).bit_length() - 1)
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -125,32 +126,36 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 def _candidate_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` that connect all sets which may be similar, through one another."""
     entries = sets.select("id", "n", F.posexplode("firsts").alias("place", "gram"))
-    by_size = Window.partitionBy("gram").orderBy("n")
-    alike = F.coalesce(F.lag("n").over(by_size) * 100 >= percent * F.col("n"), F.lit(False)) | F.coalesce(
+    # The smaller of two similar sets shares an n-gram among still fewer of its first.
+    early = F.col("place") < F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent)) + 1
+    by_size = Window.partitionBy("gram").orderBy("n", "id")
+    smaller = F.last(F.when(early, F.col("n")), ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+    alike = F.coalesce(smaller * 100 >= percent * F.col("n"), F.lit(False)) | early & F.coalesce(
         F.col("n") * 100 >= percent * F.lead("n").over(by_size), F.lit(False))
     # Most n-grams occur in one text only; their entries end here.
     shared = (entries.withColumn("alike", alike).withColumn("sharing", F.count("*").over(Window.partitionBy("gram")))
               .filter("alike").select("gram", "id", "n", "place", "sharing"))
     blocks = F.ceil(F.col("sharing") / BLOCK_SETS)
+    # Two groups that by chance have the same key are compared as one, which loses nothing.
     grouped = _in_block_pairs(shared.join(sets.select("id", "bitmap"), "id"), blocks, "gram").select(
-        "gram", "low", "high", "n", "id", "place", "bitmap")
+        F.xxhash64("gram", "low", "high").alias("key"), F.col("n").cast("int"), "id", "place", "bitmap")
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple[int, int]] = []
-        for _, rows in groupby(_rows(batches), itemgetter(0, 1, 2)):
-            found += similar_bitmaps([row[3:] for row in rows], percent)
+        for _, rows in groupby(_rows(batches), itemgetter(0)):
+            found += similar_bitmaps([row[1:] for row in rows], percent)
             if len(found) > 50_000:
                 yield _link_batch(set(found))
                 found = []
         if found:
             yield _link_batch(set(found))
 
-    return (grouped.repartition("gram", "low", "high").sortWithinPartitions("gram", "low", "high", "n")
+    return (grouped.repartition("key").sortWithinPartitions("key", "n", "id")
             .mapInArrow(connect, "a long, b long"))
 
 
 def similar_bitmaps(rows: list[tuple], percent: int) -> list[tuple[int, int]]:
-    """Links between ``(n, id, place, bitmap)`` rows, by size, that may be similar.
+    """Links between ``(n, id, place, bitmap)`` rows, by size and id, that may be similar.
 
     Rows that a chain of links connects already are not compared again.
     """
@@ -165,7 +170,7 @@ def similar_bitmaps(rows: list[tuple], percent: int) -> list[tuple[int, int]]:
             m, other, other_place, _ = rows[j]
             differ = n + m - 2 * least_overlap(n + m, percent)
             # At the first n-gram that two sets share, all before it differ.
-            if place + other_place > differ or groups.find(key) == groups.find(other):
+            if place + other_place > differ or other_place > m - least_overlap(2 * m, percent) or groups.find(key) == groups.find(other):
                 continue
             bits, larger = bitmap_bits(m), maps[i]
             if bitmap_bits(n) > bits:
