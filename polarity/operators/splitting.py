@@ -8,8 +8,6 @@ holds most of the rows is still ranked by many tasks.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,7 +78,3 @@ def epoch_batches(rows: DataFrame, epochs: int = 20, batch_size: int = 256, seed
                                leading="epoch", per_leading=True)
     return ranked.select(F.col("epoch").cast("int"), (F.col("_r") / batch_size).cast("int").alias("batch"),
                          "doc_id")
-
-
-def n_batches(n_rows: int, batch_size: int) -> int:
-    return max(1, math.ceil(n_rows / batch_size))

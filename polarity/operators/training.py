@@ -15,15 +15,14 @@ Update rule of one step with rate lr:
     w ← (w + lr · g) · (1 - lr · λ)      for every term, seen in B or not
     b ← b + lr · g_bias                   the bias is not shrunk
 
-Three solvers share this model:
+Three solvers share this model, and each works the same way at every size:
 
 * ``full_batch_fit``: every row in one batch per epoch; each epoch is one
   distributed join-aggregate step (deterministic, zero start).
-* ``minibatch_fit``: the mini-batch schedule (fresh shuffle per epoch, batches
-  of ``batch_size``, short last batch, decayed rate).  Rows are split into
-  groups of bounded size; each group runs the sequential updates in a pandas
-  task and groups are averaged after every epoch (parallel SGD, Zinkevich et
-  al. 2010).  With a single group this is exactly the sequential algorithm.
+* ``minibatch_fit``: the mini-batch schedule (batches of ``batch_size``, short
+  last batch, decayed rate).  Whole batches are dealt to groups of bounded size
+  that train side by side for a few epochs; then their weights are averaged and
+  the rows are dealt anew (parallel SGD, Zinkevich et al. 2010).
 * ``lbfgs_fit``: minimises the same objective to convergence with MLlib's
   multinomial logistic regression (``weightCol`` = class weight,
   ``standardization=False``, ``regParam=λ``).
@@ -32,7 +31,7 @@ Three solvers share this model:
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,12 +39,15 @@ from pyspark.sql import functions as F
 from polarity.functions import arrays
 from polarity.operators.classes import class_weights
 from polarity.operators.joins import BROADCAST_ROWS
+from polarity.operators.splitting import epoch_batches
 from polarity.session import bucketed_table, cut_lineage
 
 BIAS = ""
 EPSILON = 1e-15
-# Rows per training group of the mini-batch solver; one group is one task.
-ROWS_PER_GROUP = 50_000
+# Batches that one group of the mini-batch solver trains on, in one task.
+BATCHES_PER_GROUP = 64
+# Epochs that groups train before their weights are averaged.
+EPOCHS_PER_ROUND = 5
 
 
 @dataclass(frozen=True)
@@ -136,11 +138,6 @@ def _apply_update(weights: DataFrame, grad: DataFrame, lr: float, l2: float) ->
     return joined.select("term", F.when(F.col("term") == BIAS, stepped).otherwise(shrunk).alias("weights"))
 
 
-def _penalty(weights: DataFrame, l2: float) -> F.Column:
-    sq = weights.where(F.col("term") != BIAS).agg(F.sum(arrays.sum_squares(F.col("weights"))))
-    return F.lit(l2 / 2.0) * F.coalesce(sq.scalar(), F.lit(0.0))
-
-
 # --- one distributed step -------------------------------------------------------------
 
 def batch_gradient(d: DataFrame, weights: DataFrame, n_rows, n_classes: int, n_terms: int) -> DataFrame:
@@ -149,11 +146,13 @@ def batch_gradient(d: DataFrame, weights: DataFrame, n_rows, n_classes: int, n_t
     ``loss`` (on the bias row) is Σ cw·-ln(p[y] + ε) over the rows, computed
     from the same probabilities, before any update.
     """
-    w = _lookup(weights, n_terms)
-    z = (d.join(w, "term")
-         .groupBy("doc_id")
-         .agg(F.array(*[F.sum(F.col("value") * F.get(F.col("weights"), c)) for c in range(n_classes)]).alias("z"),
-              F.first("label").alias("label"), F.first("cw").alias("cw")))
+    # Every document has the bias, so it is added to the sums rather than joined on.
+    bias = weights.where(F.col("term") == BIAS).select("weights").scalar()
+    known = d.where(F.col("term") != BIAS).join(_lookup(weights, n_terms), "term")
+    sums = known.groupBy("doc_id").agg(
+        F.array(*[F.sum(F.col("value") * F.get(F.col("weights"), c)) for c in range(n_classes)]).alias("s"))
+    z = (d.where(F.col("term") == BIAS).select("doc_id", "label", "cw").join(sums, "doc_id", "left")
+         .withColumn("bias", bias).select("doc_id", "label", "cw", arrays.add_arrays(F.col("bias"), F.col("s")).alias("z")))
     p = arrays.softmax(F.col("z"))
     resid = F.transform(p, lambda x, i: F.col("cw") * (F.when(i == F.col("label"), F.lit(1.0)).otherwise(0.0) - x))
     loss = F.col("cw") * -F.log(F.get(p, F.col("label")) + F.lit(EPSILON))
@@ -176,22 +175,16 @@ def gradient_step(d: DataFrame, weights: DataFrame, n_rows, settings: SoftmaxSet
 # --- solvers --------------------------------------------------------------------------
 
 def full_batch_fit(features: DataFrame, rows: DataFrame, terms: DataFrame,
-                   settings: SoftmaxSettings = SoftmaxSettings(init="zeros"),
-                   rows_per_group: int = ROWS_PER_GROUP) -> FitResult:
+                   settings: SoftmaxSettings = SoftmaxSettings(init="zeros")) -> FitResult:
     """Every training row in one batch per epoch; returns weights and loss history.
 
-    Up to ``rows_per_group`` rows the epochs run in one grouped pandas task
-    (the mini-batch solver with a single batch).  Beyond that every epoch is
-    one distributed step: logits per document, residuals, and a gradient
-    aggregated per term, with the weights checkpointed after each epoch.
+    Every epoch is one distributed step: logits per document, residuals, and a
+    gradient aggregated per term, with the weights checkpointed after it.
     """
     settings.validate()
     n_rows = rows.count()
     if n_rows == 0:
         raise ValueError("no labelled training rows")
-    if n_rows <= rows_per_group:
-        return minibatch_fit(features, rows, terms, replace(settings, batch_size=n_rows),
-                             rows_per_group=rows_per_group)
     d = design(features, rows, settings)
     weights = cut_lineage(initial_weights(terms, settings))
     n_terms = weights.count()
@@ -211,133 +204,103 @@ def full_batch_fit(features: DataFrame, rows: DataFrame, terms: DataFrame,
     return FitResult(weights, history)
 
 
-def _make_local_sgd(n_classes: int, batch_size: int, l2: float, lrs: list[float], seed: int,
-                    total_rows: int, all_weights: bool):
-    """The per-group sequential mini-batch loop, built as a closure for workers."""
+GROUP_COLUMNS = ["term", "moved", "epoch", "loss", "squares", "kept", "share"]
+GROUP_RESULT = ("term string, moved array<double>, epoch int, loss double, squares double, "
+                "kept double, share double")
+
+
+def _group_trainer(settings: SoftmaxSettings, bias: list[float], first_epoch: int, epochs: int, n_rows: int):
+    """A function that trains one group for ``epochs`` epochs and reports how its weights moved.
+
+    Shrinkage multiplies all weights alike, so it is kept as one factor; a
+    batch then touches only the terms it contains.
+    """
     import numpy as np
     import pandas as pd
 
-    bias = BIAS
-    eps = EPSILON
-
-    def run(key, feats, weights):
-        group = int(key[0]) if len(key) else 0
-        terms = weights["term"].to_numpy()
-        w = np.stack(weights["weights"].to_numpy()).astype(np.float64) if len(terms) else np.zeros((0, n_classes))
-        w0 = w.copy()
-        index = {t: i for i, t in enumerate(terms)}
-        nonbias = np.array([t != bias for t in terms], dtype=bool)
-        feats = feats.sort_values(["doc_id", "term"], kind="stable")
-        docs, row_of = np.unique(feats["doc_id"].to_numpy(), return_inverse=True)
-        n = len(docs)
-        cols = np.array([index[t] for t in feats["term"].to_numpy()], dtype=np.int64)
-        vals = feats["value"].to_numpy(dtype=np.float64)
-        starts = np.searchsorted(row_of, np.arange(n + 1))
-        first = starts[:-1]
-        y = feats["label"].to_numpy()[first].astype(np.int64)
-        cw = feats["cw"].to_numpy(dtype=np.float64)[first]
-        out_meta = []
-        shrink_total = 1.0
-        for e, lr in enumerate(lrs):
-            rng = np.random.default_rng([seed, group, e, n])
-            perm = rng.permutation(n)
-            loss_sum = 0.0
-            for s in range(0, n, batch_size):
-                rows = perm[s:s + batch_size]
-                b = len(rows)
-                seg = [np.arange(starts[r], starts[r + 1]) for r in rows]
-                nz = np.concatenate(seg) if seg else np.zeros(0, dtype=np.int64)
-                local = np.repeat(np.arange(b), [len(x) for x in seg])
-                z = np.zeros((b, n_classes))
-                np.add.at(z, local, vals[nz, None] * w[cols[nz]])
-                z -= z.max(axis=1, keepdims=True)
-                p = np.exp(z)
-                p /= p.sum(axis=1, keepdims=True)
-                yb, cb = y[rows], cw[rows]
-                loss_sum += float(np.sum(cb * -np.log(p[np.arange(b), yb] + eps)))
-                onehot = np.zeros_like(p)
-                onehot[np.arange(b), yb] = 1.0
-                r = (onehot - p) * cb[:, None] / b
-                g = np.zeros_like(w)
-                np.add.at(g, cols[nz], vals[nz, None] * r[local])
-                w += lr * g
-                shrink = 1.0 - lr * l2
-                w[nonbias] *= shrink
-                shrink_total *= shrink
-            penalty = float(l2 / 2.0 * np.sum(w[nonbias] ** 2)) if all_weights else None
-            out_meta.append((e, loss_sum, penalty))
-        alpha = n / total_rows
-        delta = w - np.where(nonbias[:, None], w0 * shrink_total, w0)
-        t, m = len(terms), len(out_meta)
-        return pd.DataFrame({
-            "term": list(terms) + [None] * m,
-            "delta": list(alpha * delta) + [None] * m,
-            "epoch": [None] * t + [x[0] for x in out_meta],
-            "loss": [None] * t + [x[1] for x in out_meta],
-            "penalty": [None] * t + [x[2] for x in out_meta],
-            "shrink": [None] * t + [shrink_total] * m,
-            "rows": [None] * t + [n] * m})
-
-    return run
-
-
-SGD_OUTPUT = ("term string, delta array<double>, epoch int, loss double, penalty double, "
-              "shrink double, rows long")
+    k, l2 = settings.n_classes, settings.l2
+
+    def train(key, entries):
+        documents = entries[entries["term"] == BIAS].sort_values("doc_id")
+        entries = entries[entries["term"] != BIAS]
+        entries = entries.iloc[np.argsort(entries["doc_id"].to_numpy(), kind="stable")]
+        labels, importance = documents["label"].to_numpy(np.int64), documents["cw"].to_numpy(np.float64)
+        begins, ends = (np.searchsorted(entries["doc_id"].to_numpy(), documents["doc_id"].to_numpy(), side)
+                        for side in ("left", "right"))
+        terms, first, column = np.unique(entries["term"].to_numpy(str), return_index=True, return_inverse=True)
+        start = np.stack(entries["weights"].to_numpy()[first]) if len(terms) else np.zeros((0, k))
+        value, unscaled, offset, factor = entries["value"].to_numpy(np.float64), start.copy(), np.array(bias), 1.0
+        share, report = len(documents) / n_rows, []
+        for epoch in range(first_epoch, first_epoch + epochs):
+            rate, loss = settings.lr * settings.lr_decay ** epoch, 0.0
+            shuffled = np.random.default_rng([settings.seed, epoch, int(key[0])]).permutation(len(documents))
+            for batch in np.split(shuffled, range(settings.batch_size, len(shuffled), settings.batch_size)):
+                lengths = ends[batch] - begins[batch]
+                owner = np.repeat(np.arange(len(batch)), lengths)
+                at = np.arange(len(owner)) + np.repeat(begins[batch] - np.cumsum(lengths) + lengths, lengths)
+                scores = np.stack([np.bincount(owner, value[at] * unscaled[column[at], c], len(batch))
+                                   for c in range(k)], axis=1) * factor + offset
+                chances = np.exp(scores - scores.max(axis=1, keepdims=True))
+                chances /= chances.sum(axis=1, keepdims=True)
+                own = (np.arange(len(batch)), labels[batch])
+                loss -= float(importance[batch] @ np.log(chances[own] + EPSILON))
+                chances[own] -= 1.0
+                error = chances * (importance[batch] / len(batch))[:, None]
+                touched, place = np.unique(column[at], return_inverse=True)
+                for c in range(k):
+                    slope = np.bincount(place, value[at] * error[owner, c], len(touched))
+                    unscaled[touched, c] -= rate / factor * slope
+                offset = offset - rate * error.sum(axis=0)
+                factor *= 1 - rate * l2
+            # Squares beyond those that all weights would have had by shrinking alone.
+            report.append((epoch, loss, float(np.sum((factor * unscaled) ** 2) - np.sum((factor * start) ** 2)), factor))
+        moved = [*(share * factor * (unscaled - start)), share * (offset - np.array(bias))]
+        weights = pd.DataFrame({"term": [*terms, BIAS], "moved": moved})
+        losses = pd.DataFrame(report, columns=["epoch", "loss", "squares", "kept"]).assign(
+            term=None, moved=None, share=share)
+        return pd.concat([weights, losses]).reindex(columns=GROUP_COLUMNS).astype({"epoch": "Int32"})
+
+    return train
 
 
 def minibatch_fit(features: DataFrame, rows: DataFrame, terms: DataFrame,
                   settings: SoftmaxSettings = SoftmaxSettings(),
-                  rows_per_group: int = ROWS_PER_GROUP) -> FitResult:
-    """Mini-batch gradient descent with the schedule described in the module notes."""
+                  batches_per_group: int = BATCHES_PER_GROUP) -> FitResult:
+    """Mini-batch gradient descent with the schedule described in the module notes.
+
+    A group holds ``batches_per_group`` whole batches of the epoch that begins
+    the round, so only the last batch of an epoch is short.
+    """
     settings.validate()
-    d = design(features, rows, settings)
     n_rows = rows.count()
     if n_rows == 0:
         raise ValueError("no labelled training rows")
+    d = design(features, rows, settings)
     weights = cut_lineage(initial_weights(terms, settings))
-    groups = max(1, math.ceil(n_rows / rows_per_group))
-    lrs = [settings.lr * settings.lr_decay ** e for e in range(settings.epochs)]
+    n_terms = weights.count()
     history = []
-    k = settings.n_classes
-    if groups == 1:
-        rounds = [list(range(settings.epochs))]
-    else:
-        rounds = [[e] for e in range(settings.epochs)]
-    for epochs in rounds:
-        round_id = epochs[0]
-        g_col = (F.pmod(F.xxhash64(F.lit(settings.seed), F.lit(round_id), F.col("doc_id")), F.lit(groups))
-                 if groups > 1 else F.lit(0).cast("long"))
-        dg = d.withColumn("group", g_col)
-        if groups == 1:
-            wg = weights.withColumn("group", F.lit(0).cast("long"))
-        else:
-            present = dg.select(F.col("group").alias("_g"), F.col("term").alias("_t")).distinct()
-            wg = (present.join(weights, present["_t"] == weights["term"])
-                  .select(F.col("_g").alias("group"), "term", "weights"))
-        fn = _make_local_sgd(k, settings.batch_size, settings.l2, [lrs[e] for e in epochs],
-                             settings.seed + round_id, n_rows, all_weights=(groups == 1))
-        out = cut_lineage(dg.groupBy("group").cogroup(wg.groupBy("group")).applyInPandas(fn, SGD_OUTPUT))
-        meta = (out.where(F.col("term").isNull())
-                .groupBy("epoch")
-                .agg(F.sum("loss").alias("loss"), F.sum("penalty").alias("penalty"),
-                     (F.sum(F.col("rows") * F.col("shrink")) / F.lit(n_rows)).alias("S"))
-                .orderBy("epoch").collect())
-        shrink_all = meta[-1]["S"]
-        deltas = (out.where(F.col("term").isNotNull()).groupBy("term")
-                  .agg(F.array(*[F.sum(F.get(F.col("delta"), c)) for c in range(k)]).alias("dsum")))
-        factor = F.when(F.col("term") == BIAS, F.lit(1.0)).otherwise(F.lit(shrink_all))
-        weights = cut_lineage(
-            weights.join(deltas, "term", "left")
-            .select("term", arrays.add_arrays(arrays.scale(F.col("weights"), factor), F.col("dsum"))
-                    .alias("weights")))
-        if groups == 1:
-            for m in meta:
-                e = epochs[m["epoch"]]
-                history.append((e + 1, m["loss"] / n_rows + m["penalty"], lrs[e] * settings.lr_decay))
-        else:
-            e = epochs[0]
-            pen = weights.sparkSession.range(1).select(_penalty(weights, settings.l2)).first()[0]
-            history.append((e + 1, meta[0]["loss"] / n_rows + pen, lrs[e] * settings.lr_decay))
+    for first_epoch in range(0, settings.epochs, EPOCHS_PER_ROUND):
+        epochs = min(EPOCHS_PER_ROUND, settings.epochs - first_epoch)
+        before = weights.agg(F.first(F.when(F.col("term") == BIAS, F.col("weights")), ignorenulls=True).alias("bias"),
+                             F.sum(F.when(F.col("term") != BIAS, arrays.sum_squares(F.col("weights")))).alias("squares")
+                             ).first()
+        dealt = (epoch_batches(rows, 1, settings.batch_size, settings.seed + first_epoch)
+                 .select("doc_id", F.floor(F.col("batch") / batches_per_group).alias("group")))
+        entries = (d.where(F.col("term") != BIAS).join(_lookup(weights, n_terms), "term")
+                   .unionByName(d.where(F.col("term") == BIAS), allowMissingColumns=True))
+        train = _group_trainer(settings, list(before["bias"]), first_epoch, epochs, n_rows)
+        result = cut_lineage(entries.join(dealt, "doc_id").groupBy("group").applyInPandas(train, GROUP_RESULT))
+        reports = (result.where(F.col("epoch").isNotNull()).groupBy("epoch")
+                   .agg(F.sum("loss").alias("loss"), F.sum(F.col("share") * F.col("kept")).alias("kept"),
+                        F.sum(F.col("share") * (F.col("kept") ** 2 * F.lit(before["squares"] or 0.0) + F.col("squares")))
+                        .alias("squares")).orderBy("epoch").collect())
+        moved = (result.where(F.col("epoch").isNull()).groupBy("term")
+                 .agg(F.array(*[F.sum(F.get(F.col("moved"), c)) for c in range(settings.n_classes)]).alias("moved")))
+        kept = F.when(F.col("term") == BIAS, F.lit(1.0)).otherwise(F.lit(reports[-1]["kept"]))
+        weights = cut_lineage(weights.join(moved, "term", "left").select(
+            "term", arrays.add_arrays(arrays.scale(F.col("weights"), kept), F.col("moved")).alias("weights")))
+        history += [(r["epoch"] + 1, r["loss"] / n_rows + settings.l2 / 2 * r["squares"],
+                     settings.lr * settings.lr_decay ** (r["epoch"] + 1)) for r in reports]
     return FitResult(weights, history)
 
 
@@ -405,8 +368,3 @@ def predict_rows(features: DataFrame, docs: DataFrame, weights: DataFrame, n_cla
            .withColumn("bias", F.lit(bias.scalar())).select("doc_id", z.alias("z")))
     return (out.withColumn("proba", arrays.softmax(F.col("z")))
             .withColumn("pred", arrays.argmax(F.col("proba"))))
-
-
-def with_settings(settings: SoftmaxSettings, **changes) -> SoftmaxSettings:
-    return replace(settings, **changes)
-

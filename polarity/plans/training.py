@@ -127,7 +127,7 @@ def train_and_compare(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def run_training(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                 n_samples: int = phrases.DEFAULT_N_SAMPLES, epochs: int = DEFAULT_EPOCHS,
+                 n_samples: int | None = phrases.DEFAULT_N_SAMPLES, epochs: int = DEFAULT_EPOCHS,
                  lr: float = DEFAULT_LR, model_ids: tuple[int, int] = (1, 2), version: int = 1,
                  published_at=None, raw: DataFrame | None = None, fit_on: str = "all") -> TrainRun:
     if fit_on not in ("all", "train"):
@@ -262,8 +262,11 @@ def train_request_runs(spark: SparkSession, data_dir: str, out_dir: str | None =
     return versioned.replace(out.coalesce(1), os.path.join(out_dir, "metrics"))
 
 
-def retrain_and_rescore(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train a fresh model pair on the corpus and score every stored request with it.
+def retrain_and_rescore(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        n_samples: int | None = None) -> DataFrame:
+    """Train a fresh model pair on the whole corpus and score every stored request with it.
+
+    ``n_samples`` bounds the training to that many leading phrases.
 
     The train-then-serve workflow in one job: the training pipeline's TF-IDF
     and n-gram models score all requests, whatever their receipt time, with
@@ -272,7 +275,7 @@ def retrain_and_rescore(spark: SparkSession, data_dir: str, out_dir: str | None
     from polarity.operators.request_scoring import KEY, RESULT_COLUMNS, score_requests
     from polarity.plans.requests import parsed_requests
 
-    run = run_training(spark, data_dir, out_dir)
+    run = run_training(spark, data_dir, out_dir, n_samples)
     models_df = cut_lineage(spark.read.parquet(os.path.join(run.out_dir, "models")))
     terms_df = cut_lineage(spark.read.parquet(os.path.join(run.out_dir, "model_terms")))
     pair = F.array(*[F.struct(F.lit(m.kind).alias("kind"), F.lit(m.model_id).cast("long").alias("model_id"),

@@ -83,8 +83,8 @@ def labelled_documents(raw: DataFrame) -> DataFrame:
                        labels.collapse(F.col("sentiment")).alias("label"))
 
 
-def head_rows(raw: DataFrame, n_samples: int = DEFAULT_N_SAMPLES) -> DataFrame:
-    """The first ``n_samples`` distinct phrases in file order (phrase_id order).
+def head_rows(raw: DataFrame, n_samples: int | None = DEFAULT_N_SAMPLES) -> DataFrame:
+    """The first ``n_samples`` distinct phrases in file order (phrase_id order); all of them for ``None``.
 
     Not a random sample: training takes the leading rows of the file.  Nulls
     are kept as they are.
@@ -92,7 +92,7 @@ def head_rows(raw: DataFrame, n_samples: int = DEFAULT_N_SAMPLES) -> DataFrame:
     rows = distinct_phrases(raw.select("phrase_id", "phrase", "sentiment"))
     rows = rows.select(F.col("phrase_id").alias("doc_id"), F.col("phrase").alias("text"),
                        F.col("sentiment").alias("rating"))
-    return first_n_by(rows, "doc_id", n_samples)
+    return rows if n_samples is None else first_n_by(rows, "doc_id", n_samples)
 
 
 def ingest_report(raw: DataFrame) -> DataFrame:

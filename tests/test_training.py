@@ -45,9 +45,25 @@ def test_minibatch_beats_zero_model(labelled):
     assert len(fit.history) == 20 and fit.history[-1][1] < fit.history[0][1]
 
 
+def test_minibatch_history_ends_with_the_loss_of_its_last_epoch(spark):
+    rng = np.random.default_rng(1)
+    docs = [(i, t, float(v)) for i in range(40) for t, v in zip("abc", rng.random(3), strict=True) if v > 0.3]
+    feats = spark.createDataFrame(docs, "doc_id long, term string, value double")
+    rows = spark.createDataFrame([(i, i % 3) for i in range(40)], "doc_id long, label int")
+    terms = spark.createDataFrame([("a",), ("b",), ("c",), ("unseen",)], "term string")
+    one_batch = training.SoftmaxSettings(epochs=7, batch_size=40, init="zeros")
+    # With one batch an epoch, both solvers take the same steps.
+    mini = training.minibatch_fit(feats, rows, terms, one_batch)
+    full = training.full_batch_fit(feats, rows, terms, one_batch)
+    assert [x for h in mini.history for x in h] == pytest.approx([x for h in full.history for x in h], abs=1e-9)
+    expected = {r.term: r.weights for r in full.weights.collect()}
+    for r in mini.weights.collect():
+        assert r.weights == pytest.approx(expected[r.term], abs=1e-9)
+
+
 def test_averaged_groups_beat_zero_model(labelled):
     fit = training.minibatch_fit(labelled.features, labelled.rows, labelled.vocab,
-                                 training.SoftmaxSettings(epochs=5), rows_per_group=1000)
+                                 training.SoftmaxSettings(epochs=5), batches_per_group=4)
     loss, *_ = weighted_loss(labelled, fit.weights)
     assert loss < math.log(3)
 
