@@ -10,6 +10,7 @@ as its most toxic window.  Training and scoring use numpy only.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +71,15 @@ def spelling(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return (mixed >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), np.searchsorted(owner[order], np.arange(len(words)))
 
 
+def text_spelling(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`spelling` of all words of a text, in order."""
+    codes, _ = code_points([text.lower()])
+    joined = codes.tobytes().decode("utf-32-le", "surrogatepass")
+    starts, lengths = letter_words(codes)
+    words = [joined[s:s + n] for s, n in zip(starts.tolist(), lengths.tolist(), strict=True)]
+    return spelling(words) if words else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+
 def evidence(toxic: np.ndarray, total: np.ndarray, rate: float) -> np.ndarray:
     """By how much toxic texts exceed their expected number, in damped standard deviations."""
     excess = (toxic - rate * total) / np.sqrt(rate * (1 - rate) * np.maximum(total, 0) + 1)
@@ -232,26 +242,17 @@ def fit(texts: list[str], labels: list[int], steps: int = 250) -> ToxicityModel:
     """
     labels = np.asarray(labels, np.float32)
     toxic, total = np.zeros(1 << BUCKET_BITS, np.float32), np.zeros(1 << BUCKET_BITS, np.float32)
-    spelled = []
     for text, label in zip(texts, labels, strict=True):
-        codes, _ = code_points([text.lower()])
-        joined = codes.tobytes().decode("utf-32-le", "surrogatepass")
-        starts, lengths = letter_words(codes)
-        words = [joined[s:s + n] for s, n in zip(starts.tolist(), lengths.tolist(), strict=True)]
-        if not words:
-            spelled.append(None)
-            continue
-        buckets, begins = spelling(words)
-        present = np.unique(buckets)
+        present = np.unique(text_spelling(text)[0])
         total[present] += 1
         toxic[present] += label
-        spelled.append((buckets.astype(np.int32), begins.astype(np.int32)))
     rate = float(np.clip(labels.mean() if len(labels) else 0.5, 0.01, 0.99))
     values, network = evidence(toxic, total, rate), Network()
+    # Spelling the texts again takes less than keeping what they were spelled to.
     seen, kept = [np.zeros((WINDOW, 1, INPUTS), np.float32)], [0.0]
-    for item, label in zip(spelled, labels, strict=True):
-        if item is not None:
-            buckets, begins = item
+    for text, label in zip(texts, labels, strict=True):
+        buckets, begins = text_spelling(text)
+        if len(begins):
             inputs = word_inputs(evidence(toxic[buckets] - label, total[buckets] - 1, rate), begins)
             first = windows(len(inputs))
             seen.append(window_inputs(inputs, first, np.full(len(first), len(inputs))))
@@ -272,9 +273,10 @@ def _train_on_texts(network: Network, seen: list[np.ndarray], labels: np.ndarray
     suspicious window and a clean one by its three most suspicious.  The first
     choice goes by the evidence, later ones by the network itself.
     """
-    inputs = np.concatenate(seen, axis=1)
     counts = np.array([x.shape[1] for x in seen])
     begins, text = np.cumsum(counts) - counts, np.repeat(np.arange(len(seen)), counts)
+    inputs = np.concatenate(seen, axis=1)
+    seen.clear()
     suspicion = (inputs[:, :, 0] + inputs[:, :, 1]).max(axis=0)
     for _ in range(3):
         order = np.lexsort((-suspicion, text))
@@ -300,12 +302,15 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, id_column: str = "d
                     label_column: str = "toxic", per_label: dict[int, int] = SAMPLE_TEXTS,
                     max_chars: int = SAMPLE_CHARS) -> tuple[list[str], list[int]]:
     """A bounded sample of labelled texts for :func:`fit`, chosen by a hash of their ids."""
-    rows = (documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-            .filter(F.length("text") <= max_chars)
-            .join(labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")), "id"))
-    sample = []
-    for label, most in per_label.items():
-        sample += rows.filter(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(most).collect()
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).filter(
+        F.length("text") <= max_chars)
+    labelled = (rows.select("id")
+                .join(labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")), "id"))
+    chosen = [labelled.filter(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(most)
+              for label, most in per_label.items()]
+    # The sample's ids are few by definition, so the texts needn't be shuffled to find them.
+    sample = rows.join(F.broadcast(reduce(DataFrame.unionByName, chosen)), "id").collect()
+    sample.sort(key=lambda row: row.id)
     return [row.text for row in sample], [int(row.label) for row in sample]
 
 
