@@ -68,8 +68,8 @@ def parity_bitmap(grams: np.ndarray) -> bytes:
 
 
 def bitmap_bits(n: int) -> int:
-    """Half to one bit per n-gram: unrelated sets then differ in a quarter of their size or more."""
-    return 1 << max(6, (n - 1).bit_length() - 1)
+    """One to two bits per n-gram: unrelated sets then differ in four tenths of their size or more."""
+    return 1 << max(6, (n - 1).bit_length())
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
