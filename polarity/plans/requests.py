@@ -7,14 +7,19 @@ involved).  All work on one row per request_id, its earliest delivery.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from polarity.functions import request_body
+from polarity.functions.times import utc_day
 from polarity.operators import explain
 from polarity.operators.joins import sized_lookup
-from polarity.operators.request_scoring import KEY, RESULT_COLUMNS, score_requests
-from polarity.session import cut_lineage, work_dir
+from polarity.operators.request_scoring import (KEY, RESULT_COLUMNS, score_requests, unknown_share,
+                                                vocabulary_coverage)
+from polarity.session import checkpoint_root, cut_lineage, work_dir
 from polarity.sources import models as model_source
 from polarity.sources import requests as request_source
 from polarity.sources import versioned
@@ -100,7 +105,7 @@ def request_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_active_clients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = request_source.requests(spark, data_dir)
-    return (raw.groupBy(F.to_date("received_at").alias("day"))
+    return (raw.groupBy(utc_day(F.col("received_at")).alias("day"))
             .agg(F.approx_count_distinct("client_id", DISTINCT_RSD).alias("clients")))
 
 
@@ -114,12 +119,14 @@ def scored_request_log(spark: SparkSession, data_dir: str):
 def score_request_log(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Every stored request scored with the pair serving at its receipt.
 
-    With ``table_path`` the results are upserted into that table: rows of the
-    same request_ids from earlier runs are replaced, others kept.
+    The results are upserted into the table at ``table_path``: rows of the same
+    request_ids from earlier runs are replaced, others kept.  By default each
+    data folder has one such table for as long as the session lasts.
     """
     results = scored_request_log(spark, data_dir).results.select(*RESULT_COLUMNS)
     if table_path is None:
-        return results
+        own = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
+        table_path = os.path.join(checkpoint_root(spark), f"request-results-{own}")
     return versioned.upsert(results, table_path, "request_id").select(*RESULT_COLUMNS)
 
 
@@ -132,32 +139,17 @@ def explain_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_prediction_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    results = score_request_log(spark, data_dir).where(F.col("status") == "ok")
+    results = scored_request_log(spark, data_dir).results.where(F.col("status") == "ok")
     counts = results.groupBy("client_id", "tfidf_pred").agg(F.count(F.lit(1)).alias("count"))
     total = F.sum("count").over(Window.partitionBy("client_id"))
     return counts.select("client_id", "tfidf_pred", "count", (F.col("count") / total).alias("share"))
 
 
 def oov_rate_by_client_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = scored_request_log(spark, data_dir)
-    ok = s.results.where(F.col("status") == "ok").select(KEY, "client_id", "received_at", "tfidf_model_id")
-    tokens = s.clean.select(KEY, F.explode("tokens").alias("term"))
-    tfidf_ids = model_source.models(spark, data_dir).where(F.col("kind") == "tfidf").select("model_id")
-    terms = sized_lookup(cut_lineage(
-        model_source.model_terms(spark, data_dir).join(F.broadcast(tfidf_ids), "model_id")
-        .select(F.col("model_id").alias("tfidf_model_id"), "term", F.lit(1).alias("_known"))))
-    per_token = (tokens.join(ok.select(KEY, "tfidf_model_id"), KEY)
-                 .join(terms, ["tfidf_model_id", "term"], "left"))
-    per_req = per_token.groupBy(KEY).agg(F.count(F.lit(1)).alias("tokens"),
-                                         F.count("_known").alias("known"))
-    rows = ok.join(per_req, KEY, "left")
-    out = rows.groupBy("client_id", F.to_date("received_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.coalesce(F.sum("tokens"), F.lit(0)).cast("long").alias("tokens"),
-        F.coalesce(F.sum("known"), F.lit(0)).cast("long").alias("known"))
-    oov = F.when(F.col("tokens") == 0, F.lit(None).cast("double")).otherwise(
-        F.lit(1.0) - F.col("known") / F.col("tokens"))
-    return out.withColumn("oov_rate", oov)
+    """Per client and UTC day of receipt, the share of tokens the serving TF-IDF model does not know."""
+    coverage = vocabulary_coverage(parsed_requests(spark, data_dir), cut_lineage(model_source.models(spark, data_dir)),
+                                   model_source.model_terms(spark, data_dir))
+    return unknown_share(coverage.withColumn("day", utc_day(F.col("received_at"))), "client_id", "day")
 
 
 def unknown_word_report(spark: SparkSession, data_dir: str, k: int = UNKNOWN_WORDS) -> DataFrame:

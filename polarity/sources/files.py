@@ -17,24 +17,27 @@ def _fs(spark: SparkSession, path: str):
 
 
 def create_new(spark: SparkSession, path: str, content: str) -> bool:
-    """Create ``path`` with ``content``; False when it already exists."""
+    """Create ``path`` with ``content``; False when it already has content.
+
+    An empty file is what a writer leaves that died before it wrote, so it is
+    replaced.  A failed write raises an error.
+    """
     fs, p = _fs(spark, path)
-    if fs.exists(p):
-        return False
-    try:
-        out = fs.create(p, False)
-    except Exception:
+    left_empty = fs.exists(p)
+    if left_empty and fs.getFileStatus(p).getLen() > 0:
         return False
+    out = fs.create(p, left_empty)
     out.write(bytearray(content.encode("utf-8")))
     out.close()
     return True
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
+def written_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` that have content; none when there is no such folder."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
-    return [st.getPath().getName() for st in fs.listStatus(p)]
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.getLen() > 0]
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -60,14 +60,16 @@ def serving_models(requests: DataFrame, models_df: DataFrame, key: str = "reques
 
     Serving means the latest ``published_at`` not after ``at`` (publication at
     exactly ``at`` counts), ties by higher version.  Kinds with nothing
-    published yet have no row.  The publication log is broadcast, and the
-    per-request pick keeps the requests' existing partitioning.
+    published yet have no row.  Each request meets one array of publications
+    per kind and picks from it, so its rows don't multiply and are not shuffled.
     """
-    pubs = F.broadcast(models_df.select("kind", "model_id", "version", "published_at"))
-    cand = requests.select(key, at).join(pubs, F.col("published_at") <= F.col(at))
-    best = cand.groupBy(key, "kind").agg(
-        F.max(F.struct("published_at", "version", "model_id")).alias("m"))
-    return best.select(key, "kind", F.col("m.model_id").alias("model_id"), F.col("m.version").alias("version"))
+    log = (models_df.groupBy("kind")
+           .agg(F.collect_list(F.struct("published_at", "version", "model_id")).alias("published")))
+    kinds = F.explode(F.array(*[F.lit(kind) for kind in KINDS])).alias("kind")
+    best = F.array_max(F.filter("published", lambda m: m["published_at"] <= F.col(at)))
+    return (requests.select(key, at, kinds).join(F.broadcast(log), "kind")
+            .select(key, "kind", best.alias("m")).where(F.col("m").isNotNull())
+            .select(key, "kind", F.col("m.model_id").alias("model_id"), F.col("m.version").alias("version")))
 
 
 # --- saved model folders ------------------------------------------------------
@@ -106,7 +108,7 @@ def load_model_pair(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
 
     Raises ``FileNotFoundError`` when the folder holds no committed save.
     """
-    saves = files.list_names(spark, os.path.join(folder, COMMITS))
+    saves = files.written_names(spark, os.path.join(folder, COMMITS))
     if not saves:
         raise FileNotFoundError(f"no saved model in {folder}")
     target = os.path.join(folder, max(saves))
