@@ -45,7 +45,8 @@ def stem_tokens(tokens: DataFrame, key: str = "doc_id") -> DataFrame:
     no_words = tokens.where(F.size("tokens") == 0).select(
         key, F.array().cast("array<string>").alias("tokens"))
     long = has_words.select(key, F.posexplode("tokens").alias("pos", "word"))
-    dictionary = stem_dictionary(has_words)
+    # A stored dictionary leaves a plain join, which AQE can split at hot words.
+    dictionary = cut_lineage(stem_dictionary(has_words))
     stemmed = (long.join(dictionary, "word")
                .groupBy(key)
                .agg(F.array_sort(F.collect_list(F.struct("pos", "stem"))).alias("pairs"))

@@ -104,7 +104,7 @@ def feature_stats(feature_set: str, n_rows, vocab: DataFrame, features: DataFram
     rows = F.lit(n_rows).cast("long")
     cols = F.lit(columns).cast("long")
     density = F.when((rows == 0) | (cols == 0), F.lit(None).cast("double")).otherwise(
-        F.round(F.lit(100.0) * F.lit(nonzeros) / (rows * cols), 2))
+        F.round(F.lit(100.0) * F.lit(nonzeros) / (rows.cast("double") * cols), 2))
     return vocab.sparkSession.range(1).select(
         F.lit(feature_set).alias("feature_set"), rows.alias("rows"), cols.alias("columns"),
         F.lit(nonzeros).cast("long").alias("nonzeros"), density.alias("density"))

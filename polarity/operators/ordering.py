@@ -20,8 +20,10 @@ from polarity.session import cut_lineage
 # Rows per ranking bucket; one bucket is sorted by one task.
 ROWS_PER_BUCKET = 2_000_000
 
-# Up to this many rows, a "first n rows" query keeps a per-task top-n heap.
-TOP_N_HEAP_LIMIT = 1_000_000
+# A search for the n-th key counts keys in this many ranges at a time, and
+# sorts the keys of one range once it holds no more than SORTED_KEYS.
+KEY_RANGES = 4096
+SORTED_KEYS = 100_000
 
 
 def consecutive_index(df: DataFrame, range_key: str, order: list[Column], out: str = "idx",
@@ -44,11 +46,11 @@ def consecutive_index(df: DataFrame, range_key: str, order: list[Column], out: s
     if n <= rows_per_bucket:
         part = [F.col(leading)] if (leading and per_leading) else [F.lit(0)]
         w = Window.partitionBy(*part).orderBy(*full_order)
-        return df.withColumn(out, (F.row_number().over(w) - 1).cast("int"))
+        return df.withColumn(out, (F.row_number().over(w) - 1).cast("long"))
     buckets = math.ceil(n / rows_per_bucket)
     probs = [i / buckets for i in range(1, buckets)]
     keyed = df.withColumn("_range_key", F.col(range_key).cast("double"))
-    cuts = sorted(set(keyed.approxQuantile("_range_key", probs, 0.001)))
+    cuts = sorted(set(keyed.approxQuantile("_range_key", probs, min(0.001, 0.1 / buckets))))
     splits = [-math.inf] + [c for c in cuts if math.isfinite(c)] + [math.inf]
     bucketed = Bucketizer(splits=splits, inputCol="_range_key", outputCol="_bucket",
                           handleInvalid="keep").transform(keyed)
@@ -64,27 +66,36 @@ def consecutive_index(df: DataFrame, range_key: str, order: list[Column], out: s
     w = Window.partitionBy("_lead", "_bucket").orderBy(*order)
     ranked = bucketed.withColumn("_rn", F.row_number().over(w))
     return (ranked.join(F.broadcast(offsets), ["_lead", "_bucket"])
-            .withColumn(out, (F.col("_offset") + F.col("_rn") - 1).cast("int"))
+            .withColumn(out, (F.col("_offset") + F.col("_rn") - 1).cast("long"))
             .drop("_lead", "_bucket", "_rn", "_offset", "_size", "_range_key"))
 
 
-def first_n_by(df: DataFrame, key: str, n: int) -> DataFrame:
-    """The rows with the ``n`` smallest values of the unique column ``key``.
+def first_n_by(df: DataFrame, key: str, n: int, keys: DataFrame | None = None) -> DataFrame:
+    """The rows with the ``n`` smallest values of the unique integer column ``key``.
 
-    The cut-off key is found from the key column alone (a per-task top-n heap
-    for moderate ``n``, a distributed numbering beyond that), and the full
-    rows are then filtered in place, without moving them.
+    The cut-off is found from counts per range of the key: the range that
+    holds the n-th value is divided again until few keys are left in it.  The
+    full rows are then filtered in place, without moving them.  ``keys`` gives
+    the keys alone where that is cheaper than to read them from ``df``.
     """
     if n <= 0:
         return df.limit(0)
-    if n <= TOP_N_HEAP_LIMIT:
-        cutoff = df.select(key).orderBy(key).limit(n).agg(F.max(key)).scalar()
-        return df.where(F.col(key) <= cutoff)
-    keys = df.select(key)
-    total = keys.count()
-    if n >= total:
-        return df
-    ranked = consecutive_index(keys, key, [F.col(key)], out="_pos")
-    cutoff = ranked.where(F.col("_pos") == n - 1).select(key)
-    return df.join(F.broadcast(cutoff.withColumnRenamed(key, "_cut")),
-                   F.col(key) <= F.col("_cut")).drop("_cut")
+    return df.where(F.col(key) <= F.lit(nth_smallest(df.select(key) if keys is None else keys, key, n)))
+
+
+def nth_smallest(keys: DataFrame, key: str, n: int) -> int | None:
+    """The n-th smallest value of a unique integer column; its largest when it has fewer."""
+    low, high, count = keys.agg(F.min(key), F.max(key), F.count(key)).first()
+    if count <= n:
+        return high
+    while count > SORTED_KEYS:
+        width = (high - low) // KEY_RANGES + 1
+        # Decimals hold the distance between any two long values.
+        place = F.expr(f"(cast(`{key}` as decimal(20, 0)) - {low}) div {width}")
+        counts = keys.where(F.col(key).between(low, high)).groupBy(place.alias("place")).count()
+        for place, count in sorted(tuple(row) for row in counts.collect()):
+            if n <= count:
+                break
+            n -= count
+        low, high = low + place * width, min(high, low + (place + 1) * width - 1)
+    return keys.where(F.col(key).between(low, high)).orderBy(key).limit(n).agg(F.max(key)).first()[0]

@@ -68,11 +68,10 @@ def phrase_quality_report(raw: DataFrame, distinct: DataFrame) -> DataFrame:
 
 def approx_vocabulary_size(clean: DataFrame, sizes=(1, 2)) -> DataFrame:
     """(n, distinct, total): sketched distinct grams and exact occurrences per size."""
-    grams = cleaning.ngrams(clean, sizes)
-    return (grams.groupBy("n")
-            .agg(F.approx_count_distinct("gram", DISTINCT_RSD).alias("distinct"),
-                 F.count(F.lit(1)).alias("total"))
-            .select(F.col("n").cast("int"), "distinct", "total"))
+    counts = cleaning.ngrams(clean, sizes).groupBy("n").agg(
+        F.approx_count_distinct("gram", DISTINCT_RSD).alias("distinct"), F.count(F.lit(1)).alias("total"))
+    every_size = clean.sparkSession.createDataFrame([(n,) for n in sizes], "n int")
+    return every_size.join(counts, "n", "left").fillna(0, ["distinct", "total"])
 
 
 def approx_frequent_terms(clean: DataFrame, support: float = 0.001) -> DataFrame:

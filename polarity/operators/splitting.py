@@ -27,14 +27,21 @@ def test_quotas(rows: DataFrame, test_share: float = DEFAULT_TEST_SHARE,
     and the classes with the largest remainders (ties by lower label) get one
     more until T is reached.  Computed on the K-row count table.
     """
-    counts = class_counts(rows, n_classes)
+    return quotas(class_counts(rows, n_classes), test_share)
+
+
+def quotas(counts: DataFrame, test_share: float = DEFAULT_TEST_SHARE) -> DataFrame:
+    """``test_quotas`` from a table of (label, count)."""
     everyone = Window.partitionBy(F.lit(0))
     n = F.sum("count").over(everyone)
     t = F.ceil(F.lit(test_share) * n).cast("long")
     with_t = counts.withColumn("_n", n).withColumn("_t", t)
     safe_n = F.when(F.col("_n") == 0, F.lit(1)).otherwise(F.col("_n"))
-    with_t = (with_t.withColumn("_base", F.floor(F.col("_t") * F.col("count") / safe_n).cast("long"))
-              .withColumn("_rem", (F.col("_t") * F.col("count")) % safe_n))
+    # The product of two row counts can exceed a long.
+    with_t = (with_t.withColumn("_n", safe_n)
+              .withColumn("_tc", F.col("_t").cast("decimal(19,0)") * F.col("count").cast("decimal(19,0)"))
+              .withColumn("_base", F.expr("_tc div _n"))
+              .withColumn("_rem", F.expr("_tc % _n")))
     with_t = with_t.withColumn("_left", F.col("_t") - F.sum("_base").over(everyone))
     order = Window.partitionBy(F.lit(0)).orderBy(F.col("_rem").desc(), F.col("label"))
     with_t = with_t.withColumn("_rank", F.row_number().over(order))

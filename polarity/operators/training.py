@@ -344,6 +344,8 @@ def lbfgs_fit(features: DataFrame, rows: DataFrame, vocab: DataFrame,
                             regParam=settings.l2, elasticNetParam=0.0, standardization=False,
                             fitIntercept=True, maxIter=max_iter, tol=tol)
     model = lr.fit(data)
+    if model.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"the solver did not converge in {max_iter} iterations")
     coef = model.coefficientMatrix.toArray()
     intercept = model.interceptVector.toArray()
     by_idx = spark.createDataFrame(

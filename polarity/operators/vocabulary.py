@@ -48,7 +48,7 @@ def term_vocabulary(clean: DataFrame, min_freq: int = DEFAULT_MIN_FREQ, key: str
     """(term, idx, term_count, doc_freq): stems seen at least ``min_freq`` times."""
     stats = _term_stats(term_occurrences(clean, key), key).where(F.col("term_count") >= min_freq)
     indexed = consecutive_index(stats, "first_doc", [F.col("first_doc"), F.col("first_pos")])
-    return indexed.select("term", "idx", "term_count", "doc_freq")
+    return indexed.select("term", F.col("idx").cast("int"), "term_count", "doc_freq")
 
 
 def document_count(docs: DataFrame):
@@ -80,4 +80,4 @@ def ngram_vocabulary(clean: DataFrame, sizes: Sequence[int] = (1, 2), min_freq:
              .withColumn("size_order", size_order.cast("int")))
     indexed = consecutive_index(stats, "first_doc", [F.col("first_doc"), F.col("first_pos")],
                                 leading="size_order")
-    return indexed.select("term", F.col("n").cast("int").alias("n"), "idx", "term_count")
+    return indexed.select("term", F.col("n").cast("int").alias("n"), F.col("idx").cast("int"), "term_count")

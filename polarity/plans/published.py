@@ -121,18 +121,24 @@ def _tfidf_explanations(s: Scored) -> DataFrame:
     return explain.word_contributions(s.features)
 
 
+def explained_corpus(spark: SparkSession, data_dir: str) -> Scored:
+    """The corpus under the latest TF-IDF model, the only kind with explanations."""
+    models_df, terms_df = latest_pair(spark, data_dir)
+    return score_corpus(spark, data_dir, models_df.where(F.col("kind") == "tfidf"), terms_df)
+
+
 def word_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = score_corpus(spark, data_dir)
+    s = explained_corpus(spark, data_dir)
     return _tfidf_explanations(s).select("doc_id", "word", "scores")
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = score_corpus(spark, data_dir)
+    s = explained_corpus(spark, data_dir)
     return explain.top_words(_tfidf_explanations(s)).select("doc_id", "rank", "word", "scores")
 
 
 def relative_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = score_corpus(spark, data_dir)
+    s = explained_corpus(spark, data_dir)
     top = explain.top_words(_tfidf_explanations(s))
     return explain.relative_influence(top).select("doc_id", "rank", "word", "class", "sign", "pct")
 
@@ -167,6 +173,11 @@ def score_documents(spark: SparkSession, data_dir: str, skip_blank: bool = False
     return scored.join(blank.select("doc_id"), "doc_id", "left_anti")
 
 
+def score_with_saved_models(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """``score_documents`` with the model pair saved in ``folder``."""
+    return score_pairs(score_corpus(spark, data_dir, *model_source.load_model_pair(spark, folder)))
+
+
 def top_model_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.top_model_terms(model_source.models(spark, data_dir),
                                       model_source.model_terms(spark, data_dir))
@@ -186,7 +197,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, folder: str | None = Non
     folder = folder or work_dir(spark, "saved-models")
     latest, terms = latest_pair(spark, data_dir)
     model_source.save_model_pair(spark, latest, terms, folder)
-    saved_models, saved_terms, _ = model_source.load_model_pair(spark, folder)
+    saved_models, saved_terms = model_source.load_model_pair(spark, folder)
     s = score_corpus(spark, data_dir, saved_models, saved_terms)
     return s.predictions.select("doc_id", "kind", "pred", "proba")
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from polarity.operators import classes, cleaning, features, splitting, training, vocabulary
 from polarity.operators.joins import sized_lookup
 from polarity.operators.training import BIAS, SoftmaxSettings
+from polarity.plans.published import score_with_saved_models
 from polarity.session import cut_lineage, work_dir
 from polarity.sources import models as model_source
 from polarity.sources import phrases, versioned
@@ -111,6 +112,10 @@ def gradient_step(spark: SparkSession, data_dir: str, lr: float = 0.3, l2: float
 
 # --- the training pipeline ------------------------------------------------------------
 
+class NothingToTrainOn(ValueError):
+    """The selected rows have no label, or no term that is frequent enough."""
+
+
 @dataclass
 class TrainRun:
     report: DataFrame          # (model, split, rows, accuracy)
@@ -142,7 +147,7 @@ def run_training(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                        labels.collapse(F.col("rating")).alias("label")))
     n_rows = selected.count()
     if n_rows == 0:
-        raise ValueError("no labelled row among the selected corpus rows")
+        raise NothingToTrainOn("no labelled row among the selected corpus rows")
     rows = selected.select("doc_id", "label")
     classes.class_distribution(rows).coalesce(1).write.parquet(os.path.join(out_dir, "class_distribution"))
 
@@ -155,7 +160,7 @@ def run_training(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     tf_vocab = cut_lineage(vocabulary.tfidf_vocabulary(fit_docs, TFIDF_MIN_FREQ))
     ng_vocab = cut_lineage(vocabulary.ngram_vocabulary(fit_docs, NGRAM_SIZES, NGRAM_MIN_FREQ))
     if tf_vocab.count() == 0 or ng_vocab.count() == 0:
-        raise ValueError("no vocabulary term reaches the frequency threshold")
+        raise NothingToTrainOn("no vocabulary term reaches the frequency threshold")
     tf_feats = cut_lineage(features.tfidf_features(clean, sized_lookup(tf_vocab)))
     ng_feats = cut_lineage(features.ngram_count_features(clean, sized_lookup(ng_vocab), NGRAM_SIZES))
     n_docs = vocabulary.document_count(clean)
@@ -231,6 +236,38 @@ def head_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("run_id", "label", "count", pct.alias("pct"))
 
 
+def _run_requests(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, list[str]]:
+    """Train for every accepted request, in requested_at order: the requests, and the folders of the runs.
+
+    Each run's folder below ``out_dir/runs`` is named by its run_id.  A
+    request that leaves nothing to train on has none, and the others go on.
+    """
+    accepted = cut_lineage(train_request_settings(spark, data_dir).where("accepted"))
+    raw = cut_lineage(phrases.raw_phrases(spark, data_dir))
+    folders = []
+    for i, r in enumerate(accepted.orderBy("requested_at", "run_id").collect(), start=1):
+        folder = os.path.join(out_dir, "runs", str(r["run_id"]))
+        try:
+            run_training(spark, data_dir, folder, n_samples=r["n_samples"], epochs=r["epoch"], lr=r["lr"],
+                         model_ids=(2 * i - 1, 2 * i), version=i, published_at=r["requested_at"], raw=raw)
+        except NothingToTrainOn:
+            continue
+        folders.append(folder)
+    return accepted, folders
+
+
+def _of_all_runs(spark: SparkSession, folders: list[str], table: str, schema: str) -> DataFrame:
+    """One table of all runs, with the run_id that each folder is named by."""
+    if not folders:
+        return spark.createDataFrame([], "run_id long, " + schema)
+    run_id = F.regexp_extract("_metadata.file_path", f"/runs/(-?[0-9]+)/{table}/", 1).cast("long")
+    return spark.read.schema(schema).parquet(*[os.path.join(f, table) for f in folders]).select(
+        run_id.alias("run_id"), "*")
+
+
+REPORT_SCHEMA = "model string, split string, rows long, accuracy double"
+
+
 def train_request_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the training pipeline for every accepted request, in requested_at order.
 
@@ -239,27 +276,46 @@ def train_request_runs(spark: SparkSession, data_dir: str, out_dir: str | None =
     as publication time; the result is the accuracy report of every run.
     """
     out_dir = out_dir or work_dir(spark, "train-runs")
-    reqs = (train_request_settings(spark, data_dir).where("accepted")
-            .orderBy("requested_at", "run_id").collect())
-    raw = cut_lineage(phrases.raw_phrases(spark, data_dir))
-    reports = []
-    for i, r in enumerate(reqs, start=1):
-        run = run_training(spark, data_dir, os.path.join(out_dir, "runs", str(r["run_id"])),
-                           n_samples=r["n_samples"], epochs=r["epoch"], lr=r["lr"],
-                           model_ids=(2 * i - 1, 2 * i), version=i, published_at=r["requested_at"], raw=raw)
-        reports.append(run.report.select(F.lit(r["run_id"]).cast("long").alias("run_id"), "*"))
-    schema = "run_id long, model string, split string, rows long, accuracy double"
-    if not reports:
-        return spark.createDataFrame([], schema)
-    out = reports[0]
-    for rep in reports[1:]:
-        out = out.unionByName(rep)
-    runs = [os.path.join(out_dir, "runs", str(r["run_id"])) for r in reqs]
-    versioned.replace(spark.read.parquet(*[os.path.join(p, "models") for p in runs]).coalesce(1),
-                      os.path.join(out_dir, "models"))
-    versioned.replace(spark.read.parquet(*[os.path.join(p, "model_terms") for p in runs]),
-                      os.path.join(out_dir, "model_terms"))
-    return versioned.replace(out.coalesce(1), os.path.join(out_dir, "metrics"))
+    _, folders = _run_requests(spark, data_dir, out_dir)
+    for table in ("models", "model_terms") if folders else ():
+        versioned.replace(spark.read.parquet(*[os.path.join(f, table) for f in folders]), os.path.join(out_dir, table))
+    return versioned.replace(_of_all_runs(spark, folders, "report", REPORT_SCHEMA).coalesce(1),
+                             os.path.join(out_dir, "metrics"))
+
+
+def train_run_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Class counts, loss per epoch and accuracies of every accepted request's run, per model.
+
+    A request that leaves nothing to train on has the status ``error``.
+    """
+    out_dir = out_dir or work_dir(spark, "train-metrics")
+    accepted, folders = _run_requests(spark, data_dir, out_dir)
+    classes_of_run = head_class_distribution(spark, data_dir).groupBy("run_id").agg(
+        F.array_sort(F.collect_list(F.struct("label", "count", "pct"))).alias("c"))
+    losses = (_of_all_runs(spark, folders, "loss_history", "model string, epoch int, loss double")
+              .groupBy("run_id", "model").agg(F.array_sort(F.collect_list(F.struct("epoch", "loss"))).alias("l")))
+    accuracies = _of_all_runs(spark, folders, "report", REPORT_SCHEMA).groupBy("run_id", "model").agg(*[
+        F.max(F.when(F.col("split") == part, F.col("accuracy"))).alias(f"{part}_accuracy") for part in ("train", "test")])
+    models = F.explode(F.array(*[F.lit(kind) for kind in model_source.KINDS])).alias("model")
+    metrics = (accepted.select("run_id", models).join(classes_of_run, "run_id", "left")
+               .join(losses, ["run_id", "model"], "left").join(accuracies, ["run_id", "model"], "left"))
+    return versioned.replace(metrics.select(
+        "run_id", "model", F.when(F.col("l").isNull(), "error").otherwise("done").alias("status"),
+        F.col("c.count").alias("class_counts"), F.col("c.pct").alias("class_pct"), F.col("l.loss").alias("losses"),
+        "train_accuracy", "test_accuracy").coalesce(1), os.path.join(out_dir, "metrics"))
+
+
+def saved_model_scoring(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Score the corpus with the model pair saved in ``folder``, which need not be published.
+
+    Without a folder, a pair is trained on the whole corpus and saved first.
+    """
+    if folder is None:
+        run = run_training(spark, data_dir, n_samples=None)
+        folder = work_dir(spark, "saved-models")
+        trained = [spark.read.parquet(os.path.join(run.out_dir, name)) for name in ("models", "model_terms")]
+        model_source.save_model_pair(spark, *trained, folder)
+    return score_with_saved_models(spark, data_dir, folder)
 
 
 def retrain_and_rescore(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -13,8 +13,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage or write intermediate tables put them below this
     folder, which on a cluster must be shared storage visible to every
-    executor.  The setting is read from the session; when it is unset (a local
-    run, a test) a fresh folder under the system temp dir is configured.
+    executor.  The setting is read from the session; when it is unset, a local
+    run gets a fresh folder under the system temp dir, and a cluster an error.
     """
     jsc = spark.sparkContext._jsc
     current = jsc.sc().getCheckpointDir()
@@ -24,6 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf_dir:
         spark.sparkContext.setCheckpointDir(conf_dir)
         return jsc.sc().getCheckpointDir().get()
+    if not jsc.sc().isLocal():
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     import tempfile
 
     local = tempfile.mkdtemp(prefix="polarity-ckpt-")
@@ -52,10 +54,28 @@ def bucketed_table(df: DataFrame, key: str, name: str, buckets: int | None = Non
 
     Unlike a checkpoint, a bucketed table tells later plans how its rows are
     partitioned, so joins and aggregations on ``key`` run without a shuffle.
+    ``release_tables`` removes it.
     """
     spark = df.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = f"{name}_{uuid.uuid4().hex[:12]}"
-    (df.write.bucketBy(buckets, key).sortBy(key)
-     .option("path", work_dir(spark, table)).saveAsTable(table))
+    path = work_dir(spark, table)
+    df.write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
+    _written[table] = path
     return spark.table(table)
+
+
+#: Tables that this process wrote with ``bucketed_table`` and their folders.
+_written: dict[str, str] = {}
+
+
+def release_tables(spark: SparkSession) -> None:
+    """Drop the intermediate tables that this process wrote, and their files.
+
+    Call it once the results that were computed from them are stored.
+    """
+    while _written:
+        table, path = _written.popitem()
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

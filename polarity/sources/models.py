@@ -78,6 +78,17 @@ SETTINGS_FILE = "settings.json"
 COMMITS = "_commits"
 
 
+def cleaning_settings() -> dict:
+    """How texts are cleaned before they are scored; a saved pair works with these settings only."""
+    return {
+        "stop_words": list(text.STOP_WORDS),
+        "keep_words": list(text.SENTIMENT_KEEP_WORDS),
+        "delete_pattern": text.DELETE_PATTERN,
+        "token_pattern": text.TOKEN_PATTERN,
+        "stemmer": "porter-1980 with the common extensions",
+    }
+
+
 def save_model_pair(spark: SparkSession, models_df: DataFrame, terms_df: DataFrame, folder: str) -> str:
     """Write models, their terms and the cleaning settings as a new save.
 
@@ -91,27 +102,25 @@ def save_model_pair(spark: SparkSession, models_df: DataFrame, terms_df: DataFra
     ids = models_df.select("model_id")
     models_df.select(*MODEL_COLUMNS).coalesce(1).write.parquet(os.path.join(target, "models"))
     terms_df.join(F.broadcast(ids), "model_id").write.parquet(os.path.join(target, "model_terms"))
-    settings = {
-        "stop_words": list(text.STOP_WORDS),
-        "keep_words": list(text.SENTIMENT_KEEP_WORDS),
-        "delete_pattern": text.DELETE_PATTERN,
-        "token_pattern": text.TOKEN_PATTERN,
-        "stemmer": "porter-1980 with the common extensions",
-    }
-    files.create_new(spark, os.path.join(target, SETTINGS_FILE), json.dumps(settings, sort_keys=True))
+    files.create_new(spark, os.path.join(target, SETTINGS_FILE), json.dumps(cleaning_settings(), sort_keys=True))
     files.create_new(spark, os.path.join(folder, COMMITS, save_id), save_id)
     return target
 
 
-def load_model_pair(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, dict]:
-    """Read the newest committed save: (models, model_terms, settings).
+def load_model_pair(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Read the newest committed save: (models, model_terms).
 
-    Raises ``FileNotFoundError`` when the folder holds no committed save.
+    Raises ``FileNotFoundError`` when the folder holds no complete save, and
+    ``ValueError`` when its texts were cleaned in another way than here.
     """
     saves = files.written_names(spark, os.path.join(folder, COMMITS))
     if not saves:
         raise FileNotFoundError(f"no saved model in {folder}")
     target = os.path.join(folder, max(saves))
-    settings = json.loads(files.read_text(spark, os.path.join(target, SETTINGS_FILE)))
+    settings = files.read_text(spark, os.path.join(target, SETTINGS_FILE))
+    if not settings:
+        raise FileNotFoundError(f"incomplete saved model in {target}")
+    if json.loads(settings) != cleaning_settings():
+        raise ValueError(f"the models in {target} were trained on texts cleaned with other settings")
     return (spark.read.parquet(os.path.join(target, "models")),
-            spark.read.parquet(os.path.join(target, "model_terms")), settings)
+            spark.read.parquet(os.path.join(target, "model_terms")))

@@ -92,7 +92,9 @@ def head_rows(raw: DataFrame, n_samples: int | None = DEFAULT_N_SAMPLES) -> Data
     rows = distinct_phrases(raw.select("phrase_id", "phrase", "sentiment"))
     rows = rows.select(F.col("phrase_id").alias("doc_id"), F.col("phrase").alias("text"),
                        F.col("sentiment").alias("rating"))
-    return rows if n_samples is None else first_n_by(rows, "doc_id", n_samples)
+    if n_samples is None:
+        return rows
+    return first_n_by(rows, "doc_id", n_samples, keys=raw.select(F.col("phrase_id").alias("doc_id")).distinct())
 
 
 def ingest_report(raw: DataFrame) -> DataFrame:
