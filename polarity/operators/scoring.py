@@ -56,7 +56,8 @@ def model_features(clean: DataFrame, assignment: DataFrame | None, models_df: Da
     counts = exploded.groupBy(key, "model_id", "term").agg(
         F.count(F.lit(1)).alias("count"), F.max("length").alias("length"),
         F.first("kind").alias("kind"), F.first("binary").alias("binary"))
-    terms = sized_lookup(terms_df.select("model_id", "term", "idf", "weights"))
+    # A TF-IDF term stored without an IDF is known but weighs nothing.
+    terms = sized_lookup(terms_df.select("model_id", "term", F.coalesce("idf", F.lit(0.0)).alias("idf"), "weights"))
     known = counts.join(terms, ["model_id", "term"])
     raw = (F.when(F.col("kind") == "tfidf",
                   F.col("count") / F.greatest(F.col("length"), F.lit(1)) * F.col("idf"))
