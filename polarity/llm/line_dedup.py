@@ -2,12 +2,13 @@
 
 Menus, notices and slogans recur across a site while its articles do not.  A
 line is boilerplate on a site when the share of the site's pages that contain
-it exceeds a ratio.
+it exceeds a ratio and these pages differ otherwise.  The lines of an article
+that a site holds in many copies stay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polarity.operators.joins import sized_lookup
@@ -19,6 +20,22 @@ MAX_SHARE = 0.01
 #: A line on fewer pages is kept, whatever their share of a small site.
 MIN_PAGES = 5
 
+#: Of the different texts with a boilerplate line, more than this share and
+#: number are unlike one another.  Texts that have four fifths of their content
+#: in common have up to a ninth each to themselves, which can make them differ.
+UNLIKE_SHARE, UNLIKE_TEXTS = 0.125, 2
+
+
+def likeness(text: Column) -> Column:
+    """The smallest hash of three words in a row, which near copies mostly have in common."""
+    def smallest(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 3, F.lit(0)))
+        return F.array_min(F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + n) for n in range(3)))))
+
+    # As an element of an array, the words are split once and not again for each place.
+    words = F.split(F.trim(F.translate(text, "\n\t\r", "   ")), " +")
+    return F.get(F.transform(F.array(words), smallest), F.lit(0))
+
 
 def remove_site_boilerplate(pages: DataFrame, site_column: str = "source", text_column: str = "text",
                             max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -26,7 +43,8 @@ def remove_site_boilerplate(pages: DataFrame, site_column: str = "source", text_
 
     Two columns follow: ``lines_before`` and ``lines_removed``.  Lines are
     compared without surrounding white space; blank lines always stay.  A page
-    counts a line once however often it holds it.  A null text stays null with
+    counts a line once however often it holds it.  Lines that only copies or near
+    copies of one text share are not boilerplate.  A null text stays null with
     zero lines; pages without a site share one.  A page made of boilerplate only
     keeps its row with an empty text.
     """
@@ -36,10 +54,17 @@ def remove_site_boilerplate(pages: DataFrame, site_column: str = "source", text_
     def key(line):
         return F.xxhash64(F.trim(F.translate(line, "\t\r", "  ")))
 
-    # One row per page and distinct line, counted per task before the shuffle.
-    counts = (pages.select(site.alias("site"), F.explode(F.array_distinct(F.transform(lines, key))).alias("line"))
-              .groupBy("site", "line").agg(F.count("*").alias("pages"))
-              .filter((F.col("pages") >= min_pages) & (F.col("line") != F.xxhash64(F.lit("")))))
+    # Equal texts are one row from here on, so that a large group of copies costs little.
+    texts = (pages.select(site.alias("site"), F.xxhash64(text).alias("content"), likeness(text).alias("likeness"),
+                          F.array_distinct(F.transform(lines, key)).alias("lines"))
+             .groupBy("site", "content", "likeness", "lines").agg(F.count("*").alias("copies")))
+    # A line that most pages have is counted by many tasks, as they differ in likeness.
+    counts = (texts.select("site", "likeness", "copies", F.explode("lines").alias("line"))
+              .groupBy("site", "line", "likeness").agg(F.sum("copies").alias("pages"), F.count("*").alias("texts"))
+              .groupBy("site", "line")
+              .agg(F.sum("pages").alias("pages"), F.sum("texts").alias("texts"), F.count("*").alias("unlike"))
+              .filter((F.col("pages") >= min_pages) & (F.col("line") != F.xxhash64(F.lit(""))))
+              .filter(F.col("unlike") > UNLIKE_TEXTS + UNLIKE_SHARE * F.col("texts")))
     totals = pages.groupBy(site.alias("of_site")).agg(F.count("*").alias("total"))
     # A site has at most (lines per page / max_share) such lines.
     frequent = (counts.join(totals, F.col("site").eqNullSafe(F.col("of_site")))

@@ -31,3 +31,22 @@ def test_stages_take_effect(spark, scratch):
     assert ids[2] - ids[3] == {1000, 1001, 1002} & ids[2]
     packed = corpus_pipeline.run(spark, scratch)
     assert {row.doc_id for row in packed.select("doc_id").distinct().collect()} == ids[3]
+
+
+def test_one_of_many_copies_stays_with_its_text(spark, scratch):
+    rng = random.Random(8)
+    words = [a + b for a in ("ba", "lo", "mi", "ter", "on") for b in ("ka", "su", "ro", "ne", "ti")]
+    texts = ["\n".join(" ".join(rng.choices(words, k=12)) for _ in range(5)) for _ in range(201)]
+    toxic = {i for i in range(200) if i % 4 == 0}
+    rows = [(i, text + " zgrukka" * (i in toxic), "en", "site", 0) for i, text in enumerate(texts)]
+    rows += [(1000 + i, texts[200], "en", "site", 0) for i in range(99)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
+        f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, int(i in toxic)) for i in range(200)], "doc_id long, toxic int").write.parquet(
+        f"{scratch}/labels.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch)
+    assert [(r.doc_id, r.text) for r in docs.filter("doc_id >= 200").collect()] == [(200, texts[200])]
+    packed = corpus_pipeline.run(spark, scratch)
+    assert [r.doc_id for r in packed.filter("doc_id >= 200").select("doc_id").distinct().collect()] == [200]

@@ -38,6 +38,23 @@ def test_small_sites_keep_their_lines(spark):
     assert {r.text for r in found.collect()} == {"Same\nOther"}
 
 
+def test_copies_keep_their_text_but_not_the_menu(spark):
+    rng = random.Random(3)
+
+    def article():
+        return [" ".join(f"w{rng.randrange(5000)}" for _ in range(15)) for _ in range(8)]
+
+    story, other = article(), article()
+    texts = [["Menu", *article()] for _ in range(200)] + [["Menu", *story]] * 60
+    for i in range(60):
+        changed = list(other)
+        changed[i % 8] = changed[i % 8].replace(" ", f" new{i} ", 1)
+        texts.append(["Menu", *changed])
+    rows = [(i, "a", "\n".join(text), None, None, None) for i, text in enumerate(texts)]
+    found = remove_site_boilerplate(spark.createDataFrame(rows, SCHEMA))
+    assert {r.doc_id: r.text for r in found.collect()} == {i: "\n".join(text[1:]) for i, text in enumerate(texts)}
+
+
 def test_main_path_runs_no_python(spark):
     plan = remove_site_boilerplate(spark.createDataFrame([(1, "a", "b", "c", 1, 1)], SCHEMA).filter("site = 1"))
     text = plan._jdf.queryExecution().executedPlan().toString()
