@@ -10,6 +10,7 @@ article as well.
 from __future__ import annotations
 
 import html
+import itertools
 import math
 import re
 from collections.abc import Iterator
@@ -146,7 +147,7 @@ def measure(root: Element) -> list[Element]:
 
 
 def main_element(order: list[Element]) -> Element | None:
-    """The subtree that holds the article; ``None`` for a page without text."""
+    """The subtree that holds the article, menus in it marked as skipped; ``None`` for a page without text."""
     order = [element for element in order if element.chars]
     if not order:
         return None
@@ -157,14 +158,16 @@ def main_element(order: list[Element]) -> Element | None:
     named = next((element for element in path if element.name in ARTICLE), None)
     if named is not None:
         return named
-    # Take in what stands beside the best subtree while it is as dense as the path.
+    # Take in what is as dense as the path, however many wrappers stand between.
     threshold = min(element.density for element in path)
-    for element in path[1:]:
-        beside = [x for x in element.content if isinstance(x, Element) and not x.skipped and x.chars and x is not best]
-        if not any(x.density >= threshold for x in beside):
-            break
-        best = element
-    return best
+    beside = [[x for x in above.content if isinstance(x, Element) and not x.skipped and x.chars and x is not below]
+              for below, above in itertools.pairwise(path)]
+    top = max((i for i, near in enumerate(beside, 1) if any(x.density >= threshold for x in near)), default=0)
+    for element in itertools.chain(*beside[:top]):
+        # Lists of links that come along with a wider subtree are menus.
+        if element.density < threshold and 2 * element.link_chars > element.chars:
+            element.skipped = True
+    return path[top]
 
 
 def blocks(element: Element) -> list[str]:

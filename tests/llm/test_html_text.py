@@ -20,6 +20,15 @@ def test_density_finds_unnamed_articles():
     assert extract(page) == LINES
 
 
+def test_wrapped_sections_belong_together():
+    def wrapped(text):
+        return f"<div><div class='wrap'><div class='section'>{text}</div></div></div>"
+
+    more = "<p>Another section goes on with the story, in as many words.</p>" * 4
+    page = f"<body><div>{MENU}</div>{wrapped(STORY)}{wrapped(more)}<div>{MENU}</div></body>"
+    assert extract(page) == LINES + "\nAnother section goes on with the story, in as many words." * 4
+
+
 def test_missing_end_tags_and_breaks():
     assert extract("<article><p><b>one<br>two<p>three &lt;b&gt; &#233;</article>") == "one two\nthree <b> é"
     assert extract("<article><p>a<table><tr><td>b<td>c</table><p>d") == "a\nb\nc\nd"
