@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from polarity.llm import (
     byte_bpe,
     exact_dedup,
+    filter_audit,
     html_text,
     license_scan,
     line_dedup,
     ngram_join,
     packing,
+    phrase_index,
+    token_alignment,
     top_k,
     toxicity,
     warc,
@@ -111,3 +114,23 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     archives = warc.write_archives(pages, work_dir(spark, "archives"))
     return warc.read_archives(archives).drop("payload", "url")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove per language, in each order and step."""
+    return filter_audit.filter_interactions(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of every document that belong to ten-word phrases of benchmark items."""
+    found = phrase_index.find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    as_text = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(as_text, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+                        F.size("near_item_ids").cast("long").alias("n_near_items"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level tokens of every document correspond to its SentencePiece tokens."""
+    return token_alignment.correspondence(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                          tokenizer_file("piece_bpe_32k.model"))
