@@ -22,7 +22,7 @@ from polarity.session import cut_lineage, work_dir
 #: Words in a phrase; an item with fewer is one phrase.
 PHRASE_WORDS = 10
 #: The rarest words of a phrase, from which it is looked up.
-RARE_WORDS = 3
+RARE_WORDS = 2
 #: How far words of a near match may have moved against each other.
 SLOP = 5
 
@@ -124,11 +124,12 @@ def find_items(documents: DataFrame, items: DataFrame, id_column: str = "doc_id"
               .select(*DOCUMENT, "item", "diagonal", F.explode(F.expr("sequence(begin, stop - 1)")).alias("place")).distinct()
               .join(sized_lookup(of_items), ["item", "place"])
               .withColumn("position", F.col("diagonal") + F.col("place")))
-    postings = index.select(*[F.col(c).alias(f"of_{c}") for c in [*DOCUMENT, "position", "term"]]).filter("of_term >= 0").distinct()
+    postings = index.select(*[F.col(c).alias(f"of_{c}") for c in [*DOCUMENT, "position", "term"]]).filter("of_term >= 0")
     same = F.col("id").eqNullSafe(F.col("of_id"))
     for column in ("content", "position", "term"):
         same &= F.col(column) == F.col(f"of_{column}")
-    standing = sized_lookup(cut_lineage(places)).join(postings, same)
+    # Repeated rows of the documents have the same postings more than once.
+    standing = sized_lookup(cut_lineage(places)).join(postings, same).select(places.columns).distinct()
     copy = Window.partitionBy(*DOCUMENT, "item", "diagonal")
     runs = standing.withColumn("run", F.col("place") - F.row_number().over(copy.orderBy("place")))
     run = Window.partitionBy(*DOCUMENT, "item", "diagonal", "run")

@@ -247,6 +247,6 @@ def correspondence(texts: DataFrame, first_file: str, second_file: str, id_colum
     counts = cut_lineage(link_counts(links, len(piece_tokenizer(second_file)[1])))
     sums = (lookup_join(links, counts, "link", "times", broadcast_rows).groupBy("row")
             .agg(F.sum("best").alias("n_best"), F.sum("times").alias("count_sum")))
-    return rows.join(sums, "row", "left").select(
-        id_column, "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"),
-        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")], "groups_sha256")
+    texts = rows.withColumn("n_links", F.size("links").cast("long")).drop("links")
+    return texts.join(sums, "row", "left").select(
+        id_column, "n_a", "n_b", "n_groups", "n_links", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")], "groups_sha256")
