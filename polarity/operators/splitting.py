@@ -1,19 +1,23 @@
 """Reproducible train/test splits and per-epoch mini-batches.
 
-Both rank rows by a seeded 64-bit hash of their id, so the outcome depends
-only on the seed and the set of rows, never on partitioning or file order.
-Ranks come from ``ordering.consecutive_index``: a class or an epoch that
-holds most of the rows is still ranked by many tasks.
+The outcome depends only on the seed and the set of rows, never on partitioning
+or file order.  The split ranks rows by a seeded 64-bit hash of their id; batches
+number them once and permute the numbers in each epoch.  Both counts come from
+``ordering.consecutive_index``, so a class with most of the rows is still ranked by
+many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from polarity.functions import labels
 from polarity.operators.classes import class_counts
 from polarity.operators.ordering import consecutive_index
+from polarity.session import cut_lineage
 
 DEFAULT_TEST_SHARE = 0.2
 DEFAULT_SEED = 42
@@ -71,17 +75,51 @@ def split_class_balance(rows: DataFrame, test_share: float = DEFAULT_TEST_SHARE,
     ).select("r.split", "r.label", F.col("r.count").cast("long").alias("count"))
 
 
+def shuffled_position(number: Column, n_rows: int, seed: int, epoch: Column) -> Column:
+    """Where row ``number`` (0 to n_rows - 1) stands in the order of an epoch.
+
+    A keyed permutation, so no row has to know about the others: a Feistel
+    network over (number div width, number mod width), whose halves take turns in
+    being moved by a hash of the other.  The rectangle of both halves has a few
+    places more than there are rows.  A row that lands on one of these moves on
+    until it is back among the rows, which keeps the positions distinct.
+    """
+    height = max(1, math.isqrt(n_rows))
+    width = max(1, -(-n_rows // height))
+
+    def permuted(x: Column) -> Column:
+        high, low = F.floor(x / width), x % width
+        for turn in range(0, 4, 2):
+            high = (high + F.pmod(F.xxhash64(F.lit(seed), epoch, F.lit(turn), low), F.lit(height))) % height
+            low = (low + F.pmod(F.xxhash64(F.lit(seed), epoch, F.lit(turn + 1), high), F.lit(width))) % width
+        return high * width + low
+
+    position = permuted(number.cast("long"))
+    # There are fewer surplus places than the height, which is small beside the
+    # number of rows: beyond 1,600 rows, 40 moves in a row end outside with a chance below 1e-60.
+    surplus = height * width - n_rows
+    if not surplus:
+        return position
+    moves = F.sequence(F.lit(1), F.lit(min(surplus, 40)))
+    return F.when(position < n_rows, position).otherwise(
+        F.aggregate(moves, position, lambda at, _: F.when(at < n_rows, at).otherwise(permuted(at))))
+
+
+def numbered_rows(rows: DataFrame) -> DataFrame:
+    """``(doc_id, number)``: the rows counted from 0, once for all epochs."""
+    return consecutive_index(rows.select("doc_id"), "doc_id", [F.col("doc_id")], out="number")
+
+
 def epoch_batches(rows: DataFrame, epochs: int = 20, batch_size: int = 256, seed: int = DEFAULT_SEED) -> DataFrame:
-    """(epoch, batch, doc_id): a fresh hash order per epoch, cut into batches.
+    """(epoch, batch, doc_id): a fresh order per epoch, cut into batches.
 
     Batches 0..ceil(N/batch_size)-2 hold exactly ``batch_size`` rows; the last
-    holds the rest.
+    holds the rest.  Rows are numbered once; each epoch then works out their
+    positions in place.
     """
     if epochs < 1 or batch_size < 1:
         raise ValueError("epochs and batch_size must be positive")
-    per_epoch = rows.select("doc_id", F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"))
-    keyed = per_epoch.withColumn("_h", F.xxhash64(F.lit(seed), F.col("epoch"), F.col("doc_id")))
-    ranked = consecutive_index(keyed, "_h", [F.col("_h"), F.col("doc_id")], out="_r",
-                               leading="epoch", per_leading=True)
-    return ranked.select(F.col("epoch").cast("int"), (F.col("_r") / batch_size).cast("int").alias("batch"),
-                         "doc_id")
+    numbered = cut_lineage(numbered_rows(rows))
+    position = shuffled_position(F.col("number"), numbered.count(), seed, F.col("epoch"))
+    return (numbered.select("doc_id", "number", F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"))
+            .select("epoch", F.floor(position / batch_size).cast("int").alias("batch"), "doc_id"))

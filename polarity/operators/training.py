@@ -15,39 +15,47 @@ Update rule of one step with rate lr:
     w ← (w + lr · g) · (1 - lr · λ)      for every term, seen in B or not
     b ← b + lr · g_bias                   the bias is not shrunk
 
-Three solvers share this model, and each works the same way at every size:
+The solvers share this model:
 
 * ``full_batch_fit``: every row in one batch per epoch; each epoch is one
-  distributed join-aggregate step (deterministic, zero start).
+  distributed step that reads the training table once (deterministic, zero start).
 * ``minibatch_fit``: the mini-batch schedule (batches of ``batch_size``, short
-  last batch, decayed rate).  Whole batches are dealt to groups of bounded size
-  that train side by side for a few epochs; then their weights are averaged and
-  the rows are dealt anew (parallel SGD, Zinkevich et al. 2010).
-* ``lbfgs_fit``: minimises the same objective to convergence with MLlib's
+  last batch, decayed rate), with batches dealt anew in every epoch.  Groups of
+  whole batches train side by side and their weights are averaged after the epoch
+  (parallel SGD, Zinkevich et al. 2010).  Up to ``BATCHES_PER_GROUP`` batches are
+  one group, which trains exactly like a sequential run.
+* ``lbfgs_fit``: minimises the same objective to convergence: with MLlib's
   multinomial logistic regression (``weightCol`` = class weight,
-  ``standardization=False``, ``regParam=λ``).
+  ``standardization=False``, ``regParam=λ``) while its coefficients fit on the
+  driver, and beyond that with ``vector_free_lbfgs``.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from polarity.functions import arrays
 from polarity.operators.classes import class_weights
 from polarity.operators.joins import BROADCAST_ROWS
-from polarity.operators.splitting import epoch_batches
-from polarity.session import bucketed_table, cut_lineage
+from polarity.operators.splitting import numbered_rows, shuffled_position
+from polarity.session import bucketed_table, cut_lineage, work_dir
 
 BIAS = ""
 EPSILON = 1e-15
 # Batches that one group of the mini-batch solver trains on, in one task.
-BATCHES_PER_GROUP = 64
-# Epochs that groups train before their weights are averaged.
-EPOCHS_PER_ROUND = 5
+BATCHES_PER_GROUP = 128
+# Vocabularies up to this size are fitted by MLlib, whose solver keeps all
+# coefficients and about 20 more vectors of that size on the driver.
+DRIVER_TERMS = 1_000_000
+# Steps that vector-free L-BFGS remembers, and where it stops: the largest
+# partial derivative.
+MEMORY = 8
+MAX_SLOPE = 1e-7
 
 
 @dataclass(frozen=True)
@@ -130,6 +138,10 @@ def _lookup(weights: DataFrame, n_terms: int) -> DataFrame:
     return F.broadcast(weights) if n_terms <= BROADCAST_ROWS else weights
 
 
+def _class_sums(values: list[Column]) -> Column:
+    return F.array(*[F.sum(value) for value in values])
+
+
 def _apply_update(weights: DataFrame, grad: DataFrame, lr: float, l2: float) -> DataFrame:
     """w ← (w + lr·g)·(1 - lr·λ) for terms, b ← b + lr·g for the bias."""
     joined = weights.join(grad, "term", "left")
@@ -145,23 +157,25 @@ def batch_gradient(d: DataFrame, weights: DataFrame, n_rows, n_classes: int, n_t
 
     ``loss`` (on the bias row) is Σ cw·-ln(p[y] + ε) over the rows, computed
     from the same probabilities, before any update.
+
+    The table is read once: each entry gets the scores of its document from a
+    window over the document, which the table's buckets hold together, and adds
+    its part to the gradient of its term.
     """
-    # Every document has the bias, so it is added to the sums rather than joined on.
-    bias = weights.where(F.col("term") == BIAS).select("weights").scalar()
-    known = d.where(F.col("term") != BIAS).join(_lookup(weights, n_terms), "term")
-    sums = known.groupBy("doc_id").agg(
-        F.array(*[F.sum(F.col("value") * F.get(F.col("weights"), c)) for c in range(n_classes)]).alias("s"))
-    z = (d.where(F.col("term") == BIAS).select("doc_id", "label", "cw").join(sums, "doc_id", "left")
-         .withColumn("bias", bias).select("doc_id", "label", "cw", arrays.add_arrays(F.col("bias"), F.col("s")).alias("z")))
-    p = arrays.softmax(F.col("z"))
-    resid = F.transform(p, lambda x, i: F.col("cw") * (F.when(i == F.col("label"), F.lit(1.0)).otherwise(0.0) - x))
-    loss = F.col("cw") * -F.log(F.get(p, F.col("label")) + F.lit(EPSILON))
-    per_doc = z.select("doc_id", resid.alias("r"), loss.alias("loss_i"))
-    grad = (d.join(per_doc, "doc_id")
-            .groupBy("term")
-            .agg(F.array(*[F.sum(F.col("value") * F.get(F.col("r"), c)) for c in range(n_classes)]).alias("s"),
-                 F.sum(F.when(F.col("term") == BIAS, F.col("loss_i"))).alias("loss")))
-    return grad.select("term", arrays.scale(F.col("s"), F.lit(1.0) / F.lit(n_rows)).alias("g"), "loss")
+    classes = range(n_classes)
+    document = Window.partitionBy("doc_id")
+    scored = d.join(_lookup(weights, n_terms), "term").select("term", "value", "label", "cw", *[
+        F.sum(F.col("value") * F.get("weights", c)).over(document).alias(f"z{c}") for c in classes])
+    top = F.greatest(*[F.col(f"z{c}") for c in classes])
+    powers = scored.select("term", "value", "label", "cw", *[F.exp(F.col(f"z{c}") - top).alias(f"e{c}") for c in classes])
+    total = sum((F.col(f"e{c}") for c in classes), F.lit(0.0))
+    chances = powers.select("term", "value", "label", "cw", *[(F.col(f"e{c}") / total).alias(f"p{c}") for c in classes])
+    own = F.get(F.array(*[F.col(f"p{c}") for c in classes]), F.col("label"))
+    errors = [F.col("value") * F.col("cw") * ((F.col("label") == c).cast("double") - F.col(f"p{c}")) for c in classes]
+    sums = chances.groupBy("term").agg(
+        _class_sums(errors).alias("s"),
+        F.sum(F.when(F.col("term") == BIAS, F.col("cw") * -F.log(own + F.lit(EPSILON)))).alias("loss"))
+    return sums.select("term", arrays.scale(F.col("s"), F.lit(1.0) / F.lit(n_rows)).alias("g"), "loss")
 
 
 def gradient_step(d: DataFrame, weights: DataFrame, n_rows, settings: SoftmaxSettings,
@@ -209,32 +223,41 @@ GROUP_RESULT = ("term string, moved array<double>, epoch int, loss double, squar
                 "kept double, share double")
 
 
-def _group_trainer(settings: SoftmaxSettings, bias: list[float], first_epoch: int, epochs: int, n_rows: int):
-    """A function that trains one group for ``epochs`` epochs and reports how its weights moved.
+def _group_trainer(settings: SoftmaxSettings, bias: list[float], epochs: range, n_rows: int):
+    """A function that trains one group for ``epochs`` and reports how its weights moved.
 
-    Shrinkage multiplies all weights alike, so it is kept as one factor; a
-    batch then touches only the terms it contains.
+    A document's ``positions`` tell where it stands in each epoch.  Shrinkage
+    multiplies all weights alike, so it is kept as one factor, and a batch touches
+    only the terms it contains.  The factor is worked into the weights before it
+    gets too small to divide by, as a high rate can shrink weights to nothing in
+    one step.
     """
     import numpy as np
     import pandas as pd
 
     k, l2 = settings.n_classes, settings.l2
 
-    def train(key, entries):
+    def train(entries):
+        # Weights may well overflow at high rates; the losses then show it.
+        with np.errstate(all="ignore"):
+            return trained(entries)
+
+    def trained(entries):
         documents = entries[entries["term"] == BIAS].sort_values("doc_id")
         entries = entries[entries["term"] != BIAS]
         entries = entries.iloc[np.argsort(entries["doc_id"].to_numpy(), kind="stable")]
         labels, importance = documents["label"].to_numpy(np.int64), documents["cw"].to_numpy(np.float64)
+        positions = np.stack(documents["positions"].to_numpy())
         begins, ends = (np.searchsorted(entries["doc_id"].to_numpy(), documents["doc_id"].to_numpy(), side)
                         for side in ("left", "right"))
         terms, first, column = np.unique(entries["term"].to_numpy(str), return_index=True, return_inverse=True)
         start = np.stack(entries["weights"].to_numpy()[first]) if len(terms) else np.zeros((0, k))
-        value, unscaled, offset, factor = entries["value"].to_numpy(np.float64), start.copy(), np.array(bias), 1.0
-        share, report = len(documents) / n_rows, []
-        for epoch in range(first_epoch, first_epoch + epochs):
+        value, unscaled, offset = entries["value"].to_numpy(np.float64), start.copy(), np.array(bias)
+        factor, kept, share, report = np.float64(1), np.float64(1), len(documents) / n_rows, []
+        for number, epoch in enumerate(epochs):
             rate, loss = settings.lr * settings.lr_decay ** epoch, 0.0
-            shuffled = np.random.default_rng([settings.seed, epoch, int(key[0])]).permutation(len(documents))
-            for batch in np.split(shuffled, range(settings.batch_size, len(shuffled), settings.batch_size)):
+            order = np.argsort(positions[:, number])
+            for batch in np.split(order, range(settings.batch_size, len(order), settings.batch_size)):
                 lengths = ends[batch] - begins[batch]
                 owner = np.repeat(np.arange(len(batch)), lengths)
                 at = np.arange(len(owner)) + np.repeat(begins[batch] - np.cumsum(lengths) + lengths, lengths)
@@ -251,10 +274,12 @@ def _group_trainer(settings: SoftmaxSettings, bias: list[float], first_epoch: in
                     slope = np.bincount(place, value[at] * error[owner, c], len(touched))
                     unscaled[touched, c] -= rate / factor * slope
                 offset = offset - rate * error.sum(axis=0)
-                factor *= 1 - rate * l2
+                factor, kept = factor * (1 - rate * l2), kept * (1 - rate * l2)
+                if abs(factor) < 1e-6:
+                    unscaled, factor = unscaled * factor, np.float64(1)
             # Squares beyond those that all weights would have had by shrinking alone.
-            report.append((epoch, loss, float(np.sum((factor * unscaled) ** 2) - np.sum((factor * start) ** 2)), factor))
-        moved = [*(share * factor * (unscaled - start)), share * (offset - np.array(bias))]
+            report.append((epoch, loss, float(np.sum((factor * unscaled) ** 2) - np.sum((kept * start) ** 2)), float(kept)))
+        moved = [*(share * (factor * unscaled - kept * start)), share * (offset - np.array(bias))]
         weights = pd.DataFrame({"term": [*terms, BIAS], "moved": moved})
         losses = pd.DataFrame(report, columns=["epoch", "loss", "squares", "kept"]).assign(
             term=None, moved=None, share=share)
@@ -268,34 +293,44 @@ def minibatch_fit(features: DataFrame, rows: DataFrame, terms: DataFrame,
                   batches_per_group: int = BATCHES_PER_GROUP) -> FitResult:
     """Mini-batch gradient descent with the schedule described in the module notes.
 
-    A group holds ``batches_per_group`` whole batches of the epoch that begins
-    the round, so only the last batch of an epoch is short.
+    The batches of an epoch are those of ``splitting.epoch_batches``.  A group
+    holds ``batches_per_group`` of them, so only the last batch is short.
     """
     settings.validate()
     n_rows = rows.count()
     if n_rows == 0:
         raise ValueError("no labelled training rows")
     d = design(features, rows, settings)
+    numbered = cut_lineage(numbered_rows(rows))
     weights = cut_lineage(initial_weights(terms, settings))
     n_terms = weights.count()
+    group_rows = batches_per_group * settings.batch_size
+    # A single group has nothing to average, so it trains all epochs in one go.
+    at_once = settings.epochs if n_rows <= group_rows else 1
     history = []
-    for first_epoch in range(0, settings.epochs, EPOCHS_PER_ROUND):
-        epochs = min(EPOCHS_PER_ROUND, settings.epochs - first_epoch)
+    for first_epoch in range(0, settings.epochs, at_once):
+        epochs = range(first_epoch, first_epoch + at_once)
         before = weights.agg(F.first(F.when(F.col("term") == BIAS, F.col("weights")), ignorenulls=True).alias("bias"),
                              F.sum(F.when(F.col("term") != BIAS, arrays.sum_squares(F.col("weights")))).alias("squares")
                              ).first()
-        dealt = (epoch_batches(rows, 1, settings.batch_size, settings.seed + first_epoch)
-                 .select("doc_id", F.floor(F.col("batch") / batches_per_group).alias("group")))
+        positions = F.transform(F.array(*[F.lit(epoch + 1) for epoch in epochs]),
+                                lambda epoch: shuffled_position(F.col("number"), n_rows, settings.seed, epoch))
+        dealt = numbered.select("doc_id", positions.alias("positions")).withColumn(
+            "group", F.floor(F.get("positions", 0) / group_rows))
         entries = (d.where(F.col("term") != BIAS).join(_lookup(weights, n_terms), "term")
                    .unionByName(d.where(F.col("term") == BIAS), allowMissingColumns=True))
-        train = _group_trainer(settings, list(before["bias"]), first_epoch, epochs, n_rows)
+        train = _group_trainer(settings, list(before["bias"]), epochs, n_rows)
         result = cut_lineage(entries.join(dealt, "doc_id").groupBy("group").applyInPandas(train, GROUP_RESULT))
-        reports = (result.where(F.col("epoch").isNotNull()).groupBy("epoch")
+        # What overflowed is not a number, which pandas hands over as null.
+        overflow = F.lit(math.nan)
+        reports = (result.where(F.col("epoch").isNotNull()).withColumns(
+            {c: F.coalesce(c, overflow) for c in ("loss", "squares", "kept")}).groupBy("epoch")
                    .agg(F.sum("loss").alias("loss"), F.sum(F.col("share") * F.col("kept")).alias("kept"),
-                        F.sum(F.col("share") * (F.col("kept") ** 2 * F.lit(before["squares"] or 0.0) + F.col("squares")))
+                        F.sum(F.col("share") * (F.col("kept") * F.col("kept") * F.lit(before["squares"] or 0.0) + F.col("squares")))
                         .alias("squares")).orderBy("epoch").collect())
         moved = (result.where(F.col("epoch").isNull()).groupBy("term")
-                 .agg(F.array(*[F.sum(F.get(F.col("moved"), c)) for c in range(settings.n_classes)]).alias("moved")))
+                 .agg(F.array(*[F.sum(F.coalesce(F.get("moved", c), overflow)) for c in range(settings.n_classes)])
+                        .alias("moved")))
         kept = F.when(F.col("term") == BIAS, F.lit(1.0)).otherwise(F.lit(reports[-1]["kept"]))
         weights = cut_lineage(weights.join(moved, "term", "left").select(
             "term", arrays.add_arrays(arrays.scale(F.col("weights"), kept), F.col("moved")).alias("weights")))
@@ -304,42 +339,45 @@ def minibatch_fit(features: DataFrame, rows: DataFrame, terms: DataFrame,
     return FitResult(weights, history)
 
 
-def _make_vector_udf(size: int):
-    from pyspark.ml.linalg import Vectors, VectorUDT
-
-    def to_vector(pairs):
-        pairs = pairs or []
-        return Vectors.sparse(size, [int(p[0]) for p in pairs], [float(p[1]) for p in pairs])
-
-    return F.udf(to_vector, VectorUDT())
-
-
 def lbfgs_fit(features: DataFrame, rows: DataFrame, vocab: DataFrame,
-              settings: SoftmaxSettings = SoftmaxSettings(), max_iter: int = 1000,
-              tol: float = 1e-9) -> FitResult:
-    """Minimise the class-weighted, L2-penalised loss with MLlib (L-BFGS).
+              settings: SoftmaxSettings = SoftmaxSettings(), driver_terms: int = DRIVER_TERMS) -> FitResult:
+    """Minimise the class-weighted, L2-penalised loss to convergence.
 
-    ``vocab`` holds (term, idx).  Biases are unique only up to a common shift;
-    MLlib centres them, so they sum to 0.  All K classes must have rows.
+    ``vocab`` holds (term, idx).  Weights are unique; biases are so up to a common
+    shift, and are given with the sum 0.  All K classes must have rows.  A
+    vocabulary of more than ``driver_terms`` terms is fitted without bringing a
+    weight vector to the driver.
     """
-    from pyspark.ml.classification import LogisticRegression
-
     settings.validate()
-    spark = rows.sparkSession
-    cw = row_weights(rows, settings)
-    counts = class_weights(rows, settings.n_classes).collect()
-    if any(r["count"] == 0 for r in counts):
+    if any(r["count"] == 0 for r in class_weights(rows, settings.n_classes).collect()):
         raise ValueError("every class must have training rows for the L-BFGS solver")
     size = vocab.count()
     if size == 0:
         raise ValueError("empty vocabulary")
-    pairs = (features.join(vocab.select("term", "idx"), "term")
-             .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("idx", "value"))).alias("pairs")))
-    data = (rows.select("doc_id", "label").join(F.broadcast(cw), "label")
-            .join(pairs, "doc_id", "left")
-            .select(_make_vector_udf(size)(F.col("pairs")).alias("features"),
-                    F.col("label").cast("double").alias("label"), "cw"))
-    data = cut_lineage(data)
+    fit = mllib_lbfgs if size <= driver_terms else vector_free_lbfgs
+    return fit(features, rows, vocab, settings)
+
+
+def mllib_lbfgs(features: DataFrame, rows: DataFrame, vocab: DataFrame, settings: SoftmaxSettings,
+                max_iter: int = 1000, tol: float = 1e-9) -> FitResult:
+    """``lbfgs_fit`` with MLlib's solver, which keeps all coefficients on the driver."""
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.linalg import VectorUDT
+
+    spark = rows.sparkSession
+    size = vocab.count()
+    entries = (features.join(vocab.select("term", "idx"), "term")
+               .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("idx", "value"))).alias("x")))
+    # MLlib's sparse vectors are stored as these four fields, so rows that are
+    # written as such can be read as vectors.
+    vector = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(size).alias("size"),
+                      F.coalesce("x.idx", F.array().cast("array<int>")).alias("indices"),
+                      F.coalesce("x.value", F.array().cast("array<double>")).alias("values"))
+    path = work_dir(spark, "training-vectors")
+    (rows.select("doc_id", "label").join(F.broadcast(row_weights(rows, settings)), "label").join(entries, "doc_id", "left")
+     .select(vector.alias("features"), F.col("label").cast("double").alias("label"), "cw").write.parquet(path))
+    data = spark.read.schema(StructType([StructField("features", VectorUDT()), StructField("label", DoubleType()),
+                                         StructField("cw", DoubleType())])).parquet(path)
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="cw", family="multinomial",
                             regParam=settings.l2, elasticNetParam=0.0, standardization=False,
                             fitIntercept=True, maxIter=max_iter, tol=tol)
@@ -347,17 +385,106 @@ def lbfgs_fit(features: DataFrame, rows: DataFrame, vocab: DataFrame,
     if model.summary.totalIterations >= max_iter:
         raise RuntimeError(f"the solver did not converge in {max_iter} iterations")
     coef = model.coefficientMatrix.toArray()
-    intercept = model.interceptVector.toArray()
     by_idx = spark.createDataFrame(
         [(i, [float(x) for x in coef[:, i]]) for i in range(coef.shape[1])], "idx int, weights array<double>")
-    weights = (vocab.select("term", "idx").join(by_idx, "idx").select("term", "weights")
-               .unionByName(spark.createDataFrame([(BIAS, [float(x) for x in intercept])],
-                                                  "term string, weights array<double>")))
-    hist = list(model.summary.objectiveHistory)
-    history = [(i + 1, float(v), settings.lr) for i, v in enumerate(hist)]
+    bias = spark.createDataFrame([(BIAS, [float(x) for x in model.interceptVector])], "term string, weights array<double>")
+    weights = vocab.select("term", "idx").join(by_idx, "idx").select("term", "weights").unionByName(bias)
+    history = [(i + 1, float(v), settings.lr) for i, v in enumerate(model.summary.objectiveHistory)]
     return FitResult(cut_lineage(weights), history)
 
 
+def vector_free_lbfgs(features: DataFrame, rows: DataFrame, vocab: DataFrame, settings: SoftmaxSettings,
+                      max_iter: int = 1000, max_slope: float = MAX_SLOPE, memory: int = MEMORY) -> FitResult:
+    """``lbfgs_fit`` for models of any size (Chen, Wang and Zhou 2014).
+
+    Weights, slopes and the last ``memory`` steps are columns of one table with a
+    row per term.  A search direction is a linear combination of these columns.
+    Its coefficients follow from their dot products, which are all that the driver
+    sees.  Each iteration reads the training table once.
+    """
+    n_rows, k = rows.count(), settings.n_classes
+    d = design(features, rows, settings)
+    n_terms = vocab.count() + 1
+    penalty = F.when(F.col("term") == BIAS, 0.0).otherwise(settings.l2)
+
+    def at(weights: DataFrame) -> DataFrame:
+        """The slope of the objective for every term of ``weights``, and the loss of the rows beside the bias."""
+        ascent = batch_gradient(d, weights.select("term", "weights"), n_rows, k, n_terms)
+        slope = [penalty * F.get("weights", c) - F.coalesce(F.get("g", c), F.lit(0.0)) for c in range(k)]
+        return weights.join(ascent, "term", "left").withColumn("slope", F.array(*slope))
+
+    def dot(a: Column, b: Column) -> Column:
+        return F.sum(sum((F.get(a, c) * F.get(b, c) for c in range(k)), F.lit(0.0)))
+
+    objective = (F.sum("loss") / n_rows + F.sum(penalty / 2 * arrays.sum_squares(F.col("weights")))).alias("objective")
+    steepest = F.max(arrays.abs_max(F.col("slope"))).alias("steepest")
+    none = F.array().cast("array<array<double>>")
+    state = cut_lineage(at(initial_weights(vocab, replace(settings, init="zeros"))).select(
+        "term", "weights", "slope", "loss", none.alias("steps"), none.alias("turns")))
+    now = state.agg(objective, steepest, dot(F.col("slope"), F.col("slope")).alias("g.g")).first()
+    # Dot products of remembered steps s0 (the newest), s1, ..., turns y0, y1, ... (changes of the slope) and the slope g.
+    products, remembered, history = {("g", "g"): now["g.g"]}, 0, [(1, now["objective"], settings.lr)]
+    while now["steepest"] > max_slope:
+        if len(history) > max_iter:
+            raise RuntimeError(f"the solver did not converge in {max_iter} iterations")
+        direction = _direction(products, remembered)
+        downhill = sum(share * _product(products, name, "g") for name, share in direction.items())
+        columns = {"g": F.col("slope")} | {f"s{i}": F.get("steps", i) for i in range(remembered)} | {
+            f"y{i}": F.get("turns", i) for i in range(remembered)}
+        length = 1.0 if remembered else min(1.0, 1.0 / math.sqrt(now["g.g"]))
+        while True:
+            step = F.array(*[sum((F.lit(length * share) * F.get(columns[name], c) for name, share in direction.items()),
+                                 F.lit(0.0)) for c in range(k)])
+            tried = at(state.select("term", step.alias("step"), F.col("slope").alias("old"), "steps", "turns",
+                                    arrays.add_arrays(F.col("weights"), step).alias("weights")))
+            turn = F.zip_with("slope", "old", lambda new, old: new - old)
+            after = cut_lineage(tried.select(
+                "term", "weights", "slope", "loss", F.slice(F.concat(F.array("step"), "steps"), 1, memory).alias("steps"),
+                F.slice(F.concat(F.array(turn), "turns"), 1, memory).alias("turns")))
+            size = min(remembered + 1, memory)
+            columns = {"g": F.col("slope")} | {f"s{i}": F.get("steps", i) for i in range(size)} | {
+                f"y{i}": F.get("turns", i) for i in range(size)}
+            then = after.agg(objective, steepest, *[dot(columns[a], columns[b]).alias(f"{a}.{b}")
+                                                    for a in ("g", "s0", "y0") for b in columns]).first()
+            # Rounding hides the gain of the last steps.
+            if then["objective"] <= now["objective"] + 1e-4 * length * downhill + 1e-12 * abs(now["objective"]):
+                break
+            length /= 4
+            columns = {"g": F.col("slope")} | {f"s{i}": F.get("steps", i) for i in range(remembered)} | {
+                f"y{i}": F.get("turns", i) for i in range(remembered)}
+            if length < 1e-12:
+                raise RuntimeError("the solver found no better weights along its direction")
+        # What was step i is step i + 1 from now on.
+        older = {(a[0] + str(int(a[1:]) + 1), b[0] + str(int(b[1:]) + 1)): v for (a, b), v in products.items() if "g" not in (a, b)}
+        products = older | {(a, b): then[f"{a}.{b}"] for a in ("g", "s0", "y0") for b in columns}
+        state, now, remembered = after, then, size
+        history.append((len(history) + 1, now["objective"], settings.lr))
+    return FitResult(state.select("term", "weights"), history)
+
+
+def _product(products: dict, a: str, b: str) -> float:
+    return products[a, b] if (a, b) in products else products[b, a]
+
+
+def _direction(products: dict, remembered: int) -> dict[str, float]:
+    """The two loops of L-BFGS on coefficients of g, the steps s and the turns y instead of vectors."""
+    share = {"g": -1.0} | {f"{kind}{i}": 0.0 for kind in "sy" for i in range(remembered)}
+
+    def along(name: str) -> float:
+        return sum(value * _product(products, other, name) for other, value in share.items() if value)
+
+    used = {}
+    for i in range(remembered):
+        used[i] = along(f"s{i}") / _product(products, f"s{i}", f"y{i}")
+        share[f"y{i}"] -= used[i]
+    if remembered:
+        curve = _product(products, "s0", "y0") / _product(products, "y0", "y0")
+        share = {name: value * curve for name, value in share.items()}
+    for i in reversed(range(remembered)):
+        share[f"s{i}"] += used[i] - along(f"y{i}") / _product(products, f"s{i}", f"y{i}")
+    return share
+
+
 def predict_rows(features: DataFrame, docs: DataFrame, weights: DataFrame, n_classes: int) -> DataFrame:
     """(doc_id, z, proba, pred) for every row of ``docs`` (doc_id) under a weight table."""
     bias = weights.where(F.col("term") == BIAS).select(F.col("weights").alias("bias"))

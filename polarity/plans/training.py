@@ -11,6 +11,7 @@ epoch, the class distribution and the feature statistics.
 
 from __future__ import annotations
 
+import logging
 import os
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ from polarity.sources import models as model_source
 from polarity.sources import phrases, versioned
 from polarity.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
+
 TFIDF_MIN_FREQ = 3
 NGRAM_SIZES = (1, 2)
 NGRAM_MIN_FREQ = 5
@@ -240,7 +243,7 @@ def _run_requests(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[Dat
     """Train for every accepted request, in requested_at order: the requests, and the folders of the runs.
 
     Each run's folder below ``out_dir/runs`` is named by its run_id.  A
-    request that leaves nothing to train on has none, and the others go on.
+    request whose run fails has none, and the others go on.
     """
     accepted = cut_lineage(train_request_settings(spark, data_dir).where("accepted"))
     raw = cut_lineage(phrases.raw_phrases(spark, data_dir))
@@ -250,7 +253,8 @@ def _run_requests(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[Dat
         try:
             run_training(spark, data_dir, folder, n_samples=r["n_samples"], epochs=r["epoch"], lr=r["lr"],
                          model_ids=(2 * i - 1, 2 * i), version=i, published_at=r["requested_at"], raw=raw)
-        except NothingToTrainOn:
+        except Exception:
+            LOG.exception("training request %s failed", r["run_id"])
             continue
         folders.append(folder)
     return accepted, folders
@@ -286,7 +290,8 @@ def train_request_runs(spark: SparkSession, data_dir: str, out_dir: str | None =
 def train_run_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Class counts, loss per epoch and accuracies of every accepted request's run, per model.
 
-    A request that leaves nothing to train on has the status ``error``.
+    A request whose run fails has the status ``error``, for example because it
+    leaves nothing to train on.
     """
     out_dir = out_dir or work_dir(spark, "train-metrics")
     accepted, folders = _run_requests(spark, data_dir, out_dir)

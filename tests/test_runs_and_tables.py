@@ -39,6 +39,24 @@ def test_metrics_of_all_runs(spark, corpus):
         assert failed.losses is None and failed.train_accuracy is None
 
 
+def test_runs_go_on_after_one_that_fails(spark, corpus, scratch, monkeypatch):
+    os.symlink(os.path.join(corpus, "phrases.parquet"), os.path.join(scratch, "phrases.parquet"))
+    spark.createDataFrame([(i, f"2026-03-0{i}", 120, 1, 0.1 * i) for i in (1, 2, 3)],
+                          "run_id long, at string, n_samples int, epoch int, lr double").selectExpr(
+        "run_id", "timestamp(at) as requested_at", "n_samples", "epoch", "lr").write.parquet(
+        os.path.join(scratch, "train_requests.parquet"))
+    run = training.run_training
+
+    def fails_at_second(*args, lr, **others):
+        if lr == 0.2:
+            raise RuntimeError("made up for the test")
+        return run(*args, lr=lr, **others)
+
+    monkeypatch.setattr(training, "run_training", fails_at_second)
+    status = {r.run_id: r.status for r in training.train_run_metrics(spark, scratch).collect()}
+    assert status == {1: "done", 2: "error", 3: "done"}
+
+
 def test_a_saved_pair_scores_by_its_path(spark, corpus, scratch):
     run = training.run_training(spark, corpus, n_samples=None)
     pair = [spark.read.parquet(os.path.join(run.out_dir, name)) for name in ("models", "model_terms")]

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from polarity.operators import training
+from polarity.operators import splitting, training
 from polarity.plans import training as training_plans
 
 
@@ -61,6 +61,51 @@ def test_minibatch_history_ends_with_the_loss_of_its_last_epoch(spark):
         assert r.weights == pytest.approx(expected[r.term], abs=1e-9)
 
 
+def small_corpus(spark, n=40):
+    rng = np.random.default_rng(1)
+    docs = [(i, t, float(v)) for i in range(n) for t, v in zip("abc", rng.random(3), strict=True) if v > 0.3]
+    return (spark.createDataFrame(docs, "doc_id long, term string, value double"),
+            spark.createDataFrame([(i, i % 3) for i in range(n)], "doc_id long, label int"),
+            spark.createDataFrame([("a",), ("b",), ("c",), ("unseen",)], "term string"))
+
+
+def test_batches_are_those_of_each_epoch(spark):
+    """One group must equal plain steps over the batches that ``epoch_batches`` deals."""
+    feats, rows, terms = small_corpus(spark)
+    settings = training.SoftmaxSettings(epochs=3, batch_size=16, init="zeros", l2=0.01)
+    fit = training.minibatch_fit(feats, rows, terms, settings)
+    x = {i: {} for i in range(40)}
+    for r in feats.collect():
+        x[r.doc_id][r.term] = r.value
+    counts = np.bincount([i % 3 for i in range(40)])
+    dealt = {}
+    for r in splitting.epoch_batches(rows, 3, 16, settings.seed).collect():
+        dealt.setdefault((r.epoch, r.batch), []).append(r.doc_id)
+    w = {t: np.zeros(3) for t in ("", "a", "b", "c", "unseen")}
+    for epoch, batch in sorted(dealt):
+        rate, g = 0.3 * 0.98 ** (epoch - 1), {t: np.zeros(3) for t in w}
+        for i in dealt[epoch, batch]:
+            z = w[""] + sum(v * w[t] for t, v in x[i].items())
+            p = np.exp(z - z.max()) / np.exp(z - z.max()).sum()
+            error = 40 / (3 * counts[i % 3]) * (np.eye(3)[i % 3] - p) / len(dealt[epoch, batch])
+            for t, v in (x[i] | {"": 1.0}).items():
+                g[t] += v * error
+        w = {t: (v + rate * g[t]) * (1 - rate * 0.01 if t else 1) for t, v in w.items()}
+    for r in fit.weights.collect():
+        assert r.weights == pytest.approx(list(w[r.term]), abs=1e-9)
+
+
+@pytest.mark.parametrize("lr", [2000.0, 1e-300, 1e308])
+@pytest.mark.parametrize("batches_per_group", [1, 100])
+def test_every_accepted_rate_ends(spark, lr, batches_per_group):
+    """At a rate of 2000, one step shrinks all weights to nothing; beyond, they may overflow."""
+    settings = training.SoftmaxSettings(epochs=3, batch_size=16, lr=lr)
+    fit = training.minibatch_fit(*small_corpus(spark), settings, batches_per_group=batches_per_group)
+    assert fit.weights.count() == 5 and len(fit.history) == 3
+    if lr == 2000:
+        assert all(math.isfinite(loss) for _, loss, _ in fit.history)
+
+
 def test_averaged_groups_beat_zero_model(labelled):
     fit = training.minibatch_fit(labelled.features, labelled.rows, labelled.vocab,
                                  training.SoftmaxSettings(epochs=5), batches_per_group=4)
@@ -68,6 +113,18 @@ def test_averaged_groups_beat_zero_model(labelled):
     assert loss < math.log(3)
 
 
+def test_vector_free_lbfgs_finds_the_same_minimum(spark):
+    feats, rows, terms = small_corpus(spark)
+    vocab = terms.selectExpr("term", "cast(ascii(term) - 97 as int) as idx").where("term != 'unseen'")
+    settings = training.SoftmaxSettings(l2=0.01)
+    expected = {r.term: r.weights for r in training.lbfgs_fit(feats, rows, vocab, settings).weights.collect()}
+    fit = training.lbfgs_fit(feats, rows, vocab, settings, driver_terms=2)
+    for r in fit.weights.collect():
+        assert r.weights == pytest.approx(expected[r.term], abs=1e-5)
+    losses = [loss for _, loss, _ in fit.history]
+    assert losses[-1] < losses[0] and len(losses) < 40
+
+
 def test_lbfgs_gradient_vanishes(labelled):
     fit = training.lbfgs_fit(labelled.features, labelled.rows, labelled.vocab)
     loss, w, z, cw, rows = weighted_loss(labelled, fit.weights)
