@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections import Counter
 
 import pytest
@@ -35,6 +36,31 @@ def test_tsv_cells(spark, scratch):
                    5: (None, None), 6: ("  spaced  ", -1), 7: ("null", 3)}
 
 
+@pytest.mark.parametrize("split_bytes", [40, 300, 10**6])
+def test_tsv_in_several_splits(spark, scratch, split_bytes):
+    """Records with quoted line breaks are whole wherever a file is split."""
+    rng = random.Random(split_bytes)
+    # Made-up cells; some are longer than a split.
+    pieces = ["word", " ", '"', "\n", "\r\n", "\t", "\n\n", "é", '""', "x" * 70]
+    expected = []
+    for name in ("a.tsv", "b.tsv"):
+        rows = [(i, "".join(rng.choices(pieces, k=rng.randrange(1, 9))), i % 5) for i in range(120)]
+        expected += rows
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as file:
+            file.write("PhraseId\tSentenceId\tPhrase\tSentiment\n")
+            for i, text, rating in rows:
+                quoted = '"' + text.replace('"', '""') + '"' if set(text) & set('"\n\r\t') else text
+                file.write(f"{i}\t1\t{quoted}\t{rating}\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    spark.conf.set("spark.sql.files.openCostInBytes", 0)
+    try:
+        got = [tuple(row) for row in read_phrases_tsv(spark, scratch).collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert sorted(got) == sorted(expected)
+
+
 def test_ingest_writes_table_and_report(spark, scratch):
     # Made-up phrases with a repeated row, a null text and ratings outside 0-4.
     rows = [(1, 1, "good", 4), (1, 1, "good", 4), (2, 1, None, 2), (3, 2, "bad", None), (4, 2, "odd", 9)]
