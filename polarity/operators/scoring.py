@@ -14,7 +14,7 @@ For every (document, model) the features follow the model's kind:
 then each row is divided by its Euclidean norm.  Logits are
 ``z[c] = bias[c] + Σ value · weights[c]``; documents with no known term keep
 ``z = bias``.  The model table (a handful of rows) is broadcast; the term
-table is broadcast only below a measured size.
+table is broadcast up to a measured size, and beyond that its most frequent part.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from polarity.functions import arrays
-from polarity.operators.joins import sized_lookup
+from polarity.operators.joins import BROADCAST_ROWS, lookup_join
 
 
 def _model_terms_expr() -> Column:
@@ -36,7 +36,8 @@ def _model_terms_expr() -> Column:
 
 
 def model_features(clean: DataFrame, assignment: DataFrame | None, models_df: DataFrame, terms_df: DataFrame,
-                   key: str = "doc_id", model_ids: list[int] | None = None) -> DataFrame:
+                   key: str = "doc_id", model_ids: list[int] | None = None,
+                   broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """(key, model_id, kind, term, count, length, idf, weights, raw, value).
 
     ``raw`` is the un-normalised feature (TF-IDF or count), ``value`` the
@@ -57,8 +58,9 @@ def model_features(clean: DataFrame, assignment: DataFrame | None, models_df: Da
         F.count(F.lit(1)).alias("count"), F.max("length").alias("length"),
         F.first("kind").alias("kind"), F.first("binary").alias("binary"))
     # A TF-IDF term stored without an IDF is known but weighs nothing.
-    terms = sized_lookup(terms_df.select("model_id", "term", F.coalesce("idf", F.lit(0.0)).alias("idf"), "weights"))
-    known = counts.join(terms, ["model_id", "term"])
+    # Terms are numbered by first appearance, so frequent ones come early.
+    terms = terms_df.select("model_id", "term", F.coalesce("idf", F.lit(0.0)).alias("idf"), "weights", (-F.col("idx")).alias("early"))
+    known = lookup_join(counts, terms, ["model_id", "term"], "early", broadcast_rows).drop("early")
     raw = (F.when(F.col("kind") == "tfidf",
                   F.col("count") / F.greatest(F.col("length"), F.lit(1)) * F.col("idf"))
            .when(F.col("binary"), F.lit(1.0))

@@ -43,7 +43,11 @@ def score_corpus(spark: SparkSession, data_dir: str, models_df: DataFrame | None
     """Features and predictions of every distinct phrase under each given model."""
     if models_df is None:
         models_df, terms_df = latest_pair(spark, data_dir)
-    clean = cleaned_corpus(spark, data_dir)
+    return score_clean(cleaned_corpus(spark, data_dir), models_df, terms_df)
+
+
+def score_clean(clean: DataFrame, models_df: DataFrame, terms_df: DataFrame) -> Scored:
+    """Features and predictions of every document of ``clean`` (doc_id, tokens) under each model."""
     n_classes = model_source.n_classes(models_df)
     ids = [r.model_id for r in models_df.select("model_id").collect()]
     assignment = scoring.all_docs_assignment(clean, ids)

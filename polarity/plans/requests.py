@@ -19,7 +19,7 @@ from polarity.operators import explain
 from polarity.operators.joins import sized_lookup
 from polarity.operators.request_scoring import (KEY, RESULT_COLUMNS, score_requests, unknown_share,
                                                 vocabulary_coverage)
-from polarity.session import checkpoint_root, cut_lineage, work_dir
+from polarity.session import checkpoint_root, cut_lineage
 from polarity.sources import models as model_source
 from polarity.sources import requests as request_source
 from polarity.sources import versioned
@@ -48,16 +48,22 @@ def dedupe_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                         "deliveries")
 
 
+def own_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the session keeps the table ``name`` that belongs to a data folder."""
+    return os.path.join(checkpoint_root(spark), f"{name}-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}")
+
+
 def quarantine_bad_requests(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Requests whose body cannot be scored, with the reason and the raw body.
 
-    The quarantine is its own table at ``table_path`` (a fresh folder when
-    not given); each run appends only request_ids not quarantined before.
+    The quarantine is its own table at ``table_path``; each run appends only
+    request_ids not quarantined before.  By default each data folder has one such
+    table for as long as the session lasts.
     """
     parsed = parsed_requests(spark, data_dir)
     bad = (parsed.where(F.col("reason").isNotNull())
            .select("request_id", "client_id", "received_at", "reason", "body"))
-    return versioned.append_new(bad, table_path or work_dir(spark, "quarantine"), "request_id")
+    return versioned.append_new(bad, table_path or own_table(spark, data_dir, "quarantine"), "request_id")
 
 
 def request_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +130,7 @@ def score_request_log(spark: SparkSession, data_dir: str, table_path: str | None
     data folder has one such table for as long as the session lasts.
     """
     results = scored_request_log(spark, data_dir).results.select(*RESULT_COLUMNS)
-    if table_path is None:
-        own = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
-        table_path = os.path.join(checkpoint_root(spark), f"request-results-{own}")
+    table_path = table_path or own_table(spark, data_dir, "request-results")
     return versioned.upsert(results, table_path, "request_id").select(*RESULT_COLUMNS)
 
 

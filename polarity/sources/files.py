@@ -7,6 +7,7 @@ tests).
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -19,16 +20,24 @@ def _fs(spark: SparkSession, path: str):
 def create_new(spark: SparkSession, path: str, content: str) -> bool:
     """Create ``path`` with ``content``; False when it already has content.
 
-    An empty file is what a writer leaves that died before it wrote, so it is
-    replaced.  A failed write raises an error.
+    Of several writers one wins.  Object stores check for an existing file only
+    when the write is conditional, so that is asked for; other file systems check
+    anyway.  An empty file is what a writer leaves that died before it wrote, so it
+    is replaced.  A failed write raises an error.
     """
     fs, p = _fs(spark, path)
     left_empty = fs.exists(p)
     if left_empty and fs.getFileStatus(p).getLen() > 0:
         return False
-    out = fs.create(p, left_empty)
-    out.write(bytearray(content.encode("utf-8")))
-    out.close()
+    try:
+        out = (fs.createFile(p).recursive().overwrite(left_empty)
+               .opt("fs.option.create.conditional.overwrite", not left_empty).build())
+        out.write(bytearray(content.encode("utf-8")))
+        out.close()
+    except Py4JJavaError:
+        if read_text(spark, path):
+            return False
+        raise
     return True
 
 

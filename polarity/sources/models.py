@@ -12,6 +12,7 @@ Term tables are vocabulary-sized and broadcast only after a size check.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import time
@@ -89,6 +90,17 @@ def cleaning_settings() -> dict:
     }
 
 
+def _write_models(spark: SparkSession, models_df: DataFrame, terms_df: DataFrame, folder: str) -> str:
+    """Write models, their terms and the cleaning settings to a new sub-folder; returns its name."""
+    save_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    target = os.path.join(folder, save_id)
+    ids = models_df.select("model_id")
+    models_df.select(*MODEL_COLUMNS).coalesce(1).write.parquet(os.path.join(target, "models"))
+    terms_df.join(F.broadcast(ids), "model_id").write.parquet(os.path.join(target, "model_terms"))
+    files.create_new(spark, os.path.join(target, SETTINGS_FILE), json.dumps(cleaning_settings(), sort_keys=True))
+    return save_id
+
+
 def save_model_pair(spark: SparkSession, models_df: DataFrame, terms_df: DataFrame, folder: str) -> str:
     """Write models, their terms and the cleaning settings as a new save.
 
@@ -97,14 +109,30 @@ def save_model_pair(spark: SparkSession, models_df: DataFrame, terms_df: DataFra
     never see a half-written one, and a new save replaces the earlier one
     whole without anything being deleted.
     """
-    save_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    target = os.path.join(folder, save_id)
-    ids = models_df.select("model_id")
-    models_df.select(*MODEL_COLUMNS).coalesce(1).write.parquet(os.path.join(target, "models"))
-    terms_df.join(F.broadcast(ids), "model_id").write.parquet(os.path.join(target, "model_terms"))
-    files.create_new(spark, os.path.join(target, SETTINGS_FILE), json.dumps(cleaning_settings(), sort_keys=True))
+    save_id = _write_models(spark, models_df, terms_df, folder)
     files.create_new(spark, os.path.join(folder, COMMITS, save_id), save_id)
-    return target
+    return os.path.join(folder, save_id)
+
+
+def publish_version(spark: SparkSession, model: DataFrame, terms_df: DataFrame, registry: str, version: int) -> bool:
+    """Publish a model as ``version`` of its kind in the folder ``registry``; False if that version exists.
+
+    Whoever compares a new model with version n publishes it as n + 1.  Of two
+    such writers the second one gets False, and its model is never served.
+    """
+    [kind] = [row.kind for row in model.select("kind").collect()]
+    folder = os.path.join(registry, kind)
+    marker = os.path.join(folder, COMMITS, f"{version:020d}")
+    if files.read_text(spark, marker):
+        return False
+    save_id = _write_models(spark, model.withColumn("version", F.lit(version)), terms_df, folder)
+    return files.create_new(spark, marker, save_id)
+
+
+def load_published(spark: SparkSession, registry: str) -> tuple[DataFrame, DataFrame]:
+    """The highest version of each kind in a registry: (models, model_terms)."""
+    pairs = [load_model_pair(spark, os.path.join(registry, kind)) for kind in KINDS]
+    return tuple(functools.reduce(DataFrame.unionByName, tables) for tables in zip(*pairs, strict=True))
 
 
 def load_model_pair(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -116,7 +144,7 @@ def load_model_pair(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     saves = files.written_names(spark, os.path.join(folder, COMMITS))
     if not saves:
         raise FileNotFoundError(f"no saved model in {folder}")
-    target = os.path.join(folder, max(saves))
+    target = os.path.join(folder, files.read_text(spark, os.path.join(folder, COMMITS, max(saves))).strip())
     settings = files.read_text(spark, os.path.join(target, SETTINGS_FILE))
     if not settings:
         raise FileNotFoundError(f"incomplete saved model in {target}")
