@@ -13,6 +13,7 @@ sorts the whole vocabulary.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -44,9 +45,31 @@ def term_occurrences(clean: DataFrame, key: str = "doc_id") -> DataFrame:
     return clean.select(key, F.posexplode("tokens").alias("pos", "term"))
 
 
+def term_statistics(clean: DataFrame, key: str = "doc_id") -> DataFrame:
+    """(term, term_count, doc_freq, first_doc, first_pos) of every stem, frequent or not.
+
+    With ``merge_statistics``, a growing corpus is counted once: statistics of new
+    documents are added to the stored ones.
+    """
+    return _term_stats(term_occurrences(clean, key), key)
+
+
+def merge_statistics(*parts: DataFrame) -> DataFrame:
+    """Statistics of several sets of different documents as if they had been counted together."""
+    return (functools.reduce(DataFrame.unionByName, parts).groupBy("term")
+            .agg(F.sum("term_count").alias("term_count"), F.sum("doc_freq").alias("doc_freq"),
+                 F.min(F.struct("first_doc", "first_pos")).alias("first"))
+            .select("term", "term_count", "doc_freq", "first.*"))
+
+
 def term_vocabulary(clean: DataFrame, min_freq: int = DEFAULT_MIN_FREQ, key: str = "doc_id") -> DataFrame:
     """(term, idx, term_count, doc_freq): stems seen at least ``min_freq`` times."""
-    stats = _term_stats(term_occurrences(clean, key), key).where(F.col("term_count") >= min_freq)
+    return vocabulary_of(term_statistics(clean, key), min_freq)
+
+
+def vocabulary_of(statistics: DataFrame, min_freq: int = DEFAULT_MIN_FREQ) -> DataFrame:
+    """``term_vocabulary`` from term statistics."""
+    stats = statistics.where(F.col("term_count") >= min_freq)
     indexed = consecutive_index(stats, "first_doc", [F.col("first_doc"), F.col("first_pos")])
     return indexed.select("term", F.col("idx").cast("int"), "term_count", "doc_freq")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from polarity.functions import text
 from polarity.operators import cleaning, classes, features, splitting, vocabulary
 from polarity.operators.joins import sized_lookup
-from polarity.session import bucketed_table, cut_lineage, work_dir
+from polarity.session import bucketed_table, cut_lineage, own_table, work_dir
 from polarity.sources import phrases, versioned
 
 TFIDF_MIN_FREQ = 3
@@ -136,6 +136,30 @@ def idf(spark: SparkSession, data_dir: str, min_freq: int = TFIDF_MIN_FREQ) -> D
     return vocabulary.tfidf_vocabulary(clean, min_freq).select("term", "doc_freq", "idf")
 
 
+def grow_idf(spark: SparkSession, data_dir: str, table_path: str | None = None, min_freq: int = TFIDF_MIN_FREQ) -> DataFrame:
+    """``idf`` of a growing corpus, which counts only the phrases added since the last run.
+
+    The table at ``table_path`` keeps the statistics of all terms so far, with the
+    number of documents and the highest phrase_id that they cover.  By default each
+    data folder has one such table for as long as the session lasts.
+    """
+    table_path = table_path or own_table(spark, data_dir, "term-statistics")
+    stored = versioned.current(spark, table_path)
+    covered = stored.select("documents", "last_doc").first() if stored is not None else None
+    raw = phrases.raw_phrases(spark, data_dir)
+    if covered:
+        raw = raw.where(F.col("phrase_id") > covered.last_doc)
+    clean = cut_lineage(cleaning.stem_tokens(cut_lineage(phrases.content_tokens(raw))))
+    added = clean.agg(F.count("*").alias("documents"), F.max("doc_id").alias("last_doc")).first()
+    if added.documents or stored is None:
+        parts = [vocabulary.term_statistics(clean), *([stored.drop("documents", "last_doc")] if covered else [])]
+        documents = added.documents + (covered.documents if covered else 0)
+        stored = versioned.replace(vocabulary.merge_statistics(*parts).withColumns(
+            {"documents": F.lit(documents).cast("long"), "last_doc": F.lit(added.last_doc).cast("long")}), table_path)
+    return (vocabulary.with_idf(vocabulary.vocabulary_of(stored, min_freq), stored.agg(F.max("documents")).first()[0])
+            .select("term", "doc_freq", "idf"))
+
+
 def ngram_vocabulary(spark: SparkSession, data_dir: str, min_freq: int = NGRAM_MIN_FREQ) -> DataFrame:
     clean = cleaned_corpus(spark, data_dir)
     return vocabulary.ngram_vocabulary(clean, NGRAM_SIZES, min_freq)

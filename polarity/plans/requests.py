@@ -7,8 +7,6 @@ involved).  All work on one row per request_id, its earliest delivery.
 
 from __future__ import annotations
 
-import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +17,7 @@ from polarity.operators import explain
 from polarity.operators.joins import sized_lookup
 from polarity.operators.request_scoring import (KEY, RESULT_COLUMNS, score_requests, unknown_share,
                                                 vocabulary_coverage)
-from polarity.session import checkpoint_root, cut_lineage
+from polarity.session import cut_lineage, own_table
 from polarity.sources import models as model_source
 from polarity.sources import requests as request_source
 from polarity.sources import versioned
@@ -48,11 +46,6 @@ def dedupe_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                         "deliveries")
 
 
-def own_table(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where the session keeps the table ``name`` that belongs to a data folder."""
-    return os.path.join(checkpoint_root(spark), f"{name}-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}")
-
-
 def quarantine_bad_requests(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Requests whose body cannot be scored, with the reason and the raw body.
 

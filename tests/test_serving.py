@@ -9,7 +9,7 @@ import pytest
 from conftest import write_phrases
 from pyspark.sql import functions as F
 
-from polarity.plans import model_choice, serving
+from polarity.plans import corpus, model_choice, serving
 from polarity.sources import models as model_source
 
 
@@ -71,3 +71,32 @@ def test_one_of_two_writers_wins(spark, data, scratch):
     assert not model_source.publish_version(spark, model.withColumn("n_train", F.lit(9)), terms, scratch, 4)
     served, _ = model_source.load_model_pair(spark, os.path.join(scratch, "tfidf"))
     assert [(r.version, r.n_train) for r in served.collect()] == [(4, 1)]
+
+
+def test_the_best_gram_sizes_are_saved(spark, scratch):
+    # Made-up phrases: only the order of two words tells their class.
+    words = ["alpha beta", "beta alpha", "gamma gamma"]
+    rows = [(i, i, f"{words[i % 3]} film", i % 3 * 2) for i in range(1, 91)]
+    data = write_phrases(spark, os.path.join(scratch, "data"), rows)
+    report = {r.gram_sizes: r for r in model_choice.tune_gram_sizes(spark, data, os.path.join(scratch, "model")).collect()}
+    assert [s for s, r in report.items() if r.chosen] == ["2"] and report["2"].test_accuracy == 1 > report["1"].test_accuracy
+    for column in ("terms", "nonzeros"):
+        assert report["1,2"][column] == report["1"][column] + report["2"][column]
+    saved, terms = model_source.load_model_pair(spark, os.path.join(scratch, "model"))
+    assert saved.first().ngram_sizes == [2] and terms.count() == report["2"].terms
+    assert model_choice.model_accuracy(spark.createDataFrame(
+        [(i, text, rating // 2) for i, _, text, rating in rows], "doc_id long, text string, label int"), saved, terms) == {1: 1.0}
+    with pytest.raises(ValueError, match="distinct positive"):
+        model_choice.tune_gram_sizes(spark, data, choices=[(1, 1)])
+    with pytest.raises(ValueError, match="no labelled"):
+        model_choice.tune_gram_sizes(spark, write_phrases(spark, os.path.join(scratch, "none"), [(1, 1, "a", None)]))
+
+
+def test_idf_of_a_growing_corpus(spark, scratch):
+    # Made-up phrases that arrive in three parts, one of them empty.
+    rows = [(i, i, f"film word{i % 5} part{i % 7} film", 2) for i in range(60)]
+    table = os.path.join(scratch, "statistics")
+    for number, end in enumerate((25, 25, 60)):
+        data = write_phrases(spark, os.path.join(scratch, str(number)), rows[:end] + rows[:2])
+        grown = sorted(corpus.grow_idf(spark, data, table).collect())
+        assert grown == sorted(corpus.idf(spark, data).collect()) and grown
