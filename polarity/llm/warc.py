@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -73,6 +74,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
 
 def file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system of a path or URI, and the path within it."""
+    # Hadoop has several names for S3, of which PyArrow knows one.
+    uri = re.sub("^s3[an]://", "s3://", uri)
     if uri.startswith("file:"):
         uri = "/" + uri.removeprefix("file:").lstrip("/")
     if "://" not in uri:
@@ -159,7 +162,8 @@ def read_archives(paths: DataFrame) -> DataFrame:
                 with files.open_input_file(local) as file:
                     yield from _batches(read_file(file))
 
-    return paths.select("path").repartition("path").mapInArrow(read, RECORDS)
+    # With a count of its own, Spark doesn't merge the tiny partitions of paths into one task.
+    return paths.select("path").repartitionByRange(max(1, paths.count()), "path").mapInArrow(read, RECORDS)
 
 
 def _batches(rows: Iterator[tuple], limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:

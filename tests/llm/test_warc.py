@@ -4,9 +4,11 @@ import base64
 import hashlib
 import struct
 
+import pyarrow.fs
 import zstandard
+from pyspark.sql import functions as F
 
-from polarity.llm.warc import DICTIONARY_FRAME, read_archives, write_archives
+from polarity.llm.warc import DICTIONARY_FRAME, file_system, read_archives, write_archives
 
 SCHEMA = "page_id long, url string, html string, sha1 string"
 
@@ -45,3 +47,17 @@ def test_records_are_frames_after_a_dictionary_frame(spark, scratch):
 
 def test_empty_table(spark, scratch):
     assert read_archives(write_archives(spark.createDataFrame([], SCHEMA), scratch)).count() == 0
+
+
+def test_many_archives_are_read_by_many_tasks(spark, scratch):
+    pages = spark.range(200).selectExpr("id as page_id", "'u' as url", "repeat(cast(id as string), 50) as html")
+    archives = write_archives(pages.repartition(8), scratch, file_bytes=300)
+    assert archives.count() > 100
+    tasks = read_archives(archives).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks > archives.count() / 2
+
+
+def test_names_of_object_stores():
+    assert isinstance(file_system("file:///tmp/x")[0], pyarrow.fs.LocalFileSystem)
+    files, path = file_system("s3a://bucket/folder?region=eu-central-1")
+    assert (files.type_name, path) == ("s3", "bucket/folder")
