@@ -9,6 +9,7 @@ article as well.
 
 from __future__ import annotations
 
+import functools
 import html
 import itertools
 import math
@@ -29,11 +30,20 @@ RAW = frozenset("script style textarea title noscript iframe template".split())
 NOT_TEXT = frozenset("""script style textarea title noscript iframe template head nav header footer aside form
 button select option svg canvas object menu dialog""".split())
 
-#: Words in class, id or role that mark menus, notices, adverts and comments.
-NOT_ARTICLE = re.compile(r"""(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|
-cookies?|consent|disqus|footer|header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|
-popup|promo\w*|recommend\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)
-(?:$|[\s_-])""".replace("\n", ""), re.IGNORECASE)
+#: Names in class, id or role that mark menus, notices and adverts.
+NOT_ARTICLE = re.compile(r"""ads?|advert\w*|banner|breadcrumbs?|complementary|contentinfo|cookies?|consent|footer|header|
+login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo\w*|recommend\w*|related|
+search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget""".replace("\n", ""))
+
+#: Names that mark what readers wrote, whatever it holds.
+COMMENTS = frozenset("comment comments disqus replies respond".split())
+
+#: What such a name may be joined to: "site-header" is a header, but "entry-header" and "has-sidebar" aren't menus.
+BESIDE_NAME = frozenset("""area bar block bottom box container global left list main primary right secondary section site slot
+top unit wrap wrapper""".split())
+
+#: A marked element with more than this share of the page's text is no menu.
+MAX_MARKED_SHARE = 0.75
 
 #: Elements that say themselves that they hold the article.
 ARTICLE = frozenset(["article", "main"])
@@ -61,57 +71,123 @@ SPACE = re.compile(r"\s+")
 class Element:
     """An element with its direct content and the counts of its whole subtree."""
 
-    __slots__ = ("chars", "content", "density", "link_chars", "link_tags", "name", "parent", "skipped", "sum", "tags")
+    __slots__ = ("chars", "content", "density", "link_chars", "link_tags", "marked", "name", "opened", "parent", "scope",
+                 "skipped", "sum", "tags")
 
-    def __init__(self, name: str, parent: Element | None, skipped: bool):
-        self.name, self.parent, self.skipped = name, parent, skipped
+    def __init__(self, name: str, parent: Element | None, skipped: bool, marked: bool = False):
+        self.name, self.parent, self.skipped, self.marked = name, parent, skipped, marked
+        # The nearest element that optional end tags stay within, which knows the open elements by name.
+        self.scope = self if parent is None or name in SCOPE else parent.scope
+        self.opened: dict[str, int] | None = {} if self.scope is self else None
         self.content: list[Element | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.sum = 0.0
 
 
+@functools.lru_cache(maxsize=10_000)
+def mark_of(names: str) -> str | None:
+    """Whether the names of a class, id or role say ``"menu"`` (also notices and adverts), ``"comments"`` or neither."""
+    found = None
+    for name in names.lower().split():
+        words = [word for word in re.split("[_-]+", name) if word and word not in BESIDE_NAME]
+        if words and all(word in COMMENTS or NOT_ARTICLE.fullmatch(word) for word in words):
+            if not COMMENTS.isdisjoint(words):
+                return "comments"
+            found = "menu"
+    return found
+
+
+class OpenElements:
+    """The path from the root to where the parser is, with the number of open elements of each name."""
+
+    def __init__(self):
+        self.root = self.here = Element("#root", None, False)
+        self.names: dict[str, int] = {}
+
+    def enter(self, element: Element) -> None:
+        for names in (self.names, element.scope.opened):
+            names[element.name] = names.get(element.name, 0) + 1
+        self.here = element
+
+    def leave(self) -> None:
+        for names in (self.names, self.here.scope.opened):
+            names[self.here.name] -= 1
+        self.here = self.here.parent
+
+    def end(self, name: str) -> None:
+        """Close the innermost element called ``name``; without one, the end tag means nothing."""
+        if self.names.get(name):
+            while self.here.name != name:
+                self.leave()
+            self.leave()
+
+    def before(self, name: str) -> None:
+        """Close the elements that an opening ``name`` ends without an end tag."""
+        closed = CLOSES.get(name, ()) + (("p",) if name in ENDS_PARAGRAPH else ())
+        while any(self.here.scope.opened.get(other) for other in closed):
+            # Cells keep what is in them, unless a cell or row is what ends.
+            last = self.here
+            while last.name not in closed:
+                if last.name in ("td", "th"):
+                    return
+                last = last.parent
+            while self.here is not last:
+                self.leave()
+            self.leave()
+
+
 def parse(page: str) -> Element:
     """The element tree of ``page``, however badly its tags are nested."""
-    root = here = Element("#root", None, False)
-    at = 0
-    while (token := TOKEN.search(page, at)) is not None:
+    path, at = OpenElements(), 0
+    # No tag begins behind the last ">", and looking for one there takes long.
+    end_of_tags = page.rfind(">") + 1
+    while (token := TOKEN.search(page, at, end_of_tags)) is not None:
         if token.start() > at:
-            here.content.append(html.unescape(page[at:token.start()]))
+            path.here.content.append(html.unescape(page[at:token.start()]))
         at = token.end()
         if token[2] is None:
+            if token[0].startswith("<!--") and not token[0].endswith("-->"):
+                at = len(page)
             continue
         name = token[2].lower()
         if token[1]:
-            open_element = here
-            while open_element is not root and open_element.name != name:
-                open_element = open_element.parent
-            if open_element is not root:
-                here = open_element.parent
+            path.end(name)
             continue
-        here = _before(here, root, name)
-        skipped = here.skipped or name in NOT_TEXT or name not in ("html", "body") and name not in ARTICLE and any(
-            NOT_ARTICLE.search(label[1] or label[2] or label[3] or "") for label in LABEL.finditer(token[3]))
-        element = Element(name, here, skipped)
-        here.content.append(element)
+        path.before(name)
+        marks = {mark_of(label[1] or label[2] or label[3] or "") for label in LABEL.finditer(token[3])} if (
+            name not in ("html", "body") and name not in ARTICLE) else ()
+        element = Element(name, path.here, name in NOT_TEXT or "comments" in marks, "menu" in marks)
+        path.here.content.append(element)
         if name in RAW:
             end = re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
         elif name not in VOID and not token[3].rstrip().endswith("/"):
-            here = element
-    if at < len(page):
-        here.content.append(html.unescape(page[at:]))
-    return root
-
-
-def _before(here: Element, root: Element, name: str) -> Element:
-    """Close the elements that an opening ``name`` ends without an end tag."""
-    closed = CLOSES.get(name, ()) + (("p",) if name in ENDS_PARAGRAPH else ())
-    element = here
-    while closed and element is not root and element.name not in SCOPE | {"td", "th"} - set(closed):
-        if element.name in closed:
-            here = element.parent
-        element = element.parent
-    return here
+            path.enter(element)
+    rest = page[at:].partition("<!--")[0]
+    if rest:
+        path.here.content.append(html.unescape(rest))
+    skip_marked(path.root)
+    return path.root
+
+
+def skip_marked(root: Element) -> None:
+    """Skip the elements marked as menus, but for those that hold an article or most of the text."""
+    order, stack = [], [root]
+    while stack:
+        element = stack.pop()
+        order.append(element)
+        stack += [x for x in element.content if not isinstance(x, str) and not x.skipped]
+    if not any(element.marked for element in order):
+        return
+    size, articles = {}, set()
+    for element in reversed(order):
+        parts = [x for x in element.content if isinstance(x, str) or not x.skipped]
+        size[element] = sum(len(x.strip()) if isinstance(x, str) else size[x] for x in parts)
+        if element.name in ARTICLE or any(x in articles for x in parts if not isinstance(x, str)):
+            articles.add(element)
+    for element in order:
+        if element.marked:
+            element.skipped = element not in articles and size[element] <= MAX_MARKED_SHARE * size[root]
 
 
 def measure(root: Element) -> list[Element]:

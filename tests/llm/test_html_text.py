@@ -1,5 +1,9 @@
 """Main text of made-up pages."""
 
+import time
+
+import pytest
+
 from polarity.llm.html_text import extract, main_text
 
 STORY = "".join(f"<p>Paragraph {i} tells a good part of the story, in words.</p>" for i in range(6))
@@ -29,6 +33,27 @@ def test_wrapped_sections_belong_together():
     assert extract(page) == LINES + "\nAnother section goes on with the story, in as many words." * 4
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "with-menu", "widget", "main-content header-fixed"])
+def test_wrappers_never_take_the_article_with_them(name):
+    assert extract(f"<body><div class='{name}'><article>{STORY}</article></div><div class='menu'>{MENU}</div></body>") == LINES
+    assert extract(f"<body><div class='{name}'><div>{STORY}</div></div><div class='site-menu'>{MENU}</div></body>") == LINES
+
+
+def test_names_count_as_a_whole():
+    page = f"""<article><h1 class="entry-header">Title</h1><p id="market-share">Shares rose.</p>{STORY}
+    <div class="top-banner">Buy!</div><p class="related">See also</p>
+    <ol class="comment-list"><li><article class="comment">{STORY}</article></ol></article>"""
+    assert extract(page) == "Title\nShares rose.\n" + LINES
+
+
+@pytest.mark.parametrize("page", ["<a " * 350_000, "<b>" * 170_000 + "<p>x" * 130_000, "<i>" * 150_000 + "</b>" * 150_000,
+                                  "<ul><li>" + "<b>" * 100_000 + "<li>x" * 100_000, "<!-- " * 200_000, "<p class='" * 100_000 + ">"])
+def test_time_grows_with_the_page(page):
+    began = time.process_time()
+    extract(page)
+    assert time.process_time() - began < 10
+
+
 def test_missing_end_tags_and_breaks():
     assert extract("<article><p><b>one<br>two<p>three &lt;b&gt; &#233;</article>") == "one two\nthree <b> é"
     assert extract("<article><p>a<table><tr><td>b<td>c</table><p>d") == "a\nb\nc\nd"
