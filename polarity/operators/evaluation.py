@@ -73,12 +73,12 @@ def calibration_bins(pred: DataFrame, bins: int = CALIBRATION_BINS) -> DataFrame
 
 
 def misclassified(pred: DataFrame, k: int = MISCLASSIFIED) -> DataFrame:
-    """(kind, rank, doc_id, text, label, pred, confidence): the k most confident errors."""
+    """(kind, rank, doc_id, label, pred, confidence): the k most confident errors."""
     wrong = pred.where(F.col("pred") != F.col("label")).withColumn(
         "confidence", F.get(F.col("proba"), F.col("pred")))
     w = Window.partitionBy("kind").orderBy(F.col("confidence").desc(), F.col("doc_id"))
     return (wrong.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("kind", F.col("rank").cast("int"), "doc_id", "text", "label", "pred", "confidence"))
+            .select("kind", F.col("rank").cast("int"), "doc_id", "label", "pred", "confidence"))
 
 
 def agreement(pred: DataFrame, n_classes: int) -> DataFrame:
@@ -95,14 +95,15 @@ def agreement(pred: DataFrame, n_classes: int) -> DataFrame:
                     F.coalesce("count", F.lit(0)).cast("long").alias("count")))
 
 
-def weighted_loss(pred: DataFrame, models_df: DataFrame, terms_df: DataFrame, n_classes: int) -> DataFrame:
+def weighted_loss(pred: DataFrame, labelled: DataFrame, models_df: DataFrame, terms_df: DataFrame,
+                  n_classes: int) -> DataFrame:
     """(kind, rows, loss): Σ cw[y]·-ln(p[y] + 1e-15) / N + l2/2 · Σ term weights².
 
-    Class weights come from the labelled rows themselves; the bias is not
-    penalised.  Null loss when there are no rows.
+    ``pred`` has the predictions of the rows ``labelled`` (doc_id, label), which
+    the class weights come from; the bias is not penalised.  Null loss when there
+    are no rows.
     """
-    rows_one_kind = pred.select("doc_id", "label").distinct()
-    cw = F.broadcast(class_weights(rows_one_kind, n_classes).select("label", F.col("weight").alias("cw")))
+    cw = F.broadcast(class_weights(labelled, n_classes).select("label", F.col("weight").alias("cw")))
     per_kind = (pred.join(cw, "label")
                 .groupBy("kind", "model_id")
                 .agg(F.count(F.lit(1)).alias("rows"),

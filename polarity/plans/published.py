@@ -58,9 +58,12 @@ def score_clean(clean: DataFrame, models_df: DataFrame, terms_df: DataFrame) ->
     return Scored(clean, models_df, terms_df, n_classes, feats, scoring.predictions(scores))
 
 
+def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return phrases.labelled(phrases.raw_phrases(spark, data_dir)).select("doc_id", "label")
+
+
 def _labelled_predictions(spark: SparkSession, data_dir: str, s: Scored) -> DataFrame:
-    labelled = phrases.labelled(phrases.raw_phrases(spark, data_dir)).select("doc_id", "label")
-    return s.predictions.join(labelled, "doc_id")
+    return s.predictions.join(_labels(spark, data_dir), "doc_id")
 
 
 def linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +85,9 @@ def _every_kind(s: Scored, report: DataFrame) -> DataFrame:
 
 def weighted_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     s = score_corpus(spark, data_dir)
-    pred = _labelled_predictions(spark, data_dir, s)
-    loss = _every_kind(s, evaluation.weighted_loss(pred, s.models, s.terms, s.n_classes))
+    labelled = cut_lineage(_labels(spark, data_dir))
+    pred = s.predictions.join(labelled, "doc_id")
+    loss = _every_kind(s, evaluation.weighted_loss(pred, labelled, s.models, s.terms, s.n_classes))
     return loss.select("kind", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "loss")
 
 
@@ -111,9 +115,11 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def misclassified_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     s = score_corpus(spark, data_dir)
-    pred = _labelled_predictions(spark, data_dir, s)
+    # A few dozen errors; only their texts are looked up.
+    errors = evaluation.misclassified(_labelled_predictions(spark, data_dir, s))
     docs = phrases.documents(phrases.raw_phrases(spark, data_dir))
-    return evaluation.misclassified(pred.join(docs, "doc_id"))
+    return docs.join(F.broadcast(errors), "doc_id").select(
+        "kind", "rank", "doc_id", "text", "label", "pred", "confidence")
 
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

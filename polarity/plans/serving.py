@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polarity.operators import cleaning
-from polarity.plans.model_choice import promote_better_model
+from polarity.plans.model_choice import promote_better_model, register_serving_models
 from polarity.plans.published import latest_pair, score_clean, score_pairs
 from polarity.session import cut_lineage, work_dir
 from polarity.sources import models as model_source
@@ -58,6 +58,7 @@ def serve_promoted_models(spark: SparkSession, data_dir: str, registry: str | No
     highest version serves.
     """
     registry = registry or work_dir(spark, "published-models")
+    register_serving_models(spark, data_dir, registry)
     promote_better_model(spark, data_dir, registry)
     models_df, terms_df = (cut_lineage(table) for table in model_source.load_published(spark, registry))
     version = {row.kind: row.version for row in models_df.collect()}

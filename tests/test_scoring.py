@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import json
 import math
 import os
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from polarity.functions import arrays, text
-from polarity.plans import published
+from polarity.plans import profiles, published, requests
+from polarity.sources import requests as request_source
 
 import porter_plain
 from conftest import write_phrases
@@ -97,6 +101,70 @@ def test_score_documents_matches_brute_force(spark, model_dir):
             assert ws.scores == pytest.approx(scores, abs=1e-12)
 
 
+def labelled_rows():
+    label = {0: 0, 1: 0, 2: 1, 3: 2, 4: 2, 7: 0}
+    return {i: (phrase or "", label[rating]) for i, _, phrase, rating in PHRASES if rating is not None}
+
+
+def test_weighted_loss_value(spark, model_dir):
+    rows = labelled_rows()
+    size = [sum(y == c for _, y in rows.values()) for c in range(3)]
+    weights = {"tfidf": [w for _, w in TFIDF_TERMS.values()], "ngram": list(NGRAM_TERMS.values())}
+    got = {r.kind: r for r in published.weighted_loss(spark, model_dir).collect()}
+    for kind in ("tfidf", "ngram"):
+        loss = sum(len(rows) / (3 * size[y]) * -math.log(brute_force(phrase)[kind][1][y] + 1e-15) for phrase, y in rows.values())
+        penalty = 0.0005 / 2 * sum(x * x for w in weights[kind] for x in w)
+        assert got[kind].rows == len(rows) and got[kind].loss == pytest.approx(loss / len(rows) + penalty, abs=1e-12)
+
+
+def test_misclassified_examples_value(spark, model_dir):
+    got = [tuple(r)[:6] for r in published.misclassified_examples(spark, model_dir).orderBy("kind", "rank").collect()]
+    expected = []
+    for kind in ("ngram", "tfidf"):
+        wrong = [(-brute_force(phrase)[kind][1][brute_force(phrase)[kind][0]], i) for i, (phrase, y) in labelled_rows().items()
+                 if brute_force(phrase)[kind][0] != y]
+        expected += [(kind, rank, i, *labelled_rows()[i], brute_force(labelled_rows()[i][0])[kind][0])
+                     for rank, (_, i) in enumerate(sorted(wrong), 1)]
+    assert got == expected and got
+
+
+def test_top_bigrams_by_class_value(spark, model_dir):
+    expected = []
+    for label in range(3):
+        grams = {i: ["_".join(pair) for pair in itertools.pairwise(tokens_of(phrase))]
+                 for i, (phrase, y) in labelled_rows().items() if y == label}
+        seen = Counter(g for found in grams.values() for g in found)
+        ranked = sorted(seen.items(), key=lambda x: (-x[1], x[0]))[:20]
+        expected += [(label, rank, g, n, sum(g in found for found in grams.values())) for rank, (g, n) in enumerate(ranked, 1)]
+    assert sorted(tuple(r) for r in profiles.top_bigrams_by_class(spark, model_dir).collect()) == expected
+
+
+def test_requests_explained_and_unknown_words(spark, model_dir, scratch):
+    for name in ("models", "model_terms"):
+        os.symlink(os.path.join(model_dir, f"{name}.parquet"), os.path.join(scratch, f"{name}.parquet"))
+    # Made-up requests: one is sent twice, one is broken, and one comes before any model.
+    texts = {1: "Good film, not dull", 2: "a strange strange plot", 3: None, 4: "bad strange film"}
+    at = {1: 20, 2: 20, 3: 20, 4: 1}
+    rows = [(i, 7, dt.datetime(2026, 3, at[i]), dt.datetime(2026, 3, at[i]), "{" if text is None else json.dumps({"text": text}))
+            for i, text in texts.items()]
+    rows.append((1, 7, rows[0][2], dt.datetime(2026, 3, 21), rows[0][4]))
+    spark.createDataFrame(rows, request_source.REQUEST_SCHEMA).write.parquet(os.path.join(scratch, "requests.parquet"))
+
+    expected = {}
+    for rank, (word, scores) in enumerate(brute_force(texts[1])["words"], 1):
+        largest = max(abs(x) for _, s in brute_force(texts[1])["words"] for x in s)
+        expected |= {(1, 101, rank, word, c): (x, 100 * abs(x) / max(largest, 0.001)) for c, x in enumerate(scores)}
+    got = {tuple(r)[:5]: tuple(r)[5:] for r in requests.explain_requests(spark, scratch).collect()}
+    assert got.keys() == expected.keys()
+    for key, values in expected.items():
+        assert got[key] == pytest.approx(values, abs=1e-9)
+
+    unknown = Counter(t for text in texts.values() for t in tokens_of(text) if t not in TFIDF_TERMS)
+    ranked = sorted(unknown.items(), key=lambda x: (-x[1], x[0]))
+    assert [tuple(r) for r in requests.unknown_word_report(spark, scratch).orderBy("rank").collect()] == [
+        (rank, t, n, sum(t in tokens_of(text) for text in texts.values())) for rank, (t, n) in enumerate(ranked, 1)]
+
+
 def test_reports_are_consistent(spark, model_dir):
     conf = published.confusion_matrix(spark, model_dir).collect()
     assert len(conf) == 18
