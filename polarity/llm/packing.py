@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polarity.llm.word_index import NUMBER, SPACE, WordIndex, character_classes, code_points
+from polarity.llm.word_index import NUMBER, SPACE, UNASSIGNED, WordIndex, character_classes, code_points
 
 CAPACITY = 4096
 
@@ -63,7 +63,9 @@ class WordTokenizer:
         import tiktoken
         from tokenizers import Tokenizer
 
-        vocabulary = Tokenizer.from_file(path).get_vocab(with_added_tokens=False)
+        self.library = Tokenizer.from_file(path)
+        self.library.encode_special_tokens = True
+        vocabulary = self.library.get_vocab(with_added_tokens=False)
         raw = byte_of_symbol()
         # The same merges in another library's much faster core.  A token that
         # ends a word ends in WORD_END there, a byte that UTF-8 never contains.
@@ -105,7 +107,12 @@ class WordTokenizer:
         total = int(ends[-1]) if len(ends) else 0
         ids = self.ids[np.arange(total) + np.repeat(self.begins[rows] - (ends - counts), counts)]
         cuts = np.concatenate([[0], ends])[np.searchsorted(starts, bounds)]
-        return [ids[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
+        encoded = [ids[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
+        # Characters that Python doesn't know yet may be letters to the library.
+        unknown = np.flatnonzero(character_classes()[codes] == UNASSIGNED)
+        for i in np.unique(np.searchsorted(bounds, unknown, side="right") - 1).tolist():
+            encoded[i] = np.array(self.library.encode(texts[i], add_special_tokens=False).ids, np.uint32)
+        return encoded
 
 
 def word_spans(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

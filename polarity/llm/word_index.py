@@ -13,16 +13,21 @@ from collections.abc import Callable
 
 import numpy as np
 
-SPACE, LETTER, NUMBER, SYMBOL = range(4)
+SPACE, LETTER, NUMBER, SYMBOL, UNASSIGNED = range(5)
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 @functools.lru_cache(maxsize=1)
 def character_classes() -> np.ndarray:
-    """Space, letter, number or symbol, for every Unicode code point."""
+    """Space, letter, number, symbol or unassigned, for every Unicode code point.
+
+    Characters newer than Python's tables are unassigned.
+    """
     classes = np.full(0x110000, SYMBOL, np.uint8)
-    kinds = np.array([ord(unicodedata.category(chr(c))[0]) for c in range(0x110000)], np.uint8)
+    categories = [unicodedata.category(chr(c)) for c in range(0x110000)]
+    kinds = np.array([ord(category[0]) for category in categories], np.uint8)
+    classes[[c for c, category in enumerate(categories) if category == "Cn"]] = UNASSIGNED
     classes[kinds == ord("L")] = LETTER
     classes[kinds == ord("N")] = NUMBER
     classes[kinds == ord("Z")] = SPACE

@@ -30,6 +30,12 @@ def test_tokenizer_equals_the_library(vocabulary, plain):
     assert [ids.tolist() for ids in WordTokenizer(vocabulary).encode(texts)] == [plain(text) for text in texts]
 
 
+def test_characters_newer_than_python(vocabulary, plain):
+    letters = [chr(c) for c in (0x1C89, 0xA7CB, 0xA7DC, 0x105C0, 0x1E5F8, 0x378)]
+    texts = ["plain", *(f"a{c}b 1{c}2 {c} <|endoftext|>" for c in letters), "", "plain again"]
+    assert [ids.tolist() for ids in WordTokenizer(vocabulary).encode(texts)] == [plain(text) for text in texts]
+
+
 def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, vocabulary, plain):
     rows = [(i, TEXTS[i % len(TEXTS)] if i % 3 else f"word {i} " * (i % 97), 0) for i in range(300)]
     pieces = pack(spark.createDataFrame(rows, "doc_id long, text string, length int"), vocabulary).toPandas()
