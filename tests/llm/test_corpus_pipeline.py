@@ -44,9 +44,11 @@ def test_one_of_many_copies_stays_with_its_text(spark, scratch):
         f"{scratch}/documents.parquet")
     spark.createDataFrame([(i, int(i in toxic)) for i in range(200)], "doc_id long, toxic int").write.parquet(
         f"{scratch}/labels.parquet")
-    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    # The columns that the operators add may be there already.
+    docs = spark.read.parquet(f"{scratch}/documents.parquet").selectExpr("*", "'own' toxicity", "'own' lines_removed")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, scratch)
+        assert {tuple(r) for r in docs.select("toxicity", "lines_removed").distinct().collect()} == {("own", "own")}
     assert [(r.doc_id, r.text) for r in docs.filter("doc_id >= 200").collect()] == [(200, texts[200])]
     packed = corpus_pipeline.run(spark, scratch)
     assert [r.doc_id for r in packed.filter("doc_id >= 200").select("doc_id").distinct().collect()] == [200]

@@ -55,6 +55,25 @@ def test_copies_keep_their_text_but_not_the_menu(spark):
     assert {r.doc_id: r.text for r in found.collect()} == {i: "\n".join(text[1:]) for i, text in enumerate(texts)}
 
 
+def test_long_menus_go_from_every_site(spark):
+    rng, rows = random.Random(5), []
+    for site in range(300):
+        menu = [" ".join(f"m{rng.randrange(10**6)}" for _ in range(8)) for _ in range((3, 8)[site % 2])]
+        for _ in range(40):
+            article = " ".join(f"w{rng.randrange(5000)}" for _ in range(96))
+            rows.append((len(rows), f"site {site}", "\n".join([*menu, article]), None, None, None))
+    found = remove_site_boilerplate(spark.createDataFrame(rows, SCHEMA))
+    assert {r.doc_id: r.text for r in found.collect()} == {i: text.split("\n")[-1] for i, _, text, *_ in rows}
+
+
+def test_reads_its_own_output(spark):
+    rows = [(i, "a", f"Menu\nText {i} of {i * 7} and {i * 11}", None, None, None) for i in range(20)]
+    once = remove_site_boilerplate(spark.createDataFrame(rows, SCHEMA))
+    twice = remove_site_boilerplate(once)
+    assert twice.columns == once.columns
+    assert {(r.text.split()[0], r.lines_before, r.lines_removed) for r in twice.collect()} == {("Text", 1, 0)}
+
+
 def test_main_path_runs_no_python(spark):
     plan = remove_site_boilerplate(spark.createDataFrame([(1, "a", "b", "c", 1, 1)], SCHEMA).filter("site = 1"))
     text = plan._jdf.queryExecution().executedPlan().toString()
