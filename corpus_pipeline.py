@@ -21,16 +21,25 @@ from polarity.sources.tables import spread
 SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, longer if ``docs`` has such a column."""
+    while name.lower() in (column.lower() for column in docs.columns):
+        name += "_"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the toxicity model doesn't reject."""
     docs = spread(docs)
-    scored = toxicity.score(docs, queries.toxicity_model(docs, sf_dir), score_column="toxicity")
-    return scored.filter(F.col("toxicity") < toxicity.THRESHOLD).select(docs.columns)
+    score = free_name(docs, "toxicity")
+    scored = toxicity.score(docs, queries.toxicity_model(docs, sf_dir), score_column=score)
+    return scored.filter(F.col(score) < toxicity.THRESHOLD).select(docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove from every document the lines that its source repeats; all documents stay."""
-    cleaned = line_dedup.remove_site_boilerplate(docs)
+    counts = free_name(docs, "lines_before"), free_name(docs, "lines_removed")
+    cleaned = line_dedup.remove_site_boilerplate(docs, count_columns=counts)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
