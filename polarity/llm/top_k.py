@@ -20,8 +20,12 @@ from pyspark.sql import functions as F
 
 from polarity.session import cut_lineage
 
-QUERY_BLOCK = 512
-CANDIDATE_BLOCK = 8192
+#: Vectors that travel together; each block of queries meets each block of candidates.
+QUERY_BLOCK = CANDIDATE_BLOCK = 8192
+
+#: Queries of a block that are scored at a time, which bounds a task's memory.
+SCORED_TOGETHER = 512
+
 SLICES = 4
 
 
@@ -97,12 +101,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str = "v
             .select("query_id", (F.col("rank") + 1).alias("rank"), F.col("hit.id").alias(id_column), "hit.score"))
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _pairs(batches: Iterator[pa.RecordBatch], size: int = SCORED_TOGETHER) -> Iterator[tuple]:
+    """Some queries of a block, its candidates and, in the second phase, its cutoffs."""
     for batch in batches:
         for i in range(batch.num_rows):
-            asked, offered = (_matrix(batch.column(c)[i].values) for c in (0, 1))
-            yield (asked, offered) if batch.num_columns == 2 else \
-                (asked, offered, dict(batch.column(2)[i].as_py() or ()))
+            (ids, vectors), offered = (_matrix(batch.column(c)[i].values) for c in (0, 1))
+            cutoffs = [dict(column[i].as_py() or ()) for column in batch.columns[2:]]
+            for at in range(0, len(ids), size):
+                yield (ids[at:at + size], vectors[at:at + size]), offered, *cutoffs
 
 
 def _matrix(rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
