@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from polarity.llm.word_index import LETTER, WordIndex, character_classes, code_points
 
-#: Words in a window, and from one window's start to the next.
-WINDOW, STRIDE = 24, 18
+#: Words in a window; a window starts at every word that has so many from there on.
+WINDOW = 8
 
 #: Hash buckets of words and character n-grams, as a power of two.
 BUCKET_BITS = 18
@@ -36,6 +36,9 @@ SAMPLE_CHARS = 20_000
 
 THRESHOLD = 0.7
 
+#: Windows that the network reads at a time.
+BLOCK = 1024
+
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -94,8 +97,8 @@ def word_inputs(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
 
 
 def windows(n_words: int) -> np.ndarray:
-    """First words of the overlapping windows that cover a text; one for an empty text."""
-    return np.arange(0, max(n_words - WINDOW + STRIDE, 1), STRIDE)
+    """First words of all windows of a text; one for a shorter or empty text."""
+    return np.arange(max(n_words - WINDOW + 1, 1))
 
 
 class Network:
@@ -203,7 +206,7 @@ class ToxicityModel:
         self.inputs[self.used:self.used + len(words)] = word_inputs(self.values[buckets], begins)
         self.used += len(words)
 
-    def score(self, texts: list[str], block: int = 1024) -> np.ndarray:
+    def score(self, texts: list[str], block: int = BLOCK) -> np.ndarray:
         """Toxicity of each text, from 0 to 1: that of its most toxic window."""
         if self.index is None:
             self._reset()
@@ -249,13 +252,11 @@ def fit(texts: list[str], labels: list[int], steps: int = 250) -> ToxicityModel:
     rate = float(np.clip(labels.mean() if len(labels) else 0.5, 0.01, 0.99))
     values, network = evidence(toxic, total, rate), Network()
     # Spelling the texts again takes less than keeping what they were spelled to.
-    seen, kept = [np.zeros((WINDOW, 1, INPUTS), np.float32)], [0.0]
+    seen, kept = [np.zeros((1, INPUTS), np.float32)], [0.0]
     for text, label in zip(texts, labels, strict=True):
         buckets, begins = text_spelling(text)
         if len(begins):
-            inputs = word_inputs(evidence(toxic[buckets] - label, total[buckets] - 1, rate), begins)
-            first = windows(len(inputs))
-            seen.append(window_inputs(inputs, first, np.full(len(first), len(inputs))))
+            seen.append(word_inputs(evidence(toxic[buckets] - label, total[buckets] - 1, rate), begins))
             kept.append(label)
     kept = np.array(kept, np.float32)
     if 0 < kept.sum() < len(kept) - 1:
@@ -273,17 +274,24 @@ def _train_on_texts(network: Network, seen: list[np.ndarray], labels: np.ndarray
     suspicious window and a clean one by its three most suspicious.  The first
     choice goes by the evidence, later ones by the network itself.
     """
-    counts = np.array([x.shape[1] for x in seen])
+    ends = np.cumsum([len(words) for words in seen])
+    own = [windows(len(words)) for words in seen]
+    counts = np.array([len(x) for x in own])
     begins, text = np.cumsum(counts) - counts, np.repeat(np.arange(len(seen)), counts)
-    inputs = np.concatenate(seen, axis=1)
-    seen.clear()
-    suspicion = (inputs[:, :, 0] + inputs[:, :, 1]).max(axis=0)
+    inputs, end = np.concatenate(seen), ends[text]
+    first = np.concatenate(own) + np.repeat(ends - [len(words) for words in seen], counts)
+
+    def of_all_windows(measure) -> np.ndarray:
+        return np.concatenate([measure(window_inputs(inputs, first[at:at + BLOCK], end[at:at + BLOCK]))
+                               for at in range(0, len(first), BLOCK)])
+
+    suspicion = of_all_windows(lambda words: (words[:, :, 0] + words[:, :, 1]).max(axis=0))
     for _ in range(3):
         order = np.lexsort((-suspicion, text))
         place = np.arange(len(text)) - begins[text]
         chosen = order[place < np.where(labels[text] == 1, 1, 3)]
-        network.train(inputs[:, chosen], labels[text[chosen]], steps)
-        suspicion = np.concatenate([network.run(inputs[:, at:at + 4096]) for at in range(0, len(text), 4096)])
+        network.train(window_inputs(inputs, first[chosen], end[chosen]), labels[text[chosen]], steps)
+        suspicion = of_all_windows(network.run)
     # A logistic curve over the texts' highest logits makes scores probabilities.
     highest = np.maximum.reduceat(suspicion, begins).astype(np.float64)
     scale, shift = 1.0, 0.0

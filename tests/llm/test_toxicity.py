@@ -4,12 +4,24 @@ All texts are made up; the "insults" are nonsense words.
 """
 
 import random
+from itertools import groupby
 
 import numpy as np
 import pytest
 
 from polarity.llm import toxicity
-from polarity.llm.toxicity import INPUTS, WINDOW, Network, fit, labelled_sample, score, windows
+from polarity.llm.toxicity import (
+    HIDDEN,
+    INPUTS,
+    WINDOW,
+    Network,
+    fit,
+    labelled_sample,
+    score,
+    spelling,
+    windows,
+    word_inputs,
+)
 
 
 def made_up(rng, toxic):
@@ -66,6 +78,38 @@ def test_every_part_of_a_long_text_counts(model):
         assert covered >= set(range(n))
 
 
+def plain_score(model, text):
+    """One window, direction and word at a time."""
+    def sigmoid(x):
+        return 1 / (1 + np.exp(-x))
+
+    weights, logits = model.network.weights, []
+    words = ["".join(run) for letters, run in groupby(text.lower(), str.isalpha) if letters]
+    spelled = [spelling([word]) for word in words]
+    inputs = [word_inputs(model.values[buckets], begins)[0] for buckets, begins in spelled]
+    for first in range(max(len(words) - WINDOW + 1, 1)):
+        window = (inputs[first:first + WINDOW] + [np.zeros(INPUTS)] * WINDOW)[:WINDOW]
+        states = np.zeros((WINDOW, 2, HIDDEN))
+        for direction, order in enumerate((range(WINDOW), reversed(range(WINDOW)))):
+            state = np.zeros(HIDDEN)
+            for t in order:
+                given = np.split(window[t] @ weights["inputs"][direction] + weights["bias"][direction][0], 3)
+                carried = np.split(state @ weights["states"][direction], 3)
+                hold, reset = sigmoid(given[0] + carried[0]), sigmoid(given[1] + carried[1])
+                state = hold * state + (1 - hold) * np.tanh(given[2] + reset * carried[2])
+                states[t, direction] = state
+        states = states.reshape(WINDOW, -1)
+        attention = np.exp(states @ weights["attend"])
+        logits.append(attention @ states / attention.sum() @ weights["out"] + weights["shift"][0])
+    return sigmoid(max(logits))
+
+
+def test_scores_equal_a_plain_reading_of_every_window(model):
+    rng = random.Random(4)
+    texts = [made_up(rng, i % 2) for i in range(30)] + ["", "zgrukken", "ba lo, mi-ter 5 On", "É zgrukkur"]
+    assert np.allclose(model.score(texts), [plain_score(model, text) for text in texts], atol=1e-4)
+
+
 def test_scores_do_not_depend_on_neighbours(spark, model):
     texts = [None, "", "  ", "123 !?", "zgrukken", "É", "loba miter"] * 5
     rows = [(i, text, 9.0, "x") for i, text in enumerate(texts)]
