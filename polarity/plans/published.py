@@ -13,11 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polarity.operators import evaluation, explain, scoring
+from polarity.operators import calibration, evaluation, explain, scoring
 from polarity.plans.corpus import cleaned_corpus
-from polarity.session import bucketed_table, cut_lineage, work_dir
+from polarity.session import bucketed_table, cut_lineage, own_table, work_dir
 from polarity.sources import models as model_source
-from polarity.sources import phrases
+from polarity.sources import phrases, versioned
 
 
 @dataclass
@@ -70,8 +70,15 @@ def linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_corpus(spark, data_dir).predictions.select("doc_id", "kind", "z")
 
 
-def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
-    return score_corpus(spark, data_dir).predictions.select("doc_id", "kind", "proba")
+def predict_proba(spark: SparkSession, data_dir: str, scales_path: str | None = None) -> DataFrame:
+    """Class probabilities, scaled if the table of ``calibrate_models`` is given."""
+    predicted = score_corpus(spark, data_dir).predictions
+    if scales_path:
+        scales = versioned.current(spark, scales_path)
+        if scales is None:
+            raise FileNotFoundError(f"no saved scales in {scales_path}")
+        predicted = calibration.calibrated(predicted, scales)
+    return predicted.select("doc_id", "kind", "proba")
 
 
 def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +120,20 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibration_bins(_labelled_predictions(spark, data_dir, s))
 
 
+def calibrate_models(spark: SparkSession, data_dir: str, scales_path: str | None = None) -> DataFrame:
+    """The scale of each latest model's scores that brings its probabilities in line with the labels.
+
+    The scales are saved by model_id in the table at ``scales_path``, from which
+    ``predict_proba`` takes them; those of other models stay.  By default each data
+    folder has one such table for as long as the session lasts.
+    """
+    s = score_corpus(spark, data_dir)
+    scales = calibration.best_scales(_labelled_predictions(spark, data_dir, s).select("kind", "label", "z"))
+    report = cut_lineage(s.models.select("model_id", "kind").join(F.broadcast(scales), "kind", "left"))
+    versioned.upsert(report.select("model_id", "scale"), scales_path or own_table(spark, data_dir, "model-scales"), "model_id")
+    return report.select("kind", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "scale", "loss_before", "loss_after")
+
+
 def misclassified_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     s = score_corpus(spark, data_dir)
     # A few dozen errors; only their texts are looked up.
