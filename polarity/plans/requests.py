@@ -82,14 +82,10 @@ def request_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_model_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     first = first_requests(spark, data_dir).select(KEY, "received_at")
-    serving = model_source.serving_models(first, model_source.models(spark, data_dir))
-    wide = serving.groupBy(KEY).agg(*[
-        agg for k in model_source.KINDS for agg in (
-            F.max(F.when(F.col("kind") == k, F.col("model_id"))).alias(f"{k}_model_id"),
-            F.max(F.when(F.col("kind") == k, F.col("version"))).alias(f"{k}_version"))])
-    return first.join(wide, KEY, "left").select(
-        KEY, "received_at", "tfidf_model_id", F.col("tfidf_version").cast("int"), "ngram_model_id",
-        F.col("ngram_version").cast("int"))
+    return model_source.with_serving_models(first, model_source.models(spark, data_dir)).select(
+        KEY, "received_at", *[column for kind in model_source.KINDS for column in (
+            F.col(f"_{kind}.model_id").alias(f"{kind}_model_id"),
+            F.col(f"_{kind}.version").cast("int").alias(f"{kind}_version"))])
 
 
 def request_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -333,17 +333,15 @@ def retrain_and_rescore(spark: SparkSession, data_dir: str, out_dir: str | None
     and n-gram models score all requests, whatever their receipt time, with
     the same status rules, features and softmax as the published models.
     """
-    from polarity.operators.request_scoring import KEY, RESULT_COLUMNS, score_requests
+    from polarity.operators.request_scoring import RESULT_COLUMNS, score_requests
     from polarity.plans.requests import parsed_requests
 
     run = run_training(spark, data_dir, out_dir, n_samples)
     models_df = cut_lineage(spark.read.parquet(os.path.join(run.out_dir, "models")))
     terms_df = cut_lineage(spark.read.parquet(os.path.join(run.out_dir, "model_terms")))
-    pair = F.array(*[F.struct(F.lit(m.kind).alias("kind"), F.lit(m.model_id).cast("long").alias("model_id"),
-                              F.lit(m.version).alias("version"))
-                     for m in models_df.select("kind", "model_id", "version").collect()])
+    serving = {m.kind: F.struct(F.lit(m.model_id).cast("long").alias("model_id"), F.lit(m.version).alias("version"))
+               for m in models_df.select("kind", "model_id", "version").collect()}
     parsed = parsed_requests(spark, data_dir)
-    serving = parsed.select(KEY, F.explode(pair).alias("m")).select(KEY, "m.kind", "m.model_id", "m.version")
     scored = score_requests(parsed, models_df, terms_df, model_source.n_classes(models_df), serving=serving)
     return scored.results.select(*RESULT_COLUMNS)
 

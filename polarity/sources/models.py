@@ -55,22 +55,30 @@ def n_classes(models_df: DataFrame) -> int:
     return int(value) if value is not None else 0
 
 
-def serving_models(requests: DataFrame, models_df: DataFrame, key: str = "request_id",
-                   at: str = "received_at") -> DataFrame:
-    """(key, kind, model_id, version): the version of each kind serving at ``at``.
+def with_serving_models(requests: DataFrame, models_df: DataFrame, at: str = "received_at") -> DataFrame:
+    """``requests`` with the version of each kind serving at ``at``: structs ``_tfidf`` and ``_ngram``.
 
-    Serving means the latest ``published_at`` not after ``at`` (publication at
-    exactly ``at`` counts), ties by higher version.  Kinds with nothing
-    published yet have no row.  Each request meets one array of publications
-    per kind and picks from it, so its rows don't multiply and are not shuffled.
+    Their fields are model_id and version.  Serving means the latest
+    ``published_at`` not after ``at`` (publication at exactly ``at`` counts), ties
+    by higher version.  A kind with nothing published yet is null.  Each request
+    picks from one array of publications per kind, so no row is shuffled.
     """
-    log = (models_df.groupBy("kind")
-           .agg(F.collect_list(F.struct("published_at", "version", "model_id")).alias("published")))
-    kinds = F.explode(F.array(*[F.lit(kind) for kind in KINDS])).alias("kind")
-    best = F.array_max(F.filter("published", lambda m: m["published_at"] <= F.col(at)))
-    return (requests.select(key, at, kinds).join(F.broadcast(log), "kind")
-            .select(key, "kind", best.alias("m")).where(F.col("m").isNotNull())
-            .select(key, "kind", F.col("m.model_id").alias("model_id"), F.col("m.version").alias("version")))
+    published = F.struct("published_at", "version", "model_id")
+    log = models_df.agg(F.struct(*[
+        F.collect_list(F.when(F.col("kind") == kind, published)).alias(kind) for kind in KINDS])).scalar()
+    return requests.withColumn("_log", log).withColumns({
+        f"_{kind}": F.array_max(F.filter(f"_log.{kind}", lambda m: m["published_at"] <= F.col(at)))
+        for kind in KINDS}).drop("_log")
+
+
+def serving_models(requests: DataFrame, models_df: DataFrame, key: str = "request_id",
+                   at: str = "received_at") -> DataFrame:
+    """(key, kind, model_id, version): ``with_serving_models`` with a row per kind that serves."""
+    each = F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.col(f"_{kind}.model_id").alias("model_id"),
+                 F.col(f"_{kind}.version").alias("version")) for kind in KINDS])).alias("m")
+    return (with_serving_models(requests.select(key, at), models_df, at).select(key, each)
+            .where(F.col("m.model_id").isNotNull()).select(key, "m.*"))
 
 
 # --- saved model folders ------------------------------------------------------
