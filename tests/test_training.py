@@ -113,6 +113,15 @@ def test_averaged_groups_beat_zero_model(labelled):
     assert loss < math.log(3)
 
 
+def test_full_batch_same_with_a_model_too_large_for_an_array(spark):
+    settings = training.SoftmaxSettings(epochs=2, init="zeros")
+    packed, joined = (training.full_batch_fit(*small_corpus(spark), settings, array_terms=n) for n in (4, 3))
+    expected = {r.term: r.weights for r in joined.weights.collect()}
+    for r in packed.weights.collect():
+        assert r.weights == pytest.approx(expected[r.term], abs=1e-12)
+    assert packed.history == [pytest.approx(h) for h in joined.history]
+
+
 def test_vector_free_lbfgs_finds_the_same_minimum(spark):
     feats, rows, terms = small_corpus(spark)
     vocab = terms.selectExpr("term", "cast(ascii(term) - 97 as int) as idx").where("term != 'unseen'")
