@@ -95,6 +95,16 @@ def test_batches_are_those_of_each_epoch(spark):
         assert r.weights == pytest.approx(list(w[r.term]), abs=1e-9)
 
 
+@pytest.mark.parametrize("batches_per_group", [1, 100])
+def test_minibatch_same_with_a_model_too_large_for_an_array(spark, batches_per_group):
+    settings = training.SoftmaxSettings(epochs=3, batch_size=16)
+    packed, joined = (training.minibatch_fit(*small_corpus(spark), settings, batches_per_group, array_terms=n) for n in (4, 3))
+    expected = {r.term: r.weights for r in joined.weights.collect()}
+    for r in packed.weights.collect():
+        assert r.weights == pytest.approx(expected[r.term], abs=1e-9)
+    assert [h[1] for h in packed.history] == pytest.approx([h[1] for h in joined.history], abs=1e-6)
+
+
 @pytest.mark.parametrize("lr", [2000.0, 1e-300, 1e308])
 @pytest.mark.parametrize("batches_per_group", [1, 100])
 def test_every_accepted_rate_ends(spark, lr, batches_per_group):
