@@ -132,6 +132,12 @@ def test_full_batch_same_with_a_model_too_large_for_an_array(spark):
     assert packed.history == [pytest.approx(h) for h in joined.history]
 
 
+def test_lbfgs_says_when_it_does_not_converge(spark):
+    feats, rows, terms = small_corpus(spark)
+    with pytest.raises(RuntimeError, match="did not converge in 2 iterations"):
+        training.array_lbfgs(feats, rows, terms, training.SoftmaxSettings(), max_iter=2)
+
+
 def test_vector_free_lbfgs_finds_the_same_minimum(spark):
     feats, rows, terms = small_corpus(spark)
     vocab = terms.selectExpr("term", "cast(ascii(term) - 97 as int) as idx").where("term != 'unseen'")
