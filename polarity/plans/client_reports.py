@@ -57,9 +57,7 @@ def release_impact_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = cut_lineage(model_source.model_terms(spark, data_dir))
     requests = parsed_requests(spark, data_dir).where(F.col("reason").isNull())
     clean = cleaning.clean_text_table(requests.select(KEY, "text"), key=KEY)
-    feats = scoring.model_features(clean, None, models_df, terms, key=KEY, model_ids=ids)
-    scores = scoring.linear_scores(clean, scoring.all_docs_assignment(clean, ids, KEY), models_df, terms,
-                                   model_source.n_classes(models_df), key=KEY, feats=feats)
+    scores = scoring.linear_scores(clean, None, models_df, terms, model_source.n_classes(models_df), key=KEY, model_ids=ids)
     answers = (scoring.predictions(scores).select(KEY, "model_id", "pred")
                .join(F.broadcast(models_df.select("model_id", "kind", "version")), "model_id"))
     releases = Window.partitionBy(KEY, "kind").orderBy("version")
