@@ -97,3 +97,16 @@ def test_released_tables_are_gone(spark):
     session.release_tables(spark)
     assert not session._written and not [t for t in spark.catalog.listTables() if t.name.startswith("numbers_")]
     assert folders and not any(os.path.exists(f.removeprefix("file:")) for f in folders)
+
+
+def test_runs_with_equal_rows_and_settings_share_their_work(spark, corpus, scratch, monkeypatch):
+    os.symlink(os.path.join(corpus, "phrases.parquet"), os.path.join(scratch, "phrases.parquet"))
+    spark.createDataFrame([(1, "2026-03-01", 120, 1), (2, "2026-03-02", 500, 1)],
+                          "run_id long, at string, n_samples int, epoch int").selectExpr(
+        "run_id", "timestamp(at) as requested_at", "n_samples", "epoch", "0.3D as lr").write.parquet(
+        os.path.join(scratch, "train_requests.parquet"))
+    prepare, prepared = training.training_data, []
+    monkeypatch.setattr(training, "training_data", lambda *args: prepared.append(prepare(*args)) or prepared[-1])
+    runs = training.train_request_runs(spark, scratch).collect()
+    assert len(prepared) == 1 and len(prepared[0].fits) == 2
+    assert sorted(r.run_id for r in runs) == [1] * 4 + [2] * 4
