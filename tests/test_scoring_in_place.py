@@ -53,3 +53,8 @@ def test_scores_of_a_model_without_terms_are_its_bias(spark):
                                    "model_id long, kind string, ngram_sizes array<int>, binary boolean, bias array<double>")
     terms = spark.createDataFrame([], "model_id long, term string, idx int, idf double, weights array<double>")
     assert scoring.with_scores(docs, models, terms, {"z": "model_id"}).first().z == [0.25, 0.5]
+
+
+def test_client_mix_moves_only_counts(spark, sf001):
+    plan = plan_of(requests.client_prediction_mix(spark, sf001))
+    assert "Join" not in plan and "SortAggregate" not in plan
