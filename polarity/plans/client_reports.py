@@ -6,10 +6,13 @@ map-side combining, so a client that sends most requests is no bottleneck.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from polarity.operators import cleaning, explain, scoring
+from polarity.operators.joins import BROADCAST_ROWS
 from polarity.operators.request_scoring import KEY, servable_requests
 from polarity.plans.requests import parsed_requests
 from polarity.session import cut_lineage
@@ -29,9 +32,14 @@ def client_sentiment_drivers(spark: SparkSession, data_dir: str, k: int = DRIVER
     tfidf = F.broadcast(models_df.where(F.col("kind") == "tfidf").select("model_id"))
     terms = cut_lineage(model_source.model_terms(spark, data_dir).join(tfidf, "model_id"))
     served = servable_requests(parsed_requests(spark, data_dir), models_df)
-    clean = cleaning.clean_text(served.select(KEY, "text"), key=KEY)
-    feats = scoring.model_features(clean, served, models_df, terms, key=KEY)
-    words = explain.word_contributions(feats, key=KEY).join(served.select(KEY, "client_id"), KEY)
+    clean = cleaning.clean_text(served, key=[KEY, "client_id", "model_id"])
+    if terms.count() <= BROADCAST_ROWS:
+        # Every word counts here, not only the top ones.
+        words = (scoring.with_scores(clean, models_df, terms, {}, {"words": "model_id"}, k=sys.maxsize)
+                 .select("client_id", F.explode("words").alias("_word")).select("client_id", "_word.*"))
+    else:
+        feats = scoring.model_features(clean.select(KEY, "tokens"), served, models_df, terms, key=KEY)
+        words = explain.word_contributions(feats, key=KEY).join(served.select(KEY, "client_id"), KEY)
     totals = words.groupBy("client_id", "word").agg(
         F.array(*[F.sum(F.get("scores", F.lit(c))) for c in range(model_source.n_classes(models_df))]).alias("totals"),
         F.count(F.lit(1)).alias("requests"))

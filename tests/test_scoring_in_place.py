@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from polarity.functions import text
 from polarity.operators import explain, pair_scoring, scoring
-from polarity.plans import requests
+from polarity.plans import client_reports, requests
 
 
 def plan_of(df):
@@ -58,3 +58,7 @@ def test_scores_of_a_model_without_terms_are_its_bias(spark):
 def test_client_mix_moves_only_counts(spark, sf001):
     plan = plan_of(requests.client_prediction_mix(spark, sf001))
     assert "Join" not in plan and "SortAggregate" not in plan
+
+
+def test_client_drivers_join_no_words(spark, sf001):
+    assert "Join" not in plan_of(client_reports.client_sentiment_drivers(spark, sf001))
