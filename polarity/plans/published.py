@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polarity.operators import calibration, evaluation, explain, scoring
+from polarity.operators import calibration, evaluation, explain, pair_scoring, scoring
 from polarity.plans.corpus import cleaned_corpus
-from polarity.session import bucketed_table, cut_lineage, own_table, work_dir
+from polarity.session import cut_lineage, own_table, work_dir
 from polarity.sources import models as model_source
 from polarity.sources import phrases, versioned
 
@@ -50,11 +50,9 @@ def score_clean(clean: DataFrame, models_df: DataFrame, terms_df: DataFrame) ->
     """Features and predictions of every document of ``clean`` (doc_id, tokens) under each model."""
     n_classes = model_source.n_classes(models_df)
     ids = [r.model_id for r in models_df.select("model_id").collect()]
-    assignment = scoring.all_docs_assignment(clean, ids)
     terms_df = cut_lineage(terms_df)
-    feats = bucketed_table(scoring.model_features(clean, None, models_df, terms_df, model_ids=ids),
-                           "doc_id", "features")
-    scores = scoring.linear_scores(clean, assignment, models_df, terms_df, n_classes, feats=feats)
+    feats = scoring.model_features(clean, None, models_df, terms_df, model_ids=ids)
+    scores = scoring.linear_scores(clean, None, models_df, terms_df, n_classes, model_ids=ids)
     return Scored(clean, models_df, terms_df, n_classes, feats, scoring.predictions(scores))
 
 
@@ -176,15 +174,11 @@ def relative_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_pairs(s: Scored) -> DataFrame:
     """One row per document: both kinds' class and probabilities, and top words."""
-    p = s.predictions
-    wide = p.groupBy("doc_id").agg(
-        F.max(F.when(F.col("kind") == "tfidf", F.col("pred"))).alias("tfidf_pred"),
-        F.max(F.when(F.col("kind") == "tfidf", F.col("proba"))).alias("tfidf_proba"),
-        F.max(F.when(F.col("kind") == "ngram", F.col("pred"))).alias("ngram_pred"),
-        F.max(F.when(F.col("kind") == "ngram", F.col("proba"))).alias("ngram_proba"))
-    words = explain.word_scores_array(explain.top_words(_tfidf_explanations(s))).drop("model_id")
+    ids = {m.kind: m.model_id for m in s.models.select("kind", "model_id").collect()}
+    docs = s.clean.select("doc_id", *[F.lit(ids.get(kind)).cast("long").alias(f"{kind}_model_id") for kind in model_source.KINDS],
+                          "tokens")
     empty = F.array().cast("array<struct<word:string,scores:array<double>>>")
-    return (wide.join(words, "doc_id", "left")
+    return (pair_scoring.score_pairs(docs, s.models, s.terms, s.n_classes, top_words=explain.TOP_WORDS)
             .select("doc_id", "tfidf_pred", "tfidf_proba", "ngram_pred", "ngram_proba",
                     F.coalesce("word_scores", empty).alias("word_scores")))
 

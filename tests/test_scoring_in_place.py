@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from polarity.functions import text
 from polarity.operators import explain, pair_scoring, scoring
-from polarity.plans import client_reports, requests
+from polarity.plans import client_reports, published, requests
 
 
 def plan_of(df):
@@ -62,3 +62,7 @@ def test_client_mix_moves_only_counts(spark, sf001):
 
 def test_client_drivers_join_no_words(spark, sf001):
     assert "Join" not in plan_of(client_reports.client_sentiment_drivers(spark, sf001))
+
+
+def test_corpus_is_scored_without_moving_it(spark, sf001):
+    assert "Exchange" not in plan_of(published.score_documents(spark, sf001))
