@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from polarity.functions import arrays, labels
-from polarity.operators import cleaning, features, scoring, training, vocabulary
-from polarity.operators.joins import sized_lookup
+from polarity.operators import cleaning, scoring, training, vocabulary
+from polarity.operators.document_features import DocumentFeatures, document_features
+from polarity.operators.pair_scoring import score_pairs
 from polarity.operators.training import BIAS, SoftmaxSettings
 from polarity.plans.model_choice import FOLDS, PARALLEL_FITS
-from polarity.plans.published import latest_pair, score_clean
+from polarity.plans.published import latest_pair
 from polarity.plans.requests import parsed_requests
 from polarity.plans.training import TFIDF_MIN_FREQ, NothingToTrainOn
-from polarity.session import cut_lineage
+from polarity.session import bucketed_table, cut_lineage
 from polarity.sources import phrases
+from polarity.sources.models import n_classes
 
 QUEUE_LENGTH = 500
 
@@ -42,18 +44,28 @@ def find_label_errors(spark: SparkSession, data_dir: str, settings: SoftmaxSetti
     folds = sorted(r.fold for r in docs.select("fold").distinct().collect())
     if not folds:
         raise NothingToTrainOn("no labelled phrase")
-    rows = docs.select("doc_id", "label", "fold")
-    clean = cleaning.clean_text_table(docs.select("doc_id", "text"))
-
-    def fit(tested: int) -> tuple[DataFrame, DataFrame]:
+    sizes = {fold: {} for fold in folds}
+    for r in docs.groupBy("fold", "label").count().collect():
+        sizes[r.fold][r.label] = r["count"]
+    for tested in folds:
+        if len({label for fold in folds if fold != tested for label in sizes[fold]}) < settings.n_classes:
+            raise ValueError(f"no model for fold {tested}: every class must have training rows for the L-BFGS solver")
+    clean = bucketed_table(cleaning.clean_text(docs, key=["doc_id", "label", "fold"]), "doc_id", "folds")
+    rows = clean.select("doc_id", "label", "fold")
+
+    def prepared(tested: int) -> DocumentFeatures:
+        """The training rows for a fold; each fold's words are counted once, for all models that see it."""
+        others = [fold for fold in folds if fold != tested]
+        stats = vocabulary.merge_statistics(*[counted[fold] for fold in others])
+        n_docs = sum(sum(sizes[fold].values()) for fold in others)
+        vocab = cut_lineage(vocabulary.with_idf(vocabulary.vocabulary_of(stats, TFIDF_MIN_FREQ), n_docs))
+        if vocab.isEmpty():
+            raise ValueError(f"no model for fold {tested}: empty vocabulary")
+        seen = clean.where(F.col("fold") != tested).select("doc_id", "label", F.lit(True).alias("train"), "tokens")
+        return document_features(seen, vocab, "tfidf")
+
+    def saved(tested: int, vocab: DataFrame, weights: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The model for a fold, in the layout of published ones: (models, model_terms)."""
-        train = rows.where(F.col("fold") != tested).select("doc_id", "label")
-        seen = clean.join(train.select("doc_id"), "doc_id", "left_semi")
-        vocab = cut_lineage(vocabulary.tfidf_vocabulary(seen, TFIDF_MIN_FREQ))
-        try:
-            weights = training.lbfgs_fit(features.tfidf_features(seen, sized_lookup(vocab)), train, vocab, settings).weights
-        except ValueError as error:
-            raise ValueError(f"no model for fold {tested}: {error}") from error
         model_id = F.lit(tested).cast("long").alias("model_id")
         model = weights.where(F.col("term") == BIAS).select(
             model_id, F.lit("tfidf").alias("kind"), F.lit(None).cast("array<int>").alias("ngram_sizes"),
@@ -61,7 +73,14 @@ def find_label_errors(spark: SparkSession, data_dir: str, settings: SoftmaxSetti
         return model, vocab.join(weights, "term").select(model_id, "term", "idx", "idf", "weights")
 
     with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        fits = list(pool.map(fit, folds))
+        counted = dict(zip(folds, pool.map(
+            lambda fold: cut_lineage(vocabulary.term_statistics(clean.where(F.col("fold") == fold))), folds), strict=True))
+        made = list(pool.map(prepared, folds))
+    if all(m.packed for m in made) and sum(m.packed.n_terms for m in made) <= training.DRIVER_TERMS:
+        results = training.array_lbfgs_together([m.packed for m in made], settings.validate())
+    else:
+        results = [training.lbfgs_fit(m.entries, m.documents, m.vocab, settings, packed=m.packed) for m in made]
+    fits = [saved(tested, m.vocab, result.weights) for tested, m, result in zip(folds, made, results, strict=True)]
     models, terms = (cut_lineage(functools.reduce(DataFrame.unionByName, tables)) for tables in zip(*fits, strict=True))
     assignment = rows.select("doc_id", F.col("fold").cast("long").alias("model_id"))
     scores = scoring.predictions(scoring.linear_scores(clean, assignment, models, terms, settings.n_classes))
@@ -85,18 +104,22 @@ def labelling_queue(spark: SparkSession, data_dir: str, length: int = QUEUE_LENG
     out: it can't be unsure about what it doesn't read.
     """
     parsed = parsed_requests(spark, data_dir).where(F.col("reason").isNull()).select("request_id", "text")
-    groups = (cleaning.clean_text(parsed, key="request_id").where(F.size("tokens") > 0).groupBy("tokens")
+    # Stems have letters only, so the joined text stands for the list and takes less room.
+    words = F.array_join("tokens", " ").alias("words")
+    groups = (cleaning.clean_text(parsed, key="request_id").where(F.size("tokens") > 0).groupBy(words)
               .agg(F.min("request_id").alias("doc_id"), F.count(F.lit(1)).alias("requests")))
     labelled = phrases.raw_phrases(spark, data_dir).where(F.col("sentiment").isNotNull())
-    known = cleaning.stem_tokens(cut_lineage(phrases.content_tokens(labelled))).select("tokens").distinct()
-    new = cut_lineage(groups.join(known, "tokens", "left_anti"))
+    known = cleaning.stem_tokens(cut_lineage(phrases.content_tokens(labelled))).select(words).distinct()
+    new = groups.join(known, "words", "left_anti")
 
     models_df, terms_df = latest_pair(spark, data_dir)
-    scored = score_clean(new.select("doc_id", "tokens"), models_df.where(F.col("kind") == "tfidf"), terms_df)
-    confidence = F.round(F.array_max("proba"), 6).alias("confidence")
-    unsure = (scored.predictions.join(scored.features.select("doc_id").distinct(), "doc_id", "left_semi")
-              .select("doc_id", "pred", confidence).join(new, "doc_id")
-              .select("doc_id", F.array_join("tokens", " ").alias("tokens"), "requests", "pred", "confidence"))
+    latest = {m.kind: m.model_id for m in models_df.select("kind", "model_id").collect()}
+    docs = new.select("doc_id", "requests", "words", F.lit(latest.get("tfidf")).cast("long").alias("tfidf_model_id"),
+                      F.lit(None).cast("long").alias("ngram_model_id"), F.split("words", " ").alias("tokens"))
+    scored = score_pairs(docs, models_df, cut_lineage(terms_df), n_classes(models_df), top_words=1)
+    confidence = F.round(F.array_max("tfidf_proba"), 6).alias("confidence")
+    unsure = scored.where(F.size("word_scores") > 0).select(
+        "doc_id", F.col("words").alias("tokens"), "requests", F.col("tfidf_pred").alias("pred"), confidence)
     order = [F.col("confidence"), F.col("requests").desc(), F.col("tokens")]
     # Each task keeps its first rows, and only those of the queue are numbered and get their texts.
     queue = unsure.orderBy(*order).limit(length).withColumn(

@@ -245,3 +245,25 @@ def test_train_request_runs_publish_every_pair(spark, data_root, scratch):
     models = versioned.current(spark, os.path.join(scratch, "models"))
     assert models.count() == 2 * accepted
     assert sorted({r.version for r in models.collect()}) == list(range(1, accepted + 1))
+
+
+def test_models_fitted_together_share_their_passes(spark, monkeypatch):
+    from polarity.operators import packed_rows
+
+    def packed(shift):
+        rows = spark.createDataFrame([(i, (i + i // 5) % 3, [0, 1 + (i + shift) % 3], [0.6, 0.8]) for i in range(40)],
+                                     "doc_id long, label int, at array<int>, value array<double>")
+        terms = spark.createDataFrame([(f"t{i}", i) for i in range(4 + shift)], "term string, at int")
+        return packed_rows.PackedRows(rows, terms, 4 + shift)
+
+    parts, settings, passes, whole = [packed(0), packed(1)], training.SoftmaxSettings(), [], packed_rows.gradients
+    monkeypatch.setattr(packed_rows, "gradients", lambda *given: passes.append(1) or whole(*given))
+    alone = [training.array_lbfgs_together([part], settings)[0] for part in parts]
+    separate = len(passes)
+    together = training.array_lbfgs_together(parts, settings)
+    assert len(passes) - separate < separate
+    for one, other in zip(alone, together, strict=True):
+        expected = {r.term: r.weights for r in one.weights.collect()}
+        found = {r.term: r.weights for r in other.weights.collect()}
+        assert found.keys() == expected.keys()
+        assert all(found[term] == pytest.approx(expected[term], abs=1e-5) for term in expected)
