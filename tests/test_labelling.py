@@ -153,3 +153,8 @@ def test_queue_starts_with_the_least_sure(spark, data):
     got = [tuple(r) for r in labelling.labelling_queue(spark, data).orderBy("rank").collect()]
     assert got == [(rank, *entry) for rank, entry in enumerate(ranked, 1)]
     assert [tuple(r) for r in labelling.labelling_queue(spark, data, length=2).orderBy("rank").collect()] == got[:2]
+
+
+def test_queue_neither_sorts_nor_regroups_words(spark, sf001):
+    plan = labelling.labelling_queue(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
