@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from polarity.operators import vocabulary
+from polarity.operators import training, vocabulary
 from polarity.operators.document_features import document_features
 from polarity.operators.splitting import epoch_orders, shuffled_position
 from polarity.operators.training import SoftmaxSettings
@@ -41,3 +41,19 @@ def test_orders_are_the_shuffled_positions(spark, n_rows):
         position = shuffled_position(F.col("id"), n_rows, 42, F.lit(epoch + 1))
         expected = [r[0] for r in spark.range(n_rows).orderBy("id").select(position).collect()]
         assert orders(np.arange(n_rows), epoch).tolist() == expected
+
+
+def test_a_shorter_run_is_the_beginning_of_a_longer_one(documents, monkeypatch):
+    vocab = vocabulary.tfidf_vocabulary(documents, 2).localCheckpoint()
+    made, trainer, passes = document_features(documents, vocab, "tfidf"), training._packed_trainer, []
+    choices = [SoftmaxSettings(epochs=epochs, lr=lr, batch_size=8) for epochs, lr in ((3, 0.3), (1, 0.3), (2, 0.1))]
+    alone = [made.fit(settings) for settings in choices]
+    monkeypatch.setattr(training, "_packed_trainer", lambda *given: passes.append(1) or trainer(*given))
+    together = made.fit_all(choices)
+    assert len(passes) == 2
+    for number, fit in enumerate(alone):
+        assert np.ravel(together.histories[number]) == pytest.approx(np.ravel(fit.history))
+        weights = {r.term: r.weights for r in together.terms.where(F.col("fit") == number).collect()}
+        expected = {r.term: r.weights for r in fit.weights.collect()}
+        assert together.biases[number] == pytest.approx(expected.pop(training.BIAS))
+        assert weights.keys() == expected.keys() and all(weights[t] == pytest.approx(expected[t]) for t in expected)

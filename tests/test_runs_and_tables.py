@@ -110,3 +110,9 @@ def test_runs_with_equal_rows_and_settings_share_their_work(spark, corpus, scrat
     runs = training.train_request_runs(spark, scratch).collect()
     assert len(prepared) == 1 and len(prepared[0].fits) == 2
     assert sorted(r.run_id for r in runs) == [1] * 4 + [2] * 4
+
+
+def test_a_publication_time_may_be_text(spark, corpus, scratch):
+    training.train_and_compare(spark, corpus, scratch, epochs=1, published_at="2026-03-05 06:07:08")
+    models = spark.read.parquet(os.path.join(scratch, "models"))
+    assert models.where("published_at = timestamp'2026-03-05 06:07:08'").count() == 2
